@@ -39,29 +39,60 @@ INDUSTRY_SOURCE = "employer"
 TOOLS_SOURCE = "domain"
 
 
+def volunteer_columns(
+    email: Column,
+    date: Column,
+    domain: Column,
+    nonprofit_interest: Column,
+    years_experience: Column,
+    current_role: Column,
+    board_interest: Column,
+    employer: Column,
+    industry: Column,
+    tools: Column | None,
+) -> list[Column]:
+    """Canonical volunteer columns from raw cells (reader tokens already applied).
+
+    Profile answers default to `Unknown` when null and are stripped, so blank
+    text stays as the empty string. `tools=None` copies the cleaned domain.
+    """
+    clean_domain = text_or_default(domain)
+    return [
+        normalize_email(email).alias("volunteer_email"),
+        parse_mixed_datetime(date).alias("registration_date"),
+        clean_domain.alias("domain"),
+        text_or_default(nonprofit_interest).alias("nonprofit_interest"),
+        text_or_default(years_experience).alias("years_experience"),
+        text_or_default(current_role).alias("current_role"),
+        text_or_default(board_interest).alias("associate_board_interest"),
+        text_or_default(employer).alias("employer"),
+        text_or_default(industry).alias("industry"),
+        (clean_domain if tools is None else tools).alias("tools"),
+    ]
+
+
 def volunteer_rows(signups: DataFrame) -> DataFrame:
     """Clean every sign-up row (no deduplication): canonical columns plus row_id.
 
-    Reader tokens become null first; profile answers then default to `Unknown`
-    and are stripped, so blank text stays as the empty string.
+    The sign-up export has no industry or tools question: industry copies
+    the employer answer and tools the domain answer (recorded as metadata).
     """
     def cell(name: str) -> Column:
         return null_reader_tokens(F.col(name))
 
-    employer = text_or_default(cell("employer"))
-    domain = text_or_default(cell("domain_of_expertise"))
-    return signups.select(
-        normalize_email(cell("primary_email")).alias("volunteer_email"),
-        parse_mixed_datetime(F.col("submitted_at")).alias("registration_date"),
-        domain.alias("domain"),
-        text_or_default(cell("nonprofit_interest")).alias("nonprofit_interest"),
-        text_or_default(cell("years_experience")).alias("years_experience"),
-        text_or_default(cell("current_role")).alias("current_role"),
-        text_or_default(cell("board_interest")).alias("associate_board_interest"),
-        employer.alias("employer"),
-        employer.alias("industry", metadata={"source_column": INDUSTRY_SOURCE, "fallback": True}),
-        domain.alias("tools", metadata={"source_column": TOOLS_SOURCE, "fallback": True}),
-        F.col("row_id").cast("bigint").alias("row_id"),
+    cols = volunteer_columns(
+        cell("primary_email"), F.col("submitted_at"), cell("domain_of_expertise"),
+        cell("nonprofit_interest"), cell("years_experience"), cell("current_role"),
+        cell("board_interest"), cell("employer"), cell("employer"), None,
+    )
+    industry_meta = {"source_column": INDUSTRY_SOURCE, "fallback": True}
+    tools_meta = {"source_column": TOOLS_SOURCE, "fallback": True}
+    rows = signups.select(*cols, F.col("row_id").cast("bigint").alias("row_id"))
+    return rows.select(
+        *[F.col(c) for c in VOLUNTEER_COLUMNS if c not in ("industry", "tools")],
+        F.col("industry").alias("industry", metadata=industry_meta),
+        F.col("tools").alias("tools", metadata=tools_meta),
+        "row_id",
     )
 
 
@@ -133,3 +164,53 @@ def prepare_events(ticket_orders: DataFrame) -> DataFrame:
             F.col("ticket_quantity"),
         ),
     )
+
+
+def bound_cell(cells: Column, columns: Column, target: str, pad_blank: bool) -> Column:
+    """The cell bound to `target` by a source's binding map, or null when unbound.
+
+    Grid rows omit trailing blanks, so a short grid row pads with "" when
+    `pad_blank` is set; a CSV record with no cell there gives null.
+    """
+    pos = F.try_element_at(columns, F.lit(target))
+    cell = F.get(cells, pos - 1)
+    if pad_blank:
+        cell = F.coalesce(cell, F.lit(""))
+    return F.when(pos.isNotNull(), cell)
+
+
+def volunteers_from_cells(rows: DataFrame, pad_blank: bool, tie_columns: tuple[str, str]) -> DataFrame:
+    """Canonical volunteers from bound source rows, one row per email across sources.
+
+    `rows` holds `cells` (array of cell text), `columns` (target column to
+    1-based position) and the two tie columns identifying the row. An unbound
+    optional column gives `Unknown`; an unbound tools column copies domain.
+    """
+    def cell(target: str) -> Column:
+        return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
+
+    tools_bound = F.try_element_at(F.col("columns"), F.lit("tools")).isNotNull()
+    domain = text_or_default(cell("domain"))
+    cols = volunteer_columns(
+        cell("volunteer_email"), cell("registration_date"), cell("domain"),
+        cell("nonprofit_interest"), cell("years_experience"), cell("current_role"),
+        cell("associate_board_interest"), cell("employer"), cell("industry"),
+        F.when(tools_bound, text_or_default(cell("tools"))).otherwise(domain),
+    )
+    built = rows.select(*cols, *tie_columns)
+    v = earliest_per_email(built, tie_columns)
+    return v.select(*VOLUNTEER_COLUMNS, *tie_columns)
+
+
+def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, str]) -> DataFrame:
+    """Canonical order rows from bound source rows; the TOTALS rule applies where order_id is bound."""
+    def cell(target: str) -> Column:
+        return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
+
+    kept = rows.where(~is_totals_line(cell("order_id")))
+    return kept.select(
+        *id_columns,
+        *event_columns(
+            cell("event_name"), cell("event_date"), cell("participant_email"), cell("participant_count")
+        ),
+    )
