@@ -11,6 +11,7 @@ the latest version also the correct one after any replay.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -24,19 +25,24 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    Streaming state, checkpoints and result tables must live on storage every
-    executor and a restarted driver can reach, so the folder is taken from
-    the session and never invented here.
+    Streaming state, checkpoints and written tables must live on storage that
+    every executor and a restarted driver can reach, so the folder comes from
+    the session. Only a local-mode session without one gets a fresh local
+    folder (as in tests); on a cluster a missing setting is an error.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
-        jsc = spark.sparkContext._jsc.sc()
-        opt = jsc.getCheckpointDir()
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = opt.get() if opt.isDefined() else None
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_CONF} to a shared folder for streaming checkpoints and result tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_CONF} to a shared folder for checkpoints and written tables"
+            )
+        path = tempfile.mkdtemp(prefix="turnout-")
+        spark.sparkContext.setCheckpointDir(path)
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = opt.get()
     return path
 
 
