@@ -9,7 +9,7 @@ instead of rolling over, and nothing depends on formatter leniency.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import null_reader_tokens, strip
@@ -23,22 +23,17 @@ MILLIS_PER_DAY = 86_400_000
 PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
 US_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+DATE_SEPARATORS = "[-/: ]"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def date_text(raw: Column) -> Column:
+    """Date text ready for parsing: reader tokens null, surrounding white space stripped."""
+    return strip(null_reader_tokens(raw))
 
 
-def _from_captures(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    matched = text.rlike(pattern)
-    y = _group(text, pattern, year).try_cast("int")
-    mo = _group(text, pattern, month).try_cast("int")
-    d = _group(text, pattern, day).try_cast("int")
-    h = F.coalesce(_group(text, pattern, 4).try_cast("int"), F.lit(0))
-    mi = F.coalesce(_group(text, pattern, 5).try_cast("int"), F.lit(0))
-    s = F.coalesce(_group(text, pattern, 6).try_cast("int"), F.lit(0))
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
-    return F.when(matched, ts)
+def date_parts(text: Column) -> Column:
+    """The numeric fields of a date text, split on `-`, `/`, `:` and space."""
+    return F.split(text, DATE_SEPARATORS)
 
 
 def serial_days_to_timestamp(number: Column) -> Column:
@@ -51,24 +46,56 @@ def serial_days_to_timestamp(number: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
 
 
+def parse_date_text(text: Column, parts: Column) -> Column:
+    """Parse stripped date text (see `parse_mixed_datetime`) given its split parts.
+
+    The format checks are anchored regexes; the fields come from one split,
+    and `try_make_timestamp_ntz` rejects impossible dates such as 2/30.
+    """
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    def clock(i: int) -> Column:
+        return F.coalesce(part(i), F.lit(0))
+
+    seconds = clock(5).cast("decimal(16,6)")
+    iso = F.try_make_timestamp_ntz(part(0), part(1), part(2), clock(3), clock(4), seconds)
+    us = F.try_make_timestamp_ntz(part(2), part(0), part(1), clock(3), clock(4), seconds)
+    serial = F.when(
+        text.try_cast("decimal(38,18)").between(SERIAL_MIN, SERIAL_MAX), serial_days_to_timestamp(text)
+    )
+    return (
+        F.when(text.rlike(PLAIN_NUMBER), serial)
+        .when(text.rlike(ISO_DATETIME), iso)
+        .when(text.rlike(US_DATETIME), us)
+    )
+
+
 def parse_mixed_datetime(raw: Column) -> Column:
     """Parse one date text to `timestamp_ntz`, or null when it is not a date.
 
     Rules, after reader tokens become null and white space is stripped:
     a plain decimal number is a serial day count when in [20000, 70000] and
     null otherwise; else the text must be `yyyy-MM-dd[ HH:mm[:ss]]` or
-    `M/d/yyyy[ H:mm[:ss]]` (one- or two-digit M, d, H) and a real calendar date.
+    `M/d/yyyy[ H:mm[:ss]]` (one- or two-digit M, d, H) and a real calendar
+    date. For whole tables prefer `with_parsed_dates`, which computes the
+    stripped text once per row.
     """
-    text = strip(null_reader_tokens(raw))
-    number = text.try_cast("decimal(38,18)")
-    is_number = text.rlike(PLAIN_NUMBER)
-    in_range = number.between(SERIAL_MIN, SERIAL_MAX)
-    return (
-        F.when(is_number, F.when(in_range, serial_days_to_timestamp(text)))
-        .otherwise(
-            F.coalesce(
-                _from_captures(text, ISO_DATETIME, 1, 2, 3),
-                _from_captures(text, US_DATETIME, 3, 1, 2),
-            )
-        )
-    )
+    text = date_text(raw)
+    return parse_date_text(text, date_parts(text))
+
+
+def with_parsed_dates(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add parsed timestamp columns `{name: raw text column}` in staged projections.
+
+    The stripped text and its parts are materialised in one projection and
+    parsed in the next, so the string work runs once per row and value.
+    """
+    staged = df
+    for name, raw in columns.items():
+        staged = staged.withColumn(f"_{name}_text", date_text(raw))
+        staged = staged.withColumn(f"_{name}_parts", date_parts(F.col(f"_{name}_text")))
+    out = staged
+    for name in columns:
+        out = out.withColumn(name, parse_date_text(F.col(f"_{name}_text"), F.col(f"_{name}_parts")))
+    return out.drop(*[f"_{n}_{k}" for n in columns for k in ("text", "parts")])

@@ -25,19 +25,26 @@ PLACEHOLDER_TOKENS = ("", "nan", "none", "na", "n/a", "null", "unknown")
 
 UNKNOWN = "Unknown"
 
-# Every character that Python's str.isspace() accepts, as one regex class.
-# Java's and RE2's \s only cover ASCII, so the set is spelled out; the same
-# class text works in Spark (Java regex) and DuckDB (RE2).
+# Every character that Python's str.isspace() accepts (Unicode white space).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regex class, valid in Java regex and RE2.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}"
     r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (Spark's trim keeps tabs)."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (Spark's trim keeps tabs).
+
+    `btrim` with an explicit character set is a plain scan from both ends,
+    much cheaper than a regex.
+    """
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def null_reader_tokens(c: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.dates import parse_mixed_datetime
+from turnout.functions.dates import with_parsed_dates
 from turnout.functions.orders import (
     coerce_quantity,
     event_key,
@@ -53,13 +53,14 @@ def volunteer_columns(
 ) -> list[Column]:
     """Canonical volunteer columns from raw cells (reader tokens already applied).
 
-    Profile answers default to `Unknown` when null and are stripped, so blank
-    text stays as the empty string. `tools=None` copies the cleaned domain.
+    `date` is the already parsed registration timestamp. Profile answers
+    default to `Unknown` when null and are stripped, so blank text stays as
+    the empty string. `tools=None` copies the cleaned domain.
     """
     clean_domain = text_or_default(domain)
     return [
         normalize_email(email).alias("volunteer_email"),
-        parse_mixed_datetime(date).alias("registration_date"),
+        date.alias("registration_date"),
         clean_domain.alias("domain"),
         text_or_default(nonprofit_interest).alias("nonprofit_interest"),
         text_or_default(years_experience).alias("years_experience"),
@@ -80,14 +81,15 @@ def volunteer_rows(signups: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         return null_reader_tokens(F.col(name))
 
+    dated = with_parsed_dates(signups, {"_registration_date": F.col("submitted_at")})
     cols = volunteer_columns(
-        cell("primary_email"), F.col("submitted_at"), cell("domain_of_expertise"),
+        cell("primary_email"), F.col("_registration_date"), cell("domain_of_expertise"),
         cell("nonprofit_interest"), cell("years_experience"), cell("current_role"),
         cell("board_interest"), cell("employer"), cell("employer"), None,
     )
     industry_meta = {"source_column": INDUSTRY_SOURCE, "fallback": True}
     tools_meta = {"source_column": TOOLS_SOURCE, "fallback": True}
-    rows = signups.select(*cols, F.col("row_id").cast("bigint").alias("row_id"))
+    rows = dated.select(*cols, F.col("row_id").cast("bigint").alias("row_id"))
     return rows.select(
         *[F.col(c) for c in VOLUNTEER_COLUMNS if c not in ("industry", "tools")],
         F.col("industry").alias("industry", metadata=industry_meta),
@@ -132,11 +134,13 @@ def prepare_volunteers(signups: DataFrame) -> DataFrame:
 
 
 def event_columns(
-    name: Column, start: Column, email: Column, quantity: Column
+    name: Column, date: Column, email: Column, quantity: Column
 ) -> list[Column]:
-    """The canonical order columns from four raw cells (reader tokens already applied)."""
+    """The canonical order columns from raw cells (reader tokens already applied).
+
+    `date` is the already parsed event start.
+    """
     clean_name = event_name(name)
-    date = parse_mixed_datetime(start)
     return [
         clean_name.alias("event_name"),
         date.alias("event_date"),
@@ -155,11 +159,13 @@ def prepare_events(ticket_orders: DataFrame) -> DataFrame:
     which of them it counts. attendee_email is deliberately ignored.
     """
     order_id = null_reader_tokens(F.col("order_id"))
-    return ticket_orders.where(~is_totals_line(order_id)).select(
+    kept = ticket_orders.where(~is_totals_line(order_id))
+    dated = with_parsed_dates(kept, {"_event_date": F.col("event_start")})
+    return dated.select(
         order_id.alias("order_id"),
         *event_columns(
             null_reader_tokens(F.col("event_name")),
-            F.col("event_start"),
+            F.col("_event_date"),
             null_reader_tokens(F.col("buyer_email")),
             F.col("ticket_quantity"),
         ),
@@ -191,8 +197,9 @@ def volunteers_from_cells(rows: DataFrame, pad_blank: bool, tie_columns: tuple[s
 
     tools_bound = F.try_element_at(F.col("columns"), F.lit("tools")).isNotNull()
     domain = text_or_default(cell("domain"))
+    rows = with_parsed_dates(rows, {"_registration_date": cell("registration_date")})
     cols = volunteer_columns(
-        cell("volunteer_email"), cell("registration_date"), cell("domain"),
+        cell("volunteer_email"), F.col("_registration_date"), cell("domain"),
         cell("nonprofit_interest"), cell("years_experience"), cell("current_role"),
         cell("associate_board_interest"), cell("employer"), cell("industry"),
         F.when(tools_bound, text_or_default(cell("tools"))).otherwise(domain),
@@ -208,9 +215,10 @@ def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, s
         return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
 
     kept = rows.where(~is_totals_line(cell("order_id")))
-    return kept.select(
+    dated = with_parsed_dates(kept, {"_event_date": cell("event_date")})
+    return dated.select(
         *id_columns,
         *event_columns(
-            cell("event_name"), cell("event_date"), cell("participant_email"), cell("participant_count")
+            cell("event_name"), F.col("_event_date"), cell("participant_email"), cell("participant_count")
         ),
     )

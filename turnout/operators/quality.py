@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.dates import parse_mixed_datetime
+from turnout.functions.dates import date_text, with_parsed_dates
 from turnout.functions.orders import is_totals_line, quantity_is_plain
 from turnout.functions.text import normalize_email, null_reader_tokens
 from turnout.operators.frames import count_if, side_by_side
@@ -27,16 +27,16 @@ def order_validation_summary(ticket_orders: DataFrame) -> DataFrame:
     (copies - 1) over a grouped count rather than a distinct aggregate.
     """
     order_id = null_reader_tokens(F.col("order_id"))
-    flagged = ticket_orders.select(
-        *ORDER_COLUMNS,
-        is_totals_line(order_id).alias("_totals"),
+    flagged = with_parsed_dates(
+        ticket_orders.select(*ORDER_COLUMNS, is_totals_line(order_id).alias("_totals")),
+        {"_event_date": F.col("event_start")},
     )
     kept = F.col("_totals") == F.lit(False)
     lines = flagged.agg(
         F.count(F.lit(1)).alias("raw_lines"),
         count_if(F.col("_totals")).alias("totals_lines"),
         count_if(kept).alias("kept_lines"),
-        count_if(kept & parse_mixed_datetime(F.col("event_start")).isNull()).alias("undated_lines"),
+        count_if(kept & F.col("_event_date").isNull()).alias("undated_lines"),
         count_if(kept & ~quantity_is_plain(F.col("ticket_quantity"))).alias(
             "defaulted_quantity_lines"
         ),
@@ -45,7 +45,7 @@ def order_validation_summary(ticket_orders: DataFrame) -> DataFrame:
         ),
     )
     repeats = (
-        flagged.where(kept)
+        flagged.select(*ORDER_COLUMNS, "_totals").where(kept)
         .groupBy(*ORDER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_lines"))
@@ -56,9 +56,9 @@ def order_validation_summary(ticket_orders: DataFrame) -> DataFrame:
 def signup_validation_summary(signups: DataFrame) -> DataFrame:
     """One row: raw rows, unusable emails, undated rows, resubmissions, volunteers."""
     email = normalize_email(null_reader_tokens(F.col("primary_email")))
-    rows = signups.select(
+    rows = with_parsed_dates(signups, {"_date": F.col("submitted_at")}).select(
         email.alias("email"),
-        parse_mixed_datetime(F.col("submitted_at")).isNull().alias("_undated"),
+        F.col("_date").isNull().alias("_undated"),
     )
     totals = rows.agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -97,17 +97,17 @@ def date_failure_rows(signups: DataFrame, ticket_orders: DataFrame) -> DataFrame
     Orders are taken after the summary-line rule, as the canonical build sees
     them. `source_row` keeps the whole raw row as a struct for the quarantine.
     """
-    def failing(c):
-        token_free = null_reader_tokens(c)
-        return token_free.isNotNull() & parse_mixed_datetime(c).isNull()
+    def failing(df: DataFrame, column: str) -> DataFrame:
+        parsed = with_parsed_dates(df.withColumn("_text", date_text(F.col(column))), {"_parsed": F.col(column)})
+        return parsed.where(F.col("_text").isNotNull() & F.col("_parsed").isNull())
 
-    s = signups.where(failing(F.col("submitted_at"))).select(
+    s = failing(signups, "submitted_at").select(
         F.lit(SIGNUPS_SOURCE).alias("source"),
         F.col("submitted_at").alias("raw_text"),
         F.to_json(F.struct(*[F.col(c) for c in signups.columns])).alias("source_row"),
     )
     kept = ticket_orders.where(~is_totals_line(null_reader_tokens(F.col("order_id"))))
-    o = kept.where(failing(F.col("event_start"))).select(
+    o = failing(kept, "event_start").select(
         F.lit(ORDERS_SOURCE).alias("source"),
         F.col("event_start").alias("raw_text"),
         F.to_json(F.struct(*[F.col(c) for c in ticket_orders.columns])).alias("source_row"),

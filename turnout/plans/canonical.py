@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.dates import parse_mixed_datetime as parse_date_column
+from turnout.functions.dates import with_parsed_dates
 from turnout.operators import prepare
 from turnout.plans import sqltext
 from turnout.sources.tables import read_signups, read_ticket_orders
@@ -31,11 +31,9 @@ def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_mixed_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sign-up's raw submission text next to its parsed timestamp."""
-    s = read_signups(spark, data_dir)
-    return s.select(
-        F.col("row_id").cast("bigint").alias("row_id"),
-        "submitted_at",
-        parse_date_column(F.col("submitted_at")).alias("parsed"),
+    s = read_signups(spark, data_dir).select("row_id", "submitted_at")
+    return with_parsed_dates(s, {"parsed": F.col("submitted_at")}).select(
+        F.col("row_id").cast("bigint").alias("row_id"), "submitted_at", "parsed"
     )
 
 

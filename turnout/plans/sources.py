@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from turnout.operators.prepare import orders_from_cells, volunteers_from_cells
 from turnout.sources import conform, csv_files, grids
-from turnout.sources.tables import CSV_EXPORTS, HEADER_ALIASES, SHEET_GRIDS, read_table
+from turnout.sources.tables import CSV_EXPORTS, HEADER_ALIASES, SHEET_GRIDS, read_raw, read_table
 
 
 def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SHEET_GRIDS)
+    return read_raw(spark, data_dir, SHEET_GRIDS)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CSV_EXPORTS)
+    return read_raw(spark, data_dir, CSV_EXPORTS)
 
 
 def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:

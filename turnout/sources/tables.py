@@ -33,9 +33,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table that reads as fewer partitions than the cluster has cores.
+
+    Cleaning raw exports is CPU-bound string work. A large export arrives as
+    many files and splits and needs nothing; a table stored as a handful of
+    row groups would otherwise be cleaned by a handful of tasks. The
+    round-robin exchange references no columns, so column pruning and filter
+    pushdown still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw export, spread over the cluster's cores when it arrives in few splits."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def read_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SIGNUPS)
+    return read_raw(spark, data_dir, SIGNUPS)
 
 
 def read_ticket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TICKET_ORDERS)
+    return read_raw(spark, data_dir, TICKET_ORDERS)
