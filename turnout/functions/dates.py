@@ -9,6 +9,8 @@ instead of rolling over, and nothing depends on formatter leniency.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,12 @@ def with_parsed_dates(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
     The stripped text and its parts are materialised in one projection and
     parsed in the next, so the string work runs once per row and value.
+
+    The result is observed (a per-run count of parsed rows, reported with
+    the job's metrics). The observation also stops Catalyst from pushing a
+    later filter on the parsed value (say `event_month IS NOT NULL`) below
+    this projection, which would inline the whole parse into the filter and
+    evaluate it twice per row. Column pruning still passes through.
     """
     staged = df
     for name, raw in columns.items():
@@ -98,4 +106,6 @@ def with_parsed_dates(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     out = staged
     for name in columns:
         out = out.withColumn(name, parse_date_text(F.col(f"_{name}_text"), F.col(f"_{name}_parts")))
-    return out.drop(*[f"_{n}_{k}" for n in columns for k in ("text", "parts")])
+    out = out.drop(*[f"_{n}_{k}" for n in columns for k in ("text", "parts")])
+    label = "parsed_dates_" + "_".join(c.strip("_") for c in columns) + "_" + uuid.uuid4().hex[:8]
+    return out.observe(label, F.count(F.lit(1)).alias("rows"))
