@@ -47,3 +47,29 @@ def test_unpartitioned_windows_only_over_aggregates(spark, data_root):
     window_at = text.find("Window [")
     assert window_at >= 0
     assert "HashAggregate" in text[window_at:]
+
+
+def _stages_before_first_exchange(text: str) -> str:
+    return text[text.find("Exchange hashpartitioning"):]
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
+    """Deduplication and per-person facts aggregate map-side, so a hot email never lands whole in one task."""
+    d = os.path.join(data_root, "sf0.001")
+    v = canonical.volunteers(spark, d)
+    text = v._jdf.queryExecution().executedPlan().toString()
+    below = _stages_before_first_exchange(text)
+    assert "SortAggregate" in below or "HashAggregate" in below
+    assert "Window" not in text
+    people = audience.people(spark, d)
+    text = people._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in text
+    assert text.count("partial_") >= 2
+
+
+def test_no_cartesian_products(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for job in (events.overview_kpis, profile.data_quality_metrics, quality.order_validation_summary,
+                quality.signup_validation_summary, events.participation_concentration):
+        text = plan_text(job(spark, d))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
