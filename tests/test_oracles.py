@@ -9,9 +9,9 @@ import os
 import pytest
 from compare import assert_same
 
-from turnout.plans import audience, canonical, events, profile, quality, reports, trends
+from turnout.plans import audience, canonical, columns, events, profile, quality, reports, trends
 
-MODULES = (canonical, audience, events, trends, profile, quality, reports)
+MODULES = (canonical, columns, audience, events, trends, profile, quality, reports)
 
 PAIRS = [
     (name[: -len("_SQL")].lower(), module)
