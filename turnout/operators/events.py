@@ -8,7 +8,7 @@ event that holds a large share of all lines is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.orders import HACKATHON, MEETUP
@@ -116,12 +116,19 @@ def totals_from_event_table(
     )
 
 
-def avg_hours_per_hackathon(totals: DataFrame) -> DataFrame:
-    """Hackathon hours per hackathon, truncated to an integer; 0 without hackathons."""
+def avg_hours_column() -> Column:
+    """hackathon_hours / total_hackathons, truncated to an integer; 0 without hackathons."""
     avg = F.try_divide(F.col("hackathon_hours"), F.col("total_hackathons"))
-    return totals.select(
-        F.coalesce(F.floor(avg), F.lit(0)).cast("bigint").alias("avg_hours_per_hackathon")
-    )
+    return F.coalesce(F.floor(avg), F.lit(0)).cast("bigint")
+
+
+def avg_hours_per_hackathon(totals: DataFrame) -> DataFrame:
+    """Hackathon hours per hackathon, truncated to an integer; 0 without hackathons.
+
+    `totals` is any one-row frame with hackathon_hours and total_hackathons,
+    such as `event_totals` or the overview record.
+    """
+    return totals.select(avg_hours_column().alias("avg_hours_per_hackathon"))
 
 
 def participation_concentration(participants: DataFrame, top_n: int = 2) -> DataFrame:

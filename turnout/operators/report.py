@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.orders import HACKATHON
-from turnout.operators.events import HOURLY_RATE, HOURS_PER_PARTICIPANT
+from turnout.operators.events import avg_hours_column
+from turnout.operators.frames import side_by_side
 
 
 def labelled_event_report(participants: DataFrame) -> DataFrame:
@@ -41,15 +42,14 @@ def format_currency(c: Column) -> Column:
     return F.concat(F.lit("$"), format_int(c))
 
 
-def executive_report(kpis: DataFrame, avg_hours: DataFrame, snapshot: DataFrame, active_days: int) -> DataFrame:
+def executive_report(kpis: DataFrame, snapshot: DataFrame, active_days: int) -> DataFrame:
     """KPI cards and insight sentences as one long table (section, label, value, delta).
 
-    `kpis` is the one-row overview record, `avg_hours` the one-row average
-    hackathon hours and `snapshot` the one-row registered-base growth text.
+    `kpis` is the one-row overview record and `snapshot` the one-row
+    registered-base growth text. Average hours per hackathon is derived from
+    the overview's hours and hackathon count.
     """
-    from turnout.operators.frames import side_by_side
-
-    row = side_by_side(kpis, avg_hours, snapshot)
+    row = side_by_side(kpis, snapshot).withColumn("avg_hours_per_hackathon", avg_hours_column())
     k = F.col
     null = F.lit(None).cast("string")
 
@@ -96,5 +96,3 @@ def executive_report(kpis: DataFrame, avg_hours: DataFrame, snapshot: DataFrame,
     )
     return row.select(F.inline(items))
 
-
-ASSUMPTIONS = {"hours_per_participant": HOURS_PER_PARTICIPANT, "hourly_rate": HOURLY_RATE}

@@ -59,10 +59,7 @@ def result_tables(v: DataFrame, e: DataFrame, people: DataFrame, ep: DataFrame,
         "data_quality_metrics": lambda: profile.data_quality_metrics(v, e),
         "approx_event_size_quantiles": lambda: approx.approx_event_size_quantiles(ep),
         "executive_report": lambda: report.executive_report(
-            overview.overview_kpis(v, e, cutoff),
-            events.avg_hours_per_hackathon(events.event_totals(e)),
-            trends.registered_base_snapshot(reg_trends),
-            active_days,
+            overview.overview_kpis(v, e, cutoff), trends.registered_base_snapshot(reg_trends), active_days
         ),
     }
 

@@ -26,9 +26,8 @@ def executive_report(
     v = volunteers(spark, data_dir)
     e = events(spark, data_dir)
     kpis = overview_kpis(v, e, cutoff_timestamp(as_of, active_days))
-    avg_hours = event_ops.avg_hours_per_hackathon(event_ops.event_totals(e))
     snapshot = registered_base_snapshot(monthly_registration_trends(v))
-    return ops.executive_report(kpis, avg_hours, snapshot, active_days)
+    return ops.executive_report(kpis, snapshot, active_days)
 
 
 LABELLED_EVENT_REPORT_SQL = sqltext.with_canonical(
