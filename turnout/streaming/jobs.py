@@ -120,34 +120,35 @@ def first_vs_repeat_stream(orders: DataFrame) -> DataFrame:
     the first-time month, which shows up as -1 in the old month and +1 in
     the new one.
     """
-    def contributions(pairs: pd.DataFrame):
-        """(month of the first attendance, months holding a later attendance)."""
-        if pairs.empty:
+    def contributions(pairs: dict):
+        """(month of the first attendance, months holding a later attendance).
+
+        Keys are (date, event_key) tuples, so `min` orders by date, then key.
+        """
+        if not pairs:
             return None, set()
-        ordered = pairs.sort_values(["date", "key"], kind="mergesort")
-        return ordered.iloc[0]["month"], set(ordered.iloc[1:]["month"])
+        first = min(pairs)
+        return pairs[first], {month for pair, month in pairs.items() if pair != first}
 
     def deltas(key, batches, state: GroupState):
         """Per person: merge new distinct (date, key) attendances, emit month count changes."""
-        if state.exists:
-            dates, keys, months = state.get
-            old = pd.DataFrame({"date": list(dates), "key": list(keys), "month": list(months)})
-        else:
-            old = pd.DataFrame({"date": pd.Series(dtype="int64"), "key": pd.Series(dtype=object),
-                                "month": pd.Series(dtype=object)})
-        new = pd.concat([b[["date", "key", "month"]] for b in batches], ignore_index=True)
-        merged = pd.concat([old, new], ignore_index=True).drop_duplicates(["date", "key"])
-        if len(merged) == len(old):
+        before = dict(zip(zip(*state.get[:2]), state.get[2])) if state.exists else {}
+        pairs = dict(before)
+        for b in batches:
+            for d, k, m in zip(b["date"].tolist(), b["key"].tolist(), b["month"].tolist()):
+                pairs.setdefault((d, k), m)
+        if len(pairs) == len(before):
             return
-        old_first, old_repeat = contributions(old)
-        new_first, new_repeat = contributions(merged)
+        old_first, old_repeat = contributions(before)
+        new_first, new_repeat = contributions(pairs)
         rows = []
         for month in ({old_first, new_first} | old_repeat | new_repeat) - {None}:
             d_first = int(month == new_first) - int(month == old_first)
             d_repeat = int(month in new_repeat) - int(month in old_repeat)
             if d_first or d_repeat:
                 rows.append((month, d_first, d_repeat))
-        state.update((merged["date"].tolist(), merged["key"].tolist(), merged["month"].tolist()))
+        ordered = list(pairs)
+        state.update(([d for d, _ in ordered], [k for _, k in ordered], [pairs[p] for p in ordered]))
         if rows:
             yield pd.DataFrame(rows, columns=["event_month", "d_first", "d_repeat"])
 
