@@ -62,6 +62,25 @@ def person_table(volunteers: DataFrame, events: DataFrame) -> DataFrame:
     Columns: email, is_registered, registration_date, is_attendee, n_events,
     orders, tickets, first_event_date, last_event_date.
     """
+    return person_table_from_pairs(volunteers, attendance_pairs(events))
+
+
+def pairs_from_facts(facts: DataFrame) -> DataFrame:
+    """`attendance_pairs` computed from `order_facts` rows instead of raw orders."""
+    return (
+        facts.where(F.col("participant_email").isNotNull())
+        .groupBy("participant_email", "event_key")
+        .agg(
+            F.sum("tickets").cast("bigint").alias("tickets"),
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.min("event_date").alias("first_event_date"),
+            F.max("event_date").alias("last_event_date"),
+        )
+    )
+
+
+def person_table_from_pairs(volunteers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`person_table` from volunteer rows and `attendance_pairs` rows."""
     null_ts = F.lit(None).cast("timestamp_ntz")
     registered = volunteers.select(
         F.col("volunteer_email").alias("email"),
@@ -73,7 +92,7 @@ def person_table(volunteers: DataFrame, events: DataFrame) -> DataFrame:
         null_ts.alias("first_event_date"),
         null_ts.alias("last_event_date"),
     )
-    attended = attendance_pairs(events).select(
+    attended = pairs.select(
         F.col("participant_email").alias("email"),
         F.lit(False).alias("is_registered"),
         null_ts.alias("registration_date"),

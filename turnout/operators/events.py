@@ -33,6 +33,24 @@ def event_table(events: DataFrame) -> DataFrame:
     )
 
 
+def order_facts(events: DataFrame) -> DataFrame:
+    """Orders summed at (participant_email, event key, name, start, type), email-less rows kept.
+
+    The finest grain that both per-person and per-event metrics need: a job
+    computing both derives them from this one aggregate, so the order
+    cleaning and the large shuffle run once.
+    """
+    return events.groupBy("participant_email", *EVENT_GROUP).agg(
+        sum_long(F.col("participant_count")).alias("tickets"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+
+
+def event_table_from_facts(facts: DataFrame) -> DataFrame:
+    """`event_table` computed from `order_facts` rows."""
+    return facts.groupBy(*EVENT_GROUP).agg(F.sum("tickets").cast("bigint").alias("participants"))
+
+
 def event_participants(events: DataFrame) -> DataFrame:
     """Ticket totals per dated event, grouped on the full start timestamp.
 

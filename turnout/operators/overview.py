@@ -1,13 +1,13 @@
 """The flagship one-row KPI record.
 
-Two branches, joined column-wise without a join:
+Orders are cleaned and shuffled once, into `order_facts` (per email and
+event instance). Two branches derive from it and are joined column-wise
+without a join:
 
-* people: the person table (one shuffle of orders by (email, event_key), one
-  of the union of volunteers and pairs by email) gives the funnel and repeat
-  participation;
-* events: the per-event table (one shuffle of orders) gives event totals,
-  hackathon impact and the top-n concentration; its exchange is reused by
-  all three event metrics.
+* people: (email, event_key) pairs, unioned with volunteer emails and
+  grouped by email, give the funnel and repeat participation;
+* events: the per-event table gives event totals, hackathon impact and the
+  top-n concentration; its exchange is reused by all three event metrics.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.audience import person_table
+from turnout.operators.audience import pairs_from_facts, person_table_from_pairs
 from turnout.operators.events import (
     HOURLY_RATE,
     HOURS_PER_PARTICIPANT,
-    event_table,
+    event_table_from_facts,
+    order_facts,
     participation_concentration,
     totals_from_event_table,
 )
@@ -42,7 +43,8 @@ def overview_kpis(
     hours_per_participant: int = HOURS_PER_PARTICIPANT,
     hourly_rate: int = HOURLY_RATE,
 ) -> DataFrame:
-    people = person_table(volunteers, events)
+    facts = order_facts(events)
+    people = person_table_from_pairs(volunteers, pairs_from_facts(facts))
     reg = F.col("is_registered")
     att = F.col("is_attendee")
     funnel = people.agg(
@@ -55,7 +57,7 @@ def overview_kpis(
         count_if(reg & att).alias("registered_to_attendee_overlap"),
         count_if(F.col("n_events") >= 2).alias("repeat_attendees"),
     )
-    table = event_table(events)
+    table = event_table_from_facts(facts)
     totals = totals_from_event_table(table, hours_per_participant, hourly_rate)
     conc = participation_concentration(table, top_n).select(
         F.col("concentration_pct").alias(f"top_{top_n}_concentration_pct"),
