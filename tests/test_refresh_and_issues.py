@@ -55,7 +55,7 @@ def test_sources_missing_required_columns_are_reported(spark):
     headers = conform.source_headers(g, f)
     bindings = conform.conform_schema(headers, a)
     missing = {(r.source, r.source_id, r.target_column) for r in conform.missing_required(headers, bindings, a).collect()}
-    assert missing == {("grid", 1, "volunteer_email"), ("csv", 9, "participant_count")}
+    assert missing == {("sheet_grids", 1, "volunteer_email"), ("csv_exports", 9, "participant_count")}
     usable = {r.source_id for r in conform.usable_sources(bindings, headers, a, "volunteers").collect()}
     assert usable == {3}
     assert [r.grid_id for r in grids.grid_errors(g).collect()] == [2]

@@ -86,7 +86,7 @@ def sources(spark, d):
         names = python_unique_headers(g.cell_rows[0])
         rows = [[(r[j] if j < len(r) and r[j] is not None else "") for j in range(len(names))]
                 for r in g.cell_rows[1:]]
-        out.append(("grid", g.grid_id, kind, list(enumerate(names, 1)), rows))
+        out.append(("sheet_grids", g.grid_id, kind, list(enumerate(names, 1)), rows))
     for f in files:
         recs = python_csv_cells(f.body)
         if not recs:
@@ -94,7 +94,7 @@ def sources(spark, d):
         kind = "volunteers" if f.file_name.lower().startswith("volunteer") else "orders"
         rows = [[(r[j] if j < len(r) and r[j] not in READER_NULL_TOKENS else None) for j in range(len(recs[0]))]
                 for r in recs[1:]]
-        out.append(("csv", f.file_id, kind, list(enumerate(recs[0], 1)), rows))
+        out.append(("csv_exports", f.file_id, kind, list(enumerate(recs[0], 1)), rows))
     headers = {(s, i, k): h for s, i, k, h, _ in out}
     binds = python_bindings(headers, aliases)
     usable = []
@@ -150,13 +150,13 @@ def usable(request, spark, data_root):
     return d, sources(spark, d)
 
 
-@pytest.mark.parametrize("source,job", [("grid", jobs.grid_volunteers), ("csv", jobs.csv_volunteers)])
+@pytest.mark.parametrize("source,job", [("sheet_grids", jobs.grid_volunteers), ("csv_exports", jobs.csv_volunteers)])
 def test_volunteers_from_sources(spark, usable, source, job):
     d, u = usable
     assert normalized(job(spark, d).collect()) == normalized(py_volunteers(u, source))
 
 
-@pytest.mark.parametrize("source,job", [("grid", jobs.grid_orders), ("csv", jobs.csv_orders)])
+@pytest.mark.parametrize("source,job", [("sheet_grids", jobs.grid_orders), ("csv_exports", jobs.csv_orders)])
 def test_orders_from_sources(spark, usable, source, job):
     d, u = usable
     assert normalized(job(spark, d).collect()) == normalized(py_orders(u, source))

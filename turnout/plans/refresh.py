@@ -74,7 +74,8 @@ def dashboard_refresh(
     """Rebuild canonical tables and write every dashboard result; returns the manifest.
 
     `output_dir` defaults to a fresh folder under the session's shared
-    checkpoint folder. Date texts that fail to parse are written with their
+    checkpoint folder; existing tables there are never replaced (the run
+    fails instead). Date texts that fail to parse are written with their
     source rows to `quarantine_dates`.
     """
     out = output_dir or new_run_dir(spark, "dashboard")
@@ -84,7 +85,7 @@ def dashboard_refresh(
     written: list[str] = []
 
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
+        df.write.mode("errorifexists").parquet(os.path.join(out, name))
         written.append(name)
 
     write("volunteers", prepare_volunteers(signups))

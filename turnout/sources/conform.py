@@ -20,14 +20,11 @@ from pyspark.sql import functions as F
 from turnout.functions.text import strip
 from turnout.sources import csv_files, grids
 
-GRID_SOURCE = "grid"
-CSV_SOURCE = "csv"
+GRID_SOURCE = "sheet_grids"
+CSV_SOURCE = "csv_exports"
 VOLUNTEERS = "volunteers"
 ORDERS = "orders"
 
-VOLUNTEER_REQUIRED = ("registration_date", "volunteer_email")
-ORDER_REQUIRED = ("event_name", "event_date", "participant_count")
-
 
 def normalized_header(c: Column) -> Column:
     return F.lower(strip(F.coalesce(c, F.lit(""))))
@@ -42,9 +39,7 @@ def source_headers(sheet_grids: DataFrame | None, csv_exports: DataFrame | None)
     """(source, source_id, kind, column_no, header) for every grid and CSV header cell."""
     parts = []
     if sheet_grids is not None:
-        h = grids.unique_headers(sheet_grids).join(
-            sheet_grids.select("grid_id", "tab_name"), "grid_id"
-        )
+        h = grids.header_cells(sheet_grids)
         parts.append(
             h.select(
                 F.lit(GRID_SOURCE).alias("source"),

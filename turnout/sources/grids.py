@@ -56,22 +56,29 @@ def with_headers(grids: DataFrame) -> DataFrame:
     return g.withColumn("raw_headers", raw).withColumn("headers", unique_header_names(F.col("raw_headers")))
 
 
-def unique_headers(grids: DataFrame) -> DataFrame:
-    """One row per header position of each non-empty grid: raw and unique names."""
+def header_cells(grids: DataFrame) -> DataFrame:
+    """(grid_id, tab_name, column_no, raw_header, header) for each non-empty grid."""
     h = with_headers(grids)
     return h.select(
         "grid_id",
+        "tab_name",
         F.posexplode(F.arrays_zip(F.col("raw_headers").alias("raw"), F.col("headers").alias("name"))).alias(
             "_pos", "_h"
         ),
     ).select(
         "grid_id",
+        "tab_name",
         (F.col("_pos") + 1).cast("int").alias("column_no"),
         F.col("_h.raw").alias("raw_header"),
         F.col("_h.name").alias("header"),
     )
 
 
+def unique_headers(grids: DataFrame) -> DataFrame:
+    """One row per header position of each non-empty grid: raw and unique names."""
+    return header_cells(grids).select("grid_id", "column_no", "raw_header", "header")
+
+
 def grid_rows(grids: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Data rows of each non-empty grid: grid_id, row_no (from 1), cells, headers.
 

@@ -2,10 +2,11 @@
 
 Without a table format that supports MERGE on the classpath, keyed results
 are kept as a change log: every micro-batch writes the rows it changed into
-its own `batch_id=<n>` folder, overwriting that folder, so a batch replayed
-after a failure rewrites the same files (idempotent). The current table is
-the latest version of each key. Monotone results (sums, earliest rows) make
-the latest version also the correct one after any replay.
+its own `batch_id=<n>/attempt=<id>` folder. Nothing is ever deleted or
+overwritten; a batch replayed after a failure writes the same rows again
+under a new attempt, and since the current table is the latest version of
+each key by batch id, identical replays change nothing (idempotent). A failed
+attempt leaves only Spark's hidden temporary folder, which readers skip.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
@@ -55,7 +57,8 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch's changed rows to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+        folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(folder)
 
     return write
 
@@ -65,8 +68,8 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str
 
     With no keys the table has one row: the latest batch's.
     """
-    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
-    values = [c for c in log.columns if c not in tuple(keys) + (BATCH_COLUMN,)]
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").parquet(path)
+    values = [c for c in log.columns if c not in tuple(keys) + (BATCH_COLUMN, ATTEMPT_COLUMN)]
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_v")
     best = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
