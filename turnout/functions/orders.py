@@ -42,6 +42,7 @@ def coerce_quantity(raw: Column) -> Column:
 
 
 def event_name(raw: Column) -> Column:
+    """Event name with null as `Unknown Event`, then stripped."""
     return strip(F.coalesce(raw, F.lit(UNKNOWN_EVENT)))
 
 

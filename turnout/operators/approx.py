@@ -26,6 +26,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_unique_attendees(events: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:
+    """Estimated distinct non-null buyer emails."""
     return events.agg(
         F.approx_count_distinct("participant_email", rsd).cast("double").alias(
             "unique_event_attendees_est"
@@ -36,6 +37,7 @@ def approx_unique_attendees(events: DataFrame, rsd: float = GLOBAL_RSD) -> DataF
 def approx_total_unique_emails(
     volunteers: DataFrame, events: DataFrame, rsd: float = GLOBAL_RSD
 ) -> DataFrame:
+    """Estimated distinct emails over volunteers and buyers together."""
     emails = volunteers.select(F.col("volunteer_email").alias("email")).unionByName(
         events.select(F.col("participant_email").alias("email"))
     )
@@ -45,6 +47,7 @@ def approx_total_unique_emails(
 
 
 def approx_monthly_unique_attendees(events: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
+    """Estimated distinct buyers per event month."""
     return (
         events.where(F.col("event_month").isNotNull() & F.col("participant_email").isNotNull())
         .groupBy("event_month")

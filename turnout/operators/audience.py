@@ -147,6 +147,7 @@ def active_volunteers(people: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def person_summary(people: DataFrame) -> DataFrame:
+    """The person table's summary columns."""
     return people.select(
         "email", "is_registered", "registration_date", "n_events", "tickets",
         "first_event_date", "last_event_date",

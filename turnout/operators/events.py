@@ -75,6 +75,7 @@ def with_impact(
     hours_per_participant: int = HOURS_PER_PARTICIPANT,
     hourly_rate: int = HOURLY_RATE,
 ) -> DataFrame:
+    """Add hackathon hours and dollar impact to per-event participant rows."""
     hours = (F.col("participants") * F.lit(hours_per_participant)).cast("bigint")
     return participants.withColumn("hackathon_hours", hours).withColumn(
         "dollar_impact", (F.col("hackathon_hours") * F.lit(hourly_rate)).cast("bigint")

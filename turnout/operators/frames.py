@@ -37,6 +37,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 
 
 def count_if(cond: Column) -> Column:
+    """Number of rows where `cond` holds, as bigint (0 over no rows)."""
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
 

@@ -43,6 +43,7 @@ def overview_kpis(
     hours_per_participant: int = HOURS_PER_PARTICIPANT,
     hourly_rate: int = HOURLY_RATE,
 ) -> DataFrame:
+    """The one-row executive KPI record, in display order."""
     facts = order_facts(events)
     people = person_table_from_pairs(volunteers, pairs_from_facts(facts))
     reg = F.col("is_registered")

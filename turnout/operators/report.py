@@ -39,6 +39,7 @@ def format_percent(fraction: Column) -> Column:
 
 
 def format_currency(c: Column) -> Column:
+    """Whole dollars, comma-grouped: 4320.7 gives `$4,320`."""
     return F.concat(F.lit("$"), format_int(c))
 
 

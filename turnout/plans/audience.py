@@ -17,18 +17,22 @@ SNAPSHOT_AS_OF = "2026-06-30"
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person table: one row per email known from sign-ups or orders."""
     return ops.person_table(volunteers(spark, data_dir), events(spark, data_dir))
 
 
 def registered_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered volunteers who appear as buyers on at least one order."""
     return ops.registered_attendees(people(spark, data_dir))
 
 
 def all_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct known email, flagged by whether it registered and whether it bought."""
     return ops.all_contacts(people(spark, data_dir))
 
 
 def external_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who never registered, with their order and ticket totals."""
     return ops.external_attendees(people(spark, data_dir))
 
 
@@ -36,10 +40,12 @@ def active_volunteers(
     spark: SparkSession, data_dir: str, as_of: str | None = SNAPSHOT_AS_OF,
     active_days: int = ops.ACTIVE_DAYS,
 ) -> DataFrame:
+    """Registered volunteers with a dated order in the trailing window (no upper bound)."""
     return ops.active_volunteers(people(spark, data_dir), ops.cutoff_timestamp(as_of, active_days))
 
 
 def distinct_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (email, event key) pairs with their ticket sums."""
     return ops.distinct_attendance(events(spark, data_dir))
 
 
@@ -47,18 +53,22 @@ def activation_metrics(
     spark: SparkSession, data_dir: str, as_of: str | None = SNAPSHOT_AS_OF,
     active_days: int = ops.ACTIVE_DAYS,
 ) -> DataFrame:
+    """One-row activation funnel: registered, attendees, union, overlap, active, rate."""
     return ops.activation_metrics(people(spark, data_dir), ops.cutoff_timestamp(as_of, active_days))
 
 
 def overlap_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row reach: unique attendees, how many registered, how many external."""
     return ops.overlap_context(people(spark, data_dir))
 
 
 def repeat_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row retention proxy: attendees at two or more distinct events and their share."""
     return ops.repeat_attendance(people(spark, data_dir))
 
 
 def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known email: registration, events, tickets, first and last event."""
     return ops.person_summary(people(spark, data_dir))
 
 

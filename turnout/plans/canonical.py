@@ -22,10 +22,12 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical volunteers table built from the sign-up export."""
     return volunteers(spark, data_dir)
 
 
 def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical orders table built from the ticket-order export."""
     return events(spark, data_dir)
 
 

@@ -10,14 +10,17 @@ from turnout.plans.canonical import events, volunteers
 
 
 def time_to_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up month: how many later attended, and the median and p90 days until then."""
     return ops.time_to_first_event(volunteers(spark, data_dir), events(spark, data_dir))
 
 
 def event_type_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: people at meetups only, hackathons only, both, and which came first."""
     return ops.event_type_crossover(events(spark, data_dir))
 
 
 def retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first attendance: people returning within 90, 180 and 365 days."""
     return ops.retention_by_first_month(events(spark, data_dir))
 
 

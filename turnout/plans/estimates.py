@@ -10,20 +10,25 @@ from turnout.plans.canonical import events, volunteers
 
 
 def approx_unique_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers (HyperLogLog)."""
     return ops.approx_unique_attendees(events(spark, data_dir))
 
 
 def approx_total_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct emails across sign-ups and orders (HyperLogLog)."""
     return ops.approx_total_unique_emails(volunteers(spark, data_dir), events(spark, data_dir))
 
 
 def approx_monthly_unique_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per event month (HyperLogLog per month)."""
     return ops.approx_monthly_unique_attendees(events(spark, data_dir))
 
 
 def approx_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated ten most common employers in bounded memory (Misra-Gries)."""
     return ops.approx_top_employers(volunteers(spark, data_dir))
 
 
 def approx_event_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of tickets per dated event."""
     return ops.approx_event_size_quantiles(event_participants(events(spark, data_dir)))

@@ -13,30 +13,37 @@ from turnout.plans.canonical import events, volunteers
 
 
 def event_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket totals per dated event instance."""
     return ops.event_participants(events(spark, data_dir))
 
 
 def type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per event type over all orders."""
     return ops.type_breakdown(events(spark, data_dir))
 
 
 def hackathon_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated volunteer hours and dollar value per dated hackathon."""
     return ops.hackathon_impact(ops.event_participants(events(spark, data_dir)))
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row event totals: events, hackathons, tickets, impact and type shares."""
     return ops.event_totals(events(spark, data_dir))
 
 
 def avg_hours_per_hackathon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average estimated volunteer hours per hackathon, as an integer."""
     return ops.avg_hours_per_hackathon(ops.event_totals(events(spark, data_dir)))
 
 
 def participation_concentration(spark: SparkSession, data_dir: str, top_n: int = 2) -> DataFrame:
+    """Share of dated tickets taken by the largest `top_n` events."""
     return ops.participation_concentration(ops.event_table(events(spark, data_dir)), top_n)
 
 
 def event_audience_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event key: orders, tickets, email-less orders, attendees and registered attendees."""
     return ops.event_audience_mix(volunteers(spark, data_dir), events(spark, data_dir))
 
 

@@ -10,14 +10,17 @@ from turnout.sources.tables import read_signups, read_ticket_orders
 
 
 def order_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row validation counts for the raw order export."""
     return ops.order_validation_summary(read_ticket_orders(spark, data_dir))
 
 
 def signup_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row validation counts for the raw sign-up export."""
     return ops.signup_validation_summary(read_signups(spark, data_dir))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines that occur more than once, with their copy counts."""
     return ops.duplicate_orders(read_ticket_orders(spark, data_dir))
 
 
@@ -27,6 +30,7 @@ def date_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparseable date texts per source with how many rows hold each."""
     return ops.date_parse_failures(date_failure_rows(spark, data_dir))
 
 

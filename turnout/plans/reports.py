@@ -15,6 +15,7 @@ from turnout.plans.canonical import events, volunteers
 
 
 def labelled_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event totals with the labels used by the per-event chart."""
     return ops.labelled_event_report(event_ops.event_participants(events(spark, data_dir)))
 
 

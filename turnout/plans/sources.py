@@ -29,18 +29,22 @@ def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every CSV export body, one row per record and header position."""
     return csv_files.csv_export_scan(_files(spark, data_dir))
 
 
 def unique_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique header names of every fetched grid."""
     return grids.unique_headers(_grids(spark, data_dir))
 
 
 def ragged_grid_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rectangular cells of every fetched grid (short rows padded, long rows cut)."""
     return grids.ragged_grid_ingest(_grids(spark, data_dir))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header-to-canonical-column bindings of every grid and CSV export."""
     headers = conform.source_headers(_grids(spark, data_dir), _files(spark, data_dir))
     return conform.conform_schema(headers, _aliases(spark, data_dir))
 

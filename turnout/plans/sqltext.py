@@ -1,4 +1,4 @@
-"""SQL text builders for the reference queries that test each job in DuckDB.
+"""SQL text builders for the DuckDB queries that test each job independently.
 
 They spell the cleaning rules independently of the Spark expressions (regex
 captures plus `try(make_timestamp(...))`, decimal arithmetic for serial days),

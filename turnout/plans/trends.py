@@ -11,32 +11,39 @@ from turnout.plans.canonical import events, volunteers
 
 
 def monthly_participant_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly tickets by event type, zero-filled."""
     return ops.monthly_participant_trends(events(spark, data_dir))
 
 
 def attendance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's dated attendances ranked in time order, first-time or repeat."""
     return ops.attendance_rank(events(spark, data_dir))
 
 
 def monthly_first_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distinct first-time and returning attendees."""
     return ops.monthly_first_vs_repeat(ops.attendance_rank(events(spark, data_dir)))
 
 
 def monthly_registration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new volunteers, running total and month-over-month growth."""
     return ops.monthly_registration_trends(volunteers(spark, data_dir))
 
 
 def registered_base_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month growth of the cumulative base, as display text."""
     return ops.registered_base_snapshot(ops.monthly_registration_trends(volunteers(spark, data_dir)))
 
 
 def registration_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up month: volunteers and how many ever placed an order."""
     return ops.registration_cohort_conversion(
         person_table(volunteers(spark, data_dir), events(spark, data_dir))
     )
 
 
 def monthly_unique_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct attendees per event month and how many are registered."""
     return ops.monthly_unique_attendees(volunteers(spark, data_dir), events(spark, data_dir))
 
 

@@ -27,6 +27,7 @@ ORDERS = "orders"
 
 
 def normalized_header(c: Column) -> Column:
+    """A header compared for alias matching: stripped and lower-cased."""
     return F.lower(strip(F.coalesce(c, F.lit(""))))
 
 

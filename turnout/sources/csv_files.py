@@ -34,6 +34,7 @@ def unquote(cell: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
+    """Cells of one record, unquoted."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
     return F.transform(cells, unquote)
 

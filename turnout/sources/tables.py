@@ -25,6 +25,7 @@ ORDER_COLUMNS = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -64,8 +65,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sign-up export of a data folder."""
     return read_raw(spark, data_dir, SIGNUPS)
 
 
 def read_ticket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ticket-order export of a data folder."""
     return read_raw(spark, data_dir, TICKET_ORDERS)

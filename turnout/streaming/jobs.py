@@ -170,6 +170,7 @@ def first_vs_repeat_stream(orders: DataFrame) -> DataFrame:
 
 def start_first_vs_repeat(raw_orders: DataFrame, table_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep monthly first-time and repeat attendee counts current."""
     agg = first_vs_repeat_stream(prepare_events(raw_orders))
     return _start(agg, "update", table_path, checkpoint, trigger or {"availableNow": True})
 
