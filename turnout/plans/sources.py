@@ -66,48 +66,56 @@ def source_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.unionByName(empty)
 
 
-def _usable(spark: SparkSession, data_dir: str, source: str, kind: str) -> DataFrame:
-    g = _grids(spark, data_dir) if source == conform.GRID_SOURCE else None
-    f = _files(spark, data_dir) if source == conform.CSV_SOURCE else None
-    headers = conform.source_headers(g, f)
-    aliases = _aliases(spark, data_dir)
+def _usable(headers: DataFrame, aliases: DataFrame, kind: str, id_column: str) -> DataFrame:
     bindings = conform.conform_schema(headers, aliases)
     return conform.usable_sources(bindings, headers, aliases, kind).select(
-        F.col("source_id"), "columns"
+        F.col("source_id").alias(id_column), "columns"
     )
 
 
-def _grid_rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    usable = _usable(spark, data_dir, conform.GRID_SOURCE, kind).withColumnRenamed("source_id", "grid_id")
-    bound = _grids(spark, data_dir).join(usable, "grid_id")
-    return grids.grid_rows(bound, extra=("columns",))
+def grid_volunteers_from(sheet_grids: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical volunteers from any frame of grids (the table or `files.sheet_grid_files`)."""
+    usable = _usable(conform.source_headers(sheet_grids, None), aliases, conform.VOLUNTEERS, "grid_id")
+    rows = grids.grid_rows(sheet_grids.join(usable, "grid_id"), extra=("columns",))
+    return volunteers_from_cells(rows, pad_blank=True, tie_columns=("grid_id", "row_no"))
 
 
-def _file_rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    usable = _usable(spark, data_dir, conform.CSV_SOURCE, kind).withColumnRenamed("source_id", "file_id")
-    bound = _files(spark, data_dir).join(usable, "file_id")
-    return csv_files.file_rows(bound, extra=("columns",))
+def grid_orders_from(sheet_grids: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical order rows from any frame of grids."""
+    usable = _usable(conform.source_headers(sheet_grids, None), aliases, conform.ORDERS, "grid_id")
+    rows = grids.grid_rows(sheet_grids.join(usable, "grid_id"), extra=("columns",))
+    return orders_from_cells(rows, pad_blank=True, id_columns=("grid_id", "row_no"))
+
+
+def csv_volunteers_from(csv_exports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical volunteers from any frame of CSV bodies (the table or `files.csv_export_files`)."""
+    usable = _usable(conform.source_headers(None, csv_exports), aliases, conform.VOLUNTEERS, "file_id")
+    rows = csv_files.file_rows(csv_exports.join(usable, "file_id"), extra=("columns",))
+    return volunteers_from_cells(rows, pad_blank=False, tie_columns=("file_id", "record_no"))
+
+
+def csv_orders_from(csv_exports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical order rows from any frame of CSV bodies, summary lines dropped."""
+    usable = _usable(conform.source_headers(None, csv_exports), aliases, conform.ORDERS, "file_id")
+    rows = csv_files.file_rows(csv_exports.join(usable, "file_id"), extra=("columns",))
+    return orders_from_cells(rows, pad_blank=False, id_columns=("file_id", "record_no"))
 
 
 def grid_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical volunteers from every usable sign-up grid, one row per email across grids."""
-    rows = _grid_rows(spark, data_dir, conform.VOLUNTEERS)
-    return volunteers_from_cells(rows, pad_blank=True, tie_columns=("grid_id", "row_no"))
+    return grid_volunteers_from(_grids(spark, data_dir), _aliases(spark, data_dir))
 
 
 def grid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical order rows from every usable ticket-order grid."""
-    rows = _grid_rows(spark, data_dir, conform.ORDERS)
-    return orders_from_cells(rows, pad_blank=True, id_columns=("grid_id", "row_no"))
+    return grid_orders_from(_grids(spark, data_dir), _aliases(spark, data_dir))
 
 
 def csv_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical volunteers from every usable sign-up CSV file, one row per email across files."""
-    rows = _file_rows(spark, data_dir, conform.VOLUNTEERS)
-    return volunteers_from_cells(rows, pad_blank=False, tie_columns=("file_id", "record_no"))
+    return csv_volunteers_from(_files(spark, data_dir), _aliases(spark, data_dir))
 
 
 def csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical order rows from every usable ticket-order CSV file."""
-    rows = _file_rows(spark, data_dir, conform.ORDERS)
-    return orders_from_cells(rows, pad_blank=False, id_columns=("file_id", "record_no"))
+    return csv_orders_from(_files(spark, data_dir), _aliases(spark, data_dir))
