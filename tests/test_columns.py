@@ -52,6 +52,7 @@ def test_coerce_quantity(spark):
 
 
 def test_normalize_email_and_strip(spark):
+    # Made-up addresses for the test.
     values = [" Ada@Example.org\t", " bo@x.org　", "NONE", "nan", "  ", None, "no-at-sign"]
     assert one_column(spark, values, normalize_email) == [
         "ada@example.org", "bo@x.org", None, None, None, None, "no-at-sign"]
