@@ -14,7 +14,6 @@ UNKNOWN_DATE = "Unknown Date"
 KEY_SEPARATOR = " | "
 HACKATHON = "hackathon"
 MEETUP = "meetup"
-EVENT_TYPES = (MEETUP, HACKATHON)
 
 PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
 

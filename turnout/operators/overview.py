@@ -26,14 +26,6 @@ from turnout.operators.events import (
 )
 from turnout.operators.frames import count_if, ratio, side_by_side
 
-OVERVIEW_COLUMNS = (
-    "total_registered_volunteers", "active_volunteers", "activation_rate",
-    "unique_event_attendees", "total_unique_emails", "registered_to_attendee_overlap",
-    "total_events", "total_event_registrations", "total_hackathons", "repeat_attendees",
-    "repeat_attendee_rate", "top_2_concentration_pct", "top_2_registrations",
-    "hackathon_hours", "dollar_impact", "meetup_share", "hackathon_share",
-)
-
 
 def overview_kpis(
     volunteers: DataFrame,

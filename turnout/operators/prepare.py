@@ -29,10 +29,6 @@ VOLUNTEER_PROFILE_COLUMNS = (
     "associate_board_interest", "employer", "industry", "tools",
 )
 VOLUNTEER_COLUMNS = ("volunteer_email", "registration_date") + VOLUNTEER_PROFILE_COLUMNS
-EVENT_COLUMNS = (
-    "order_id", "event_name", "event_date", "participant_email", "participant_count",
-    "event_type", "event_month", "event_key",
-)
 
 # Where the derived profile columns come from, recorded as column metadata.
 INDUSTRY_SOURCE = "employer"
