@@ -57,6 +57,7 @@ def test_csv_quoting_cases(spark):
         '﻿a,b,c\r\n1,"x, ""y""\r\nz",3\r\n\r\n,,\n"q",,NA\n',
         "h1,h2\n",
         "h1,h2\nonly\n",
+        "h1,h2\r\nx\ry,z\r\n",
     ]
     df = spark.createDataFrame([(i, f"f{i}.csv", b) for i, b in enumerate(bodies)], "file_id bigint, file_name string, body string")
     got = sorted(tuple(r) for r in csv_files.csv_export_scan(df).collect())
@@ -65,6 +66,7 @@ def test_csv_quoting_cases(spark):
         (0, 2, 1, "a", None), (0, 2, 2, "b", None), (0, 2, 3, "c", None),
         (0, 3, 1, "a", "q"), (0, 3, 2, "b", None), (0, 3, 3, "c", None),
         (2, 1, 1, "h1", "only"), (2, 1, 2, "h2", None),
+        (3, 1, 1, "h1", "x\ry"), (3, 1, 2, "h2", "z"),
     ])
 
 

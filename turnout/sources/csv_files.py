@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from turnout.functions.text import null_reader_tokens
 
 BYTE_ORDER_MARK = "\ufeff"
-# A record: one or more quoted chunks or runs of unquoted, non-line-break text.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
+# A record: one or more quoted chunks, runs of unquoted text without line
+# breaks, or a carriage return not followed by a line feed (records end only
+# at LF or CR LF).
+RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 # A cell: a comma, then any run of quoted chunks and plain text. Records are
 # given a leading comma so every match consumes its separator (an empty first
 # cell would otherwise be an empty match, after which the scan skips a comma).
