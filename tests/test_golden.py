@@ -155,3 +155,22 @@ def test_orders_without_email_column_values(spark):
     assert audience.overlap_context(audience.person_table(
         prepare.prepare_volunteers(signups_frame(spark)), e)).collect()[0][0] == 0
     assert sum(r.participants for r in events.type_breakdown(e).collect()) == 20
+
+
+def test_executive_report_text(ve):
+    from turnout.operators import report
+
+    v, e = ve
+    kpis = overview.overview_kpis(v, e, audience.cutoff_timestamp(FIXTURE_AS_OF))
+    snap = trends.registered_base_snapshot(trends.monthly_registration_trends(v))
+    rows = {(r.section, r.label): (r.value, r.delta) for r in report.executive_report(kpis, snap, 365).collect()}
+    assert rows[("kpi", "Registered Volunteers")] == ("6", "+66.7% MoM")
+    assert rows[("kpi", "Active Volunteers (365D)")] == ("2", "Activation Rate 33.3%")
+    assert rows[("kpi", "Dollar Impact (Est.)")][0] == "$4,320"
+    assert rows[("kpi", "Avg. Hackathon Hours per Event")][0] == "54"
+    assert rows[("kpi", "Top 2 Event Share of Registrations")][0] == "66.7%"
+    assert rows[("insight", "activation")][0] == (
+        "Activation: 33.3% of registered volunteers are active in the trailing 365 days (2 of 6).")
+    assert rows[("insight", "participation_mix")][0] == (
+        "Participation mix: Meetups contributed 40.0% of registrations and hackathons 60.0% of registrations.")
+    assert len(rows) == 17
