@@ -7,7 +7,7 @@ joins and windows as one row per event, not one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.orders import HACKATHON, MEETUP, month_start
@@ -98,3 +98,18 @@ def retention_by_first_month(events: DataFrame, windows: tuple[int, ...] = RETUR
         *[c for n in windows for c in (F.col(f"returned_{n}d"),
                                        ratio(F.col(f"returned_{n}d"), F.col("people")).alias(f"return_rate_{n}d"))],
     )
+
+
+def lapsed_volunteers(people: DataFrame, cutoff: Column) -> DataFrame:
+    """Per month of last dated order: registered volunteers whose last order is before the window.
+
+    These attended once but not within the trailing window, the natural list
+    for re-engagement. `people` is `person_table(V, E)`; `cutoff` the window start.
+    """
+    lapsed = people.where(
+        F.col("is_registered") & F.col("last_event_date").isNotNull() & (F.col("last_event_date") < cutoff)
+    )
+    return lapsed.groupBy(month_start(F.col("last_event_date")).alias("last_event_month")).agg(
+        F.count(F.lit(1)).alias("lapsed_volunteers"),
+        F.sum("n_events").cast("bigint").alias("past_events"),
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import engagement as ops
+from turnout.operators.audience import ACTIVE_DAYS, cutoff_timestamp, person_table
 from turnout.plans import sqltext
+from turnout.plans.audience import SNAPSHOT_AS_OF
 from turnout.plans.canonical import events, volunteers
 
 
@@ -24,6 +26,22 @@ def retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.retention_by_first_month(events(spark, data_dir))
 
 
+def lapsed_volunteers(
+    spark: SparkSession, data_dir: str, as_of: str | None = SNAPSHOT_AS_OF, active_days: int = ACTIVE_DAYS
+) -> DataFrame:
+    """Registered volunteers whose last dated order is before the trailing window, by month of it."""
+    people = person_table(volunteers(spark, data_dir), events(spark, data_dir))
+    return ops.lapsed_volunteers(people, cutoff_timestamp(as_of, active_days))
+
+
+LAPSED_VOLUNTEERS_SQL = sqltext.with_canonical(
+    f""", p AS (SELECT v.volunteer_email, max(e.event_date) AS last_date, count(DISTINCT e.event_key) AS n
+      FROM V v JOIN E e ON e.participant_email = v.volunteer_email GROUP BY 1)
+SELECT CAST(date_trunc('month', last_date) AS DATE) AS last_event_month,
+  CAST(count(*) AS BIGINT) AS lapsed_volunteers, CAST(sum(n) AS BIGINT) AS past_events
+FROM p WHERE last_date < CAST(DATE '{SNAPSHOT_AS_OF}' - INTERVAL 365 DAY AS TIMESTAMP) GROUP BY 1"""
+)
+
 TIME_TO_FIRST_EVENT_SQL = sqltext.with_canonical(
     """, s AS (SELECT volunteer_email AS email, registration_date FROM V WHERE registration_date IS NOT NULL),
 f AS (SELECT s.email, min(e.event_date) AS first_event_date FROM s JOIN E e
