@@ -52,9 +52,7 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two best segmentations of every document, and whether the best decodes to its text."""
     encoded = segmentation.encode_n_best(_table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
-    decoded = segmentation.decode_ids(encoded.withColumn("ids", F.col("segmentations")[0]["ids"]), piece_model())
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "segmentations",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encoded.select("doc_id", F.size(F.col("segmentations")[0]["ids"]).alias("n_pieces"), "segmentations", "restored")
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,13 @@ segmentations of the text combine those of its words.
 
 from __future__ import annotations
 
-import heapq
+import math
 import re
-from collections.abc import Iterator
+import string
+from array import array
+from bisect import insort
+from collections.abc import Iterable, Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words remembered by a worker before it starts afresh.
-REMEMBERED = 300_000
+#: Words that a worker looks up before it drops those that it hasn't met lately.
+REMEMBERED = 200_000
+
+_FIRST_SPACE = re.compile("(?<! ) ")
+
+#: Score and ids of the best segmentation, the least loss of another, and all others as (loss, ids).
+Word = tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]
 
 
 class PieceLattice:
@@ -31,7 +40,8 @@ class PieceLattice:
 
     def __init__(self, model: bytes, n_best: int):
         pieces = SentencePieceProcessor(model_proto=model)
-        self.n_best, self.ids, self.bytes_of, self.byte_ids = n_best, {}, [], [0] * 256
+        self.n_best, self.trie, self.bytes_of, self.byte_ids = n_best, {}, [], [0] * 256
+        known = {}
         for i in range(pieces.vocab_size()):
             piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
@@ -40,91 +50,153 @@ class PieceLattice:
             elif pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                self.ids[piece] = (i, pieces.get_score(i))
+                known[piece] = (i, pieces.get_score(i))
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
         if not any(self.byte_ids):
             raise ValueError("the model has no pieces for single bytes, so it can't encode every text")
-        self.starts = {piece[:k] for piece in self.ids for k in range(1, len(piece) + 1)}
-        self.byte_score = min(score for _, score in self.ids.values()) - 10
-        inside = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        breaks = "" if any("\n" in piece for piece in self.ids) else r"\n"
-        # Words with the spaces before them; a character that no piece holds stands alone.
-        self.words = re.compile(r"(?s).+" if inside else rf" +[^ {breaks}]*|[^ {breaks}]+" + (r"|\n" if breaks else ""))
-        self.known: dict[str, list[tuple[float, bytes]]] = {}
-
-    def _edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each place the pieces that end there: where they start, score and ids."""
+        for piece, found in known.items():  # with plain spaces, so that a text's own space sign is no piece
+            node = self.trie
+            for char in piece.replace(SPACE, " "):
+                node = node.setdefault(char, {})
+            node[""] = found
+        self.byte_score = min(score for _, score in known.values()) - 10
+        self.words = re.compile(_word_pattern(known))
+        self.apart = not any(SPACE in piece.lstrip(SPACE) for piece in known)
+        self.young: dict[str, Word] = {}
+        self.old: dict[str, Word] = {}
+        self.tails: dict[str, Word] = {}  # words without a space before them
+
+    def segment_word(self, word: str) -> Word:
+        """The n_best segmentations of a word, whose spaces stand before it."""
         ends = [[] for _ in range(len(word) + 1)]
+        best = [0.0] + [-math.inf] * len(word)
         for start, char in enumerate(word):
-            raw = char.encode("utf-8")
-            # A space sign that the text itself has must not come back as a space.
-            text = word if char != SPACE else ""
-            if char == " " or char in self.starts and text:
-                stop, part = start, ""
-                while stop < len(word) and word[stop] != SPACE:
-                    part += SPACE if word[stop] == " " else word[stop]
-                    stop += 1
-                    if part not in self.starts:
-                        break
-                    if part in self.ids:
-                        i, score = self.ids[part]
-                        ends[stop].append((start, score, (i,)))
-            if not any(e[0] == start for e in ends[start + 1]):
-                ends[start + 1].append((start, self.byte_score * len(raw), tuple(self.byte_ids[b] for b in raw)))
-        return ends
-
-    def segment_word(self, word: str) -> list[tuple[float, bytes]]:
-        """Up to n_best segmentations, best first, as score and 32-bit ids."""
-        ends = self._edges(word)
-        best = [0.0] * len(ends)
-        for stop in range(1, len(ends)):
-            best[stop] = max(best[start] + score for start, score, _ in ends[stop])
+            so_far, node, alone = best[start], self.trie, True
+            for stop in range(start, len(word)):
+                node = node.get(word[stop])
+                if node is None:
+                    break
+                if "" in node:
+                    i, score = node[""]
+                    ends[stop + 1].append((start, score, (i,)))
+                    alone = alone and stop > start
+                    if so_far + score > best[stop + 1]:
+                        best[stop + 1] = so_far + score
+            if alone:
+                raw = char.encode()
+                score = self.byte_score * len(raw)
+                ends[start + 1].append((start, score, tuple(self.byte_ids[b] for b in raw)))
+                best[start + 1] = max(best[start + 1], so_far + score)
         found, queue, turn = [], [(-best[-1], 0, len(word), 0.0, None)], 0
-        while queue and len(found) < self.n_best:
-            _, _, stop, behind, path = heapq.heappop(queue)
-            if stop == 0:
-                ids = []
+        while queue:
+            _, _, stop, behind, path = queue.pop(0)
+            if not stop:
+                ids = array("i")
                 while path:
-                    ids += path[0]
+                    ids.extend(path[0])
                     path = path[1]
-                found.append((behind, np.array(ids, np.int32).tobytes()))
+                found.append((behind, ids.tobytes()))
                 continue
+            # Each entry leads to a segmentation of just its score, so the queue needs no more than are still wanted.
+            room = self.n_best - len(found)
             for start, score, ids in ends[stop]:
-                turn += 1
-                heapq.heappush(queue, (-(best[start] + score + behind), turn, start, behind + score, (ids, path)))
+                score += behind
+                loss = -best[start] - score
+                if len(queue) < room or loss < queue[-1][0]:
+                    turn += 1
+                    insort(queue, (loss, turn, start, score, (ids, path)))
+                    del queue[room:]
+        return _word(found)
+
+    def _part(self, part: str) -> Word:
+        """The segmentations of a space and what follows it."""
+        first, *others = self.words.findall(" " + part)
+        if not others:
+            return self.segment_word(first)
+        found = [self._known(first[1:])]
+        for word in others:
+            if word not in self.tails:
+                self.tails[word] = self.segment_word(word)
+            found.append(self.tails[word])
+        return _word(self._combine(found))
+
+    def _known(self, part: str) -> Word:
+        found = self.young.get(part) or self.old.get(part) or self._part(part)
+        self.young[part] = found
         return found
 
-    def segment(self, text: str) -> list[tuple[float, bytes]]:
-        """Up to n_best segmentations of a whole text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, words = self.known, self.words.findall(" " + text) if text else []
-        found = [known.get(w) or known.setdefault(w, self.segment_word(w)) for w in words]
-        score, ids = sum(f[0][0] for f in found), [f[0][1] for f in found]
+    def _combine(self, found: list[Word]) -> list[tuple[float, bytes]]:
+        """The best segmentations of words in a row."""
+        scores, ids, losses, _ = zip(*found)
+        score = sum(scores)
         out = [(score, b"".join(ids))]
         if self.n_best > 1:
-            # Only the n_best - 1 cheapest changes of a single word can be part of the best texts.
-            changes = heapq.nsmallest(self.n_best - 1, ((f[0][0] - f[k][0], at, k) for at, f in enumerate(found) for k in range(1, len(f))))
+            # Only the n_best - 1 words that lose least can differ in the best ones.
             sets = [(0.0, ())]
-            for loss, at, k in changes:
-                sets += [(total + loss, (*had, (at, k))) for total, had in sets if all(at != a for a, _ in had)]
-                sets = heapq.nsmallest(self.n_best, sets)
-            for loss, had in sets[1:]:
-                other = ids.copy()
-                for at, k in had:
-                    other[at] = found[at][k][1]
+            for _, at in nsmallest(self.n_best - 1, zip(losses, range(len(losses)))):
+                sets = nsmallest(self.n_best, sets + [(had + loss, (*changes, (at, other))) for had, changes in sets for loss, other in found[at][3]])
+            for loss, changes in sets[1:]:
+                other = list(ids)
+                for at, word in changes:
+                    other[at] = word
                 out.append((score - loss, b"".join(other)))
         return out
 
+    def segment(self, text: str) -> list[tuple[float, bytes]]:
+        """Up to n_best segmentations of a whole text."""
+        if not text:
+            return [(0.0, b"")]
+        if not self.apart:
+            parts = [text]
+        elif "  " in text or text[0] == " ":  # pieces may hold several spaces
+            parts = _FIRST_SPACE.split(" " + text)[1:]
+        else:
+            parts = text.split(" ")
+        found = list(map(self.young.get, parts))
+        if None in found:
+            for at, part in enumerate(parts):
+                if found[at] is None:
+                    found[at] = self._known(part)
+            if len(self.young) > REMEMBERED:
+                self.young, self.old, self.tails = {}, self.young, {}
+        return self._combine(found)
+
+
+def _word(found: list[tuple[float, bytes]]) -> Word:
+    top, ids = found[0]
+    others = tuple((top - score, other) for score, other in found[1:])
+    return top, ids, others[0][0] if others else math.inf, others
+
+
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """Matches the parts of a text that no piece reaches across.
+
+    A part begins at spaces, and at a mark that follows a character which it
+    never follows within a piece.
+    """
+    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+        return r"(?s).+"
+    before = {mark: set() for mark in string.punctuation + "\n"}
+    for piece in pieces:
+        for one, two in zip(piece, piece[1:]):
+            before.get(two, set()).add(one)
+    marks = re.escape("".join(before))
+    inside = "|".join(f"(?<=[{re.escape(''.join(sorted(had)).replace(SPACE, ' '))}]){re.escape(mark)}" for mark, had in before.items() if had)
+    rest = rf"[^ {marks}]*"
+    alone = "" if any("\n" in piece for piece in pieces) else r"\n"
+    return (rf"\n|" if alone else "") + rf" *[^ {alone}]{rest}(?:(?:{inside}){rest})*| +"
+
 
 def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 2) -> DataFrame:
-    """`docs` with `segmentations` added: up to n_best of (score, ids), best first.
+    """`docs` with `segmentations` added: up to n_best of (score, ids), best first, and `restored`.
+
+    `restored` tells whether the best ids decode to the very text.
 
     The file is a SentencePiece model with pieces for single bytes; its scores
     add up. A null or empty text has one segmentation without ids. A column
-    named segmentations is replaced. Equal scores keep a fixed order.
+    named segmentations or restored is replaced. Equal scores keep a fixed order.
     """
-    docs = docs.drop("segmentations")
+    docs = docs.drop("segmentations", "restored")
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -133,16 +205,18 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 2) -> DataFram
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
-                each = [lattice.segment(t or "") for t in batch.column("text").to_pylist()]
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                each = [lattice.segment(t) for t in texts]
+                same = [_decode(lattice.bytes_of, x[0][1]) == t for x, t in zip(each, texts)]
                 flat = [x for segmentations in each for x in segmentations]
                 ids = np.frombuffer(b"".join(x[1] for x in flat), np.int32)
                 ends = np.cumsum([0, *(len(x[1]) // 4 for x in flat)]).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array([x[0] for x in flat], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["score", "ids"])
                 groups = pa.array(np.cumsum([0, *map(len, each)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(groups, pairs)], [*batch.schema.names, "segmentations"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(groups, pairs), pa.array(same)], [*batch.schema.names, "segmentations", "restored"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return docs.mapInArrow(encode, fields + "segmentations array<struct<score: double, ids: array<int>>>")
+    return docs.mapInArrow(encode, fields + "segmentations array<struct<score: double, ids: array<int>>>, restored boolean")
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -155,13 +229,18 @@ def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids", into: str
         pieces = _lattice(model.value, 1).bytes_of
         for batch in batches:
             lists = batch.column(ids)
-            texts = [None if not x.is_valid else b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist())).decode("utf-8", "replace")[1:] for x in lists]
+            texts = [None if not x.is_valid else _decode(pieces, x.values.to_numpy().astype(np.int32).tobytes()) for x in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{fields}`{into}` string")
 
 
+def _decode(pieces: list[bytes], ids: bytes) -> str:
+    """The text of 32-bit ids, without the space that every text begins with."""
+    return b"".join(map(pieces.__getitem__, memoryview(ids).cast("i"))).decode("utf-8", "replace")[1:]
+
+
 _LATTICES: dict[tuple[int, int], PieceLattice] = {}
 
 
