@@ -7,10 +7,11 @@ hold rare ones. A candidate pair must then also share a prefix shingle under
 further orders before its sets are intersected.
 
 Groups of near copies would make pairs by the square of their size. Hence each
-document is first compared with one other, the centre that it shares most of its
-prefix with. Jaccard distance obeys the triangle inequality: two centres that
-are too far apart have no links between their documents. Only centres, and the
-documents of centres that are close enough, are compared further.
+document is first compared with a few hubs only, documents whose shingles many
+others have. Then only documents of different groups are left to compare. A document that linked with another has that one as its centre.
+Jaccard distance obeys the triangle inequality: two centres that are too far
+apart have no links between their documents. So centres are compared first, and
+documents only where their centres are close enough.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -33,9 +35,14 @@ SHINGLE = 5
 MORE_ORDERS = 2
 #: A shingle found twice by so many tasks' counts comes after all rarer ones.
 COMMON = 16
+#: Rounds in which each document is compared with one hub.
+ROUNDS = 3
 #: Documents compared with one centre by one task.
 STAR = 4096
 
+#: Bytes of a shingle's hash that are compared. Two sets of 1,000 mistake a shingle once in a million pairs.
+KEPT_BYTES = 5
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,31 +105,34 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     context = docs.sparkSession.sparkContext
     chosen = context.broadcast(membership(firsts.select("row")))
 
-    # Shingles that at least two sets have in their prefixes, each with its least set.
+    # Shingles that at least two sets have in their prefixes.
     lists = _prefixes(docs, percent, chosen, context.broadcast(common))
-    least = F.min(F.struct("n", "node")).over(Window.partitionBy("shingle"))
-    most = F.max(F.struct("n", "node")).over(Window.partitionBy("shingle"))
-    shared = written(lists.withColumn("least", least).withColumn("most", most["node"]).where("least.node <> most")
-                     .select("shingle", "node", "n", F.col("least.node").alias("centre"), F.col("least.n").alias("centre_n")))
-    nodes = context.broadcast(membership(shared.select("node").distinct()))
-    sets = written(_sets(docs, chosen, nodes))
-
-    # Each set against the centre that it shares most shingles with.
-    stars = (shared.where(f"node <> centre and 100 * centre_n >= {percent} * n").groupBy("node", "centre").agg(F.count("*").alias("times"))
-             .groupBy("node").agg(F.max(F.struct("times", "centre"))["centre"].alias("centre")))
-    near = settle(_compare(stars, sets, percent).where("linked"))
-    found = components(near.select(F.col("node").alias("a"), F.col("centre").alias("b")))
-
-    # Then centres of different components against each other, as far as they share a prefix shingle.
-    placed = settle(shared.select("node").distinct().join(near.select("node", "centre", "apart"), "node", "left").join(found, "node", "left")
-                    .select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart"), F.coalesce("root", "node").alias("root")))
-    open_ = (shared.select("shingle", "node", "n").join(placed, "node")
-             .withColumn("low", F.min("root").over(Window.partitionBy("shingle"))).withColumn("high", F.max("root").over(Window.partitionBy("shingle")))
-             .where("low <> high").drop("low", "high"))
-    open_ = written(open_)
+    least, most = (f("node").over(Window.partitionBy("shingle")) for f in (F.min, F.max))
+    shared = written(lists.withColumn("least", least).withColumn("most", most).where("least <> most").select("shingle", "node", "n"))
+    nodes = settle(shared.select("node").distinct())
+    sets = written(_sets(docs, chosen, context.broadcast(membership(nodes))))
+
+    # Every set against a hub: one whose shingles many others have, as the origin of many copies does.
+    near = found = None
+    size = shared.groupBy("shingle").agg(F.count("*").alias("size"))
+    hubs = settle(shared.join(size, "shingle").groupBy("node").agg(F.sum("size").alias("weight")))
+    for turn in range(ROUNDS):
+        chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0  # other hubs in each round
+        hub = F.max(F.struct(chance if turn else F.lit(True), "weight", "node", "root", "n")).over(Window.partitionBy("shingle"))
+        pairs = (_open_lists(shared, found).join(hubs, "node").withColumn("hub", hub)
+                 .where(f"hub.root <> root and 100 * hub.n >= {percent} * n and 100 * n >= {percent} * hub.n")
+                 .groupBy("node").agg(F.max(F.struct("hub.weight", "hub.node"))["node"].alias("centre")))
+        linked = _compare(pairs, sets, percent).where("linked")
+        near = settle(linked if near is None else near.unionByName(linked))
+        found = components(near.select("node", "centre"))
+
+    # Each set's centre is one that it links with, or itself; then centres of different components are compared.
+    centre = near.groupBy("node").agg(F.max(F.struct("centre", "apart")).alias("to")).select("node", "to.centre", "to.apart")
+    placed = settle(nodes.join(centre, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart")))
+    open_ = written(_open_lists(shared, found).join(placed, "node"))
     reach = placed.groupBy("centre").agg(F.max("apart").alias("reach"))
     ends = open_.groupBy("shingle", "centre", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * a.least <= 10000 / {percent} * b.most and 100 * b.least <= 10000 / {percent} * a.most")
+    pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least")
              .select(F.col("a.centre").alias("node"), F.col("b.centre").alias("centre")).distinct())
     centres = settle(_compare(pairs, sets, percent))
     limit = 1 - percent / 100
@@ -142,6 +152,13 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "own", "doc_id").alias("component_id"), "text_key"))
 
 
+def _open_lists(shared: DataFrame, found: DataFrame | None) -> DataFrame:
+    """shingle, node, n, root of the shingles that sets of different components share."""
+    rooted = shared.withColumn("root", F.col("node")) if found is None else shared.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    return rooted.join(apart, "shingle").select("shingle", "node", "n", "root")
+
+
 def _both(table: DataFrame, key: str) -> DataFrame:
     return table.alias("a").join(table.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}"))
 
@@ -186,12 +203,13 @@ def _prefixes(docs: DataFrame, percent: int, chosen: Broadcast, common: Broadcas
 
 
 def _sets(docs: DataFrame, chosen: Broadcast, nodes: Broadcast) -> DataFrame:
-    """node, shingles: the different sets that may have links, as sorted 64-bit numbers."""
+    """node, shingles: the different sets that may have links, as the upper bytes of sorted hashes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _slices(batches):
             rows = np.flatnonzero(is_member(chosen.value, sets.row) & is_member(nodes.value, sets.node) & (sets.n > 0))
             ends = np.searchsorted(sets.text, rows, "right")
-            raw = [sets.shingles[end - sets.n[row]:end].tobytes() for row, end in zip(rows, ends)]
+            packed = sets.shingles.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES:]
+            raw = [packed[end - sets.n[row]:end].tobytes() for row, end in zip(rows, ends)]
             yield pa.RecordBatch.from_arrays([pa.array(sets.node[rows].view(np.int64)), pa.array(raw, pa.binary())], ["node", "shingles"])
 
     return docs.mapInArrow(find, "node long, shingles binary")
@@ -207,7 +225,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`pairs` (node, centre) with their distance, and whether they link. Pairs that can't be close enough for either are left at distance 1."""
     pairs = settle(pairs)
     parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
-    sets = sets.dropDuplicates(["node"])
+    used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()))
+    sets = sets.where(F.pandas_udf(lambda nodes: pd.Series(is_member(used.value, nodes.to_numpy().view(np.uint64))), "boolean")("node"))
     centres = (parts.join(sets, parts["centre"] == sets["node"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select("centre", "part", F.lit(None).cast("long").alias("node"), "shingles"))
     others = (pairs.join(parts, "centre").join(sets, "node")
@@ -218,7 +237,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             out = []
             for of, node, raw in zip(*(batch.column(c).to_pylist() for c in ("centre", "node", "shingles"))):
-                shingles = np.frombuffer(raw, np.uint64)
+                wide = np.zeros((len(raw) // KEPT_BYTES, 8), np.uint8)
+                wide[:, 8 - KEPT_BYTES:] = np.frombuffer(raw, np.uint8).reshape(-1, KEPT_BYTES)
+                shingles = wide.view(np.uint64).ravel()
                 if node is None:
                     centre, prefixes = shingles, [_prefix(shingles, k, percent) for k in range(MORE_ORDERS)]
                     continue
