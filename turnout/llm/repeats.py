@@ -34,28 +34,28 @@ LAST_ID = (1 << 63) - 1
 
 
 def name_pairs(names: np.ndarray, text: np.ndarray, size: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One round: the names, texts and sizes in words that follow."""
+    """One round: the names, texts and sizes (rows for words and for bytes) that follow."""
     right = mix(names + np.uint64(turn + 1)) & np.uint64(1) > 0
     pair = ~right[:-1] & right[1:] & (text[:-1] == text[1:])
     out, size = names.copy(), size.copy()
     out[:-1][pair] = mix(names[:-1][pair] * _ODD + names[1:][pair])
-    size[:-1][pair] += size[1:][pair]
+    size[:, :-1][:, pair] += size[:, 1:][:, pair]
     stay = np.ones(len(names), bool)
     stay[1:] = ~pair
-    return out[stay], text[stay], size[stay]
+    return out[stay], text[stay], size[:, stay]
 
 
-def anchors(words: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(words: np.ndarray, length: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each window within one text starts, and its anchor."""
     n = len(words) - window + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    names, owner, size = words, text, np.ones(len(words), np.int64)
+    names, owner, size = words, text, np.stack([np.ones(len(words), np.int64), length])
     for turn in range(ROUNDS):
         names, owner, size = name_pairs(names, owner, size, turn)
-    # The name of most words comes first, and then the least hash.
-    rank = (np.uint64(1 << ROUNDS) - size.astype(np.uint64)) << np.uint64(60) | names >> np.uint64(4)
-    rank = np.repeat(rank, size)
+    # The name of most letters comes first, as it is the rarest, and then the least hash.
+    rank = (63 - np.minimum(size[1], 63)).astype(np.uint64) << np.uint64(58) | names >> np.uint64(6)
+    rank = np.repeat(rank, size[0])
     least = rank[EDGE:EDGE + n].copy()
     for k in range(EDGE + 1, window - EDGE):
         np.minimum(least, rank[k:k + n], out=least)
@@ -63,10 +63,11 @@ def anchors(words: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarra
     return starts, least[starts]
 
 
-def _text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, length and text number of each word, and the first word of each text."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
-    return hash_spans(data, starts, ends) if len(starts) else np.zeros(0, np.uint64), np.repeat(np.arange(len(texts)), np.diff(first)), first
+    return hash_spans(data, starts, ends) if len(starts) else np.zeros(0, np.uint64), ends - starts, np.repeat(np.arange(len(texts)), np.diff(first)), first
 
 
 def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -75,8 +76,8 @@ def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for lo, hi in slices(batch.column("text")):
-                words, text, _ = _text_words(batch.column("text")[lo:hi])
-                starts, found = anchors(words, text, window)
+                words, length, text, _ = _text_words(batch.column("text")[lo:hi])
+                starts, found = anchors(words, length, text, window)
                 new = np.ones(len(found), bool)  # neighbours mostly have the same one
                 new[1:] = (found[1:] != found[:-1]) | (text[starts[1:]] != text[starts[:-1]])
                 found, own = found[new], ids[lo:hi][text[starts[new]]]
@@ -104,8 +105,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
             for lo, hi in slices(batch.column("text"), 1 << 24):
-                words, text, first = _text_words(batch.column("text")[lo:hi])
-                starts, found = anchors(words, text, window)
+                words, length, text, first = _text_words(batch.column("text")[lo:hi])
+                starts, found = anchors(words, length, text, window)
                 starts = starts[is_member(shared.value, found)]
                 if not len(starts):
                     continue
@@ -118,13 +119,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 heads = np.flatnonzero(np.append(True, (np.diff(sure) > 1) | (text[sure[1:]] != text[sure[:-1]]))) if len(sure) else np.zeros(0, int)
                 at = np.concatenate([sure[heads], starts[~later]])
                 n = np.concatenate([np.diff(np.append(heads, len(sure))), np.ones((~later).sum(), int)])
-                hashes = np.concatenate([mix(sure[heads].astype(np.uint64) + keys[lo:hi][text[sure[heads]]].view(np.uint64)), hashes[~later]])
+                hashes = np.concatenate([mix(sure[heads].astype(np.uint64) + ids[lo:hi][text[sure[heads]]].view(np.uint64) * _ODD), hashes[~later]])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(np.arange(len(at)) < len(heads)), pa.array(ids[lo:hi][text[at]]), pa.array(keys[lo:hi][text[at]]),
                      pa.array((at - first[text[at]]).astype(np.int32)), pa.array(n.astype(np.int32))],
                     ["window", "sure", "id", "key", "at", "n"])
 
-    rows = docs.select("id", "key", "text").mapInArrow(find, "window long, sure boolean, id long, key long, at int, n int")
+    rows = docs.select("id", "key", "text").mapInArrow(find, "window long, sure boolean, id long, key int, at int, n int")
     least = F.min("id").over(Window.partitionBy("window", "sure"))
     return rows.withColumn("least", least).where("sure or id > least").select("id", "key", "at", "n")
 
@@ -139,7 +140,7 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < 2 * EDGE + 1:
         raise ValueError(f"a window needs at least {2 * EDGE + 1} words")
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("key"), "text")
+    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.hash("text").alias("key"), "text")
     gone = repeated_windows(keyed, window).groupBy("id", "key").agg(F.collect_set(F.struct("at", "n")).alias("gone"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
