@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.llm.storage import is_member, membership
+from turnout.llm.storage import is_member, membership, written
 from turnout.llm.words import hash_spans, hash_windows, mix, slices, text_bytes, word_spans
 
 #: Rounds of pairing, and the words that may be named otherwise at each end of a passage then.
@@ -141,7 +142,12 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 2 * EDGE + 1:
         raise ValueError(f"a window needs at least {2 * EDGE + 1} words")
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.hash("text").alias("key"), "text")
-    gone = repeated_windows(keyed, window).groupBy("id", "key").agg(F.collect_set(F.struct("at", "n")).alias("gone"))
+    gone = written(repeated_windows(keyed, window).groupBy("id", "key").agg(F.collect_set(F.struct("at", "n")).alias("gone")))
+    # Texts that lose nothing stay where they are; only the others meet what they lose.
+    losing = docs.sparkSession.sparkContext.broadcast(membership(gone.select(F.xxhash64("id", "key").alias("row"))))
+    loses = F.pandas_udf(lambda rows: pd.Series(is_member(losing.value, rows.to_numpy().view(np.uint64))), "boolean")(F.xxhash64("id", "key"))
+    whole = keyed.where(~loses).withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType))
+    cut = keyed.where(loses).join(gone, ["id", "key"], "left")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,5 +164,5 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out))] if out else [batch.column("doc_id"), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.string(), pa.string()))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
-    return (keyed.join(gone, ["id", "key"], "left").select("doc_id", "text", "gone")
+    return (whole.unionByName(cut).select("doc_id", "text", "gone")
             .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"))

@@ -60,10 +60,10 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:
-    """A hash of each text that its copies share, also if they differ in a few words: of one of its line beginnings."""
+    """A hash of each text that its copies share, also if they differ in a few words: of two of its line beginnings, as one may be boilerplate."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
-    out = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    out = np.zeros(len(texts), np.uint64)
     if len(starts):
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
         text = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -72,7 +72,10 @@ def _signatures(texts: pa.Array) -> np.ndarray:
         heads = np.flatnonzero(new)
         hashes = hash_spans(data, starts, ends)
         lead = sum(np.where(heads + k < np.append(heads[1:], len(starts)), hashes[np.minimum(heads + k, len(starts) - 1)], 0) * np.uint64(2 * k + 1) for k in range(DEPTH))
-        np.minimum.at(out, text[heads], mix(lead))
+        order = np.lexsort((mix(lead), text[heads]))
+        owner, lead = text[heads][order], mix(lead)[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        np.add.at(out, owner[place < 2], lead[place < 2])
     return out
 
 
