@@ -157,8 +157,8 @@ def test_fingerprints_tell_how_much_two_versions_share(documents, empty):
 def test_lines_of_one_template_go_and_copies_stay(spark):
     # Invented lines: a notice with changing fields in unlike documents, and one document copied often.
     notice = "This page was last changed by user {} on day {} of the year and is free to use"
-    texts = [f"story {k} begins {k * 7} ways here\n" + notice.format("ab" * (k % 5 + 1), k) + f"\nclosing words number{k}x end" for k in range(30)]
-    texts = [t.replace("story", "abcdefghijklmnopqrstuvwxyzABCDEFG"[k % 30] * 4) for k, t in enumerate(texts)]
+    names = [a + b for a in "abcdef" for b in "uvwxy"]
+    texts = [f"{name} begins in its own way\n{notice.format('ab' * (k % 5 + 1), k)}\nclosing words of {name}" for k, name in enumerate(names)]
     copies = ["The same old tale is told once more tonight\nand nobody minds it at all my friend"] * 40
     docs = spark.createDataFrame(list(enumerate([*texts, *copies, None, ""])), "doc_id long, text string")
     got = {r.doc_id: r for r in templates.drop_recurring_lines(docs).collect()}
