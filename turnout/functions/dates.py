@@ -23,8 +23,9 @@ SERIAL_MAX = 70000
 MILLIS_PER_DAY = 86_400_000
 
 PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
-US_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+# Seconds end at 59: Spark would roll a second 60 over into the next minute.
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::([0-5]\d))?)?$"
+US_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::([0-5]\d))?)?$"
 DATE_SEPARATORS = "[-/: ]"
 
 

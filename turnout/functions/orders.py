@@ -23,21 +23,28 @@ def is_totals_line(order_id: Column) -> Column:
     return F.coalesce(F.upper(order_id) == F.lit(TOTALS_MARKER), F.lit(False))
 
 
+def _whole_part(raw: Column) -> Column:
+    """The digits before the decimal point of a plain decimal as bigint, else null.
+
+    Text is cut, not rounded, so `2.99999999999` gives 2. What no bigint can
+    hold is null.
+    """
+    text = strip(null_reader_tokens(raw))
+    return F.when(text.rlike(PLAIN_DECIMAL), F.regexp_extract(text, r"^([+-]?\d+)", 1)).try_cast("bigint")
+
+
 def quantity_is_plain(raw: Column) -> Column:
     """True when the stripped quantity is a plain decimal of at least 1."""
-    text = strip(null_reader_tokens(raw))
-    value = text.try_cast("decimal(38,10)")
-    return F.coalesce(text.rlike(PLAIN_DECIMAL) & (value >= 1), F.lit(False))
+    return F.coalesce(_whole_part(raw) >= 1, F.lit(False))
 
 
 def coerce_quantity(raw: Column) -> Column:
     """Ticket count: a plain decimal truncated to an integer, otherwise 1; never below 1.
 
-    `2.9` gives 2; `abc`, `0`, `-1`, `1,000`, `NaN` and blanks give 1.
+    `2.9` gives 2; `abc`, `0`, `-1`, `1,000`, `NaN`, blanks and numbers too
+    large for a bigint give 1.
     """
-    text = strip(null_reader_tokens(raw))
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,10)"))
-    return F.floor(F.greatest(F.coalesce(value, F.lit(1)), F.lit(1))).cast("bigint")
+    return F.greatest(F.coalesce(_whole_part(raw), F.lit(1)), F.lit(1)).cast("bigint")
 
 
 def event_name(raw: Column) -> Column:

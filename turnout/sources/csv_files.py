@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from turnout.functions.text import null_reader_tokens
 
 BYTE_ORDER_MARK = "\ufeff"
-# A record: one or more quoted chunks, runs of unquoted text without line
-# breaks, or a carriage return not followed by a line feed (records end only
-# at LF or CR LF).
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-# A cell: a comma, then any run of quoted chunks and plain text. Records are
-# given a leading comma so every match consumes its separator (an empty first
-# cell would otherwise be an empty match, after which the scan skips a comma).
-CELL_PATTERN = r',((?:"[^"]*+"|[^",]++)*+)'
+# A quoted part, in which a doubled quote stands for one. It can only begin where
+# a cell does; a quote within a cell is text like any other.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A record: quoted parts, unquoted text without line breaks, stray quotes, or a
+# carriage return not followed by a line feed (records end only at LF or CR LF).
+RECORD_PATTERN = rf'(?:(?<![^,\n]){QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
+# A cell: a comma, then a quoted part and any plain text. Records are given a
+# leading comma so every match consumes its separator (an empty first cell would
+# otherwise be an empty match, after which the scan skips a comma).
+CELL_PATTERN = rf',((?:(?<=,){QUOTED}|[^",]++|")*+)'
 
 
 def unquote(cell: Column) -> Column:
