@@ -73,3 +73,9 @@ def test_no_cartesian_products(spark, data_root):
                 quality.signup_validation_summary, events.participation_concentration):
         text = plan_text(job(spark, d))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_the_deduplication_carries_only_what_a_job_needs(spark, data_root):
+    text = plan_text(profile.top_employers(spark, os.path.join(data_root, "sf0.001")))
+    schemas = {part.split(">")[0] for part in text.split("ReadSchema: struct<")[1:]}
+    assert schemas == {"row_id:bigint,submitted_at:string,primary_email:string,employer:string"}

@@ -10,6 +10,8 @@ window over email which would sort every copy in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,14 +121,22 @@ def earliest_per_email(rows: DataFrame, tie_columns: tuple[str, ...]) -> DataFra
     return out.select(*[F.col(c).alias(c, metadata=rows.schema[c].metadata) for c in out.columns])
 
 
-def prepare_volunteers(signups: DataFrame) -> DataFrame:
+# Answers that the sign-up form doesn't ask for, and the ones that stand in for them.
+STAND_INS = {"industry": "employer", "tools": "domain"}
+
+
+def prepare_volunteers(signups: DataFrame, columns: Sequence[str] = VOLUNTEER_COLUMNS) -> DataFrame:
     """Canonical volunteers: one row per normalised email, its earliest submission.
 
     Rows without a usable email are dropped. Ties on registration_date go to
-    the smaller row_id, whose values are returned.
+    the smaller row_id, whose values are returned. Only the answers that
+    `columns` needs are read and shuffled; email, date and row_id always are.
     """
-    v = earliest_per_email(volunteer_rows(signups), ("row_id",))
-    return v.select(*VOLUNTEER_COLUMNS, "row_id")
+    rows = volunteer_rows(signups)
+    columns = [c for c in VOLUNTEER_COLUMNS if c in columns or c in ("volunteer_email", "registration_date")]
+    carried = dict.fromkeys(STAND_INS.get(c, c) for c in columns)
+    v = earliest_per_email(rows.select(*carried, "row_id"), ("row_id",))
+    return v.select(*[F.col(STAND_INS.get(c, c)).alias(c, metadata=rows.schema[c].metadata) for c in columns], "row_id")
 
 
 def event_columns(

@@ -11,9 +11,12 @@ from turnout.plans import sqltext
 from turnout.sources.tables import read_signups, read_ticket_orders
 
 
-def volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical volunteers V: one row per normalised email, earliest submission."""
-    return prepare.prepare_volunteers(read_signups(spark, data_dir))
+def volunteers(spark: SparkSession, data_dir: str, *answers: str) -> DataFrame:
+    """Canonical volunteers V: one row per normalised email, earliest submission.
+
+    `answers` names the profile columns to carry besides email, date and row_id.
+    """
+    return prepare.prepare_volunteers(read_signups(spark, data_dir), answers)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical volunteers table built from the sign-up export."""
-    return volunteers(spark, data_dir)
+    return volunteers(spark, data_dir, *prepare.VOLUNTEER_COLUMNS)
 
 
 def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:

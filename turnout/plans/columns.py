@@ -51,7 +51,7 @@ def event_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volunteer's employer answer next to its category (placeholders as `Unknown`)."""
-    v = volunteers(spark, data_dir)
+    v = volunteers(spark, data_dir, "employer")
     return v.select("volunteer_email", "employer", canonical_category(F.col("employer")).alias("category"))
 
 

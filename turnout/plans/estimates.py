@@ -26,7 +26,7 @@ def approx_monthly_unique_attendees(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ten most common employers in bounded memory (Misra-Gries)."""
-    return ops.approx_top_employers(volunteers(spark, data_dir))
+    return ops.approx_top_employers(volunteers(spark, data_dir, "employer"))
 
 
 def approx_event_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

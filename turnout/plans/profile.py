@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.profile import load_role_rules
 from turnout.operators import profile as ops
+from turnout.operators.prepare import VOLUNTEER_COLUMNS
 from turnout.plans import sqltext
 from turnout.plans.canonical import events, volunteers
 from turnout.sources.tables import ROLE_RULES, read_table
@@ -18,81 +19,81 @@ def role_rules(spark: SparkSession, data_dir: str):
 
 def classify_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volunteer's job title mapped to a standard role label."""
-    return ops.classify_role(volunteers(spark, data_dir), role_rules(spark, data_dir))
+    return ops.classify_role(volunteers(spark, data_dir, "current_role"), role_rules(spark, data_dir))
 
 
 def top_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common standardised roles."""
-    roles = ops.classify_role(volunteers(spark, data_dir), role_rules(spark, data_dir))
+    roles = ops.classify_role(volunteers(spark, data_dir, "current_role"), role_rules(spark, data_dir))
     counts = ops.category_counts(roles, roles["role_category"])
     return ops.top_k(counts, ops.TOP_ROLES)
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve most mentioned skill areas."""
-    return ops.multiselect_counts(volunteers(spark, data_dir), "domain", ops.TOP_DOMAINS)
+    return ops.multiselect_counts(volunteers(spark, data_dir, "domain"), "domain", ops.TOP_DOMAINS)
 
 
 def top_nonprofit_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most mentioned cause areas."""
-    return ops.multiselect_counts(volunteers(spark, data_dir), "nonprofit_interest", ops.TOP_INTERESTS)
+    return ops.multiselect_counts(volunteers(spark, data_dir, "nonprofit_interest"), "nonprofit_interest", ops.TOP_INTERESTS)
 
 
 def top_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most mentioned tools (skill areas when no tools question exists)."""
-    return ops.multiselect_counts(volunteers(spark, data_dir), "tools", ops.TOP_TOOLS)
+    return ops.multiselect_counts(volunteers(spark, data_dir, "tools"), "tools", ops.TOP_TOOLS)
 
 
 def multiselect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of every skill-area token, without a limit."""
-    return ops.multiselect_counts(volunteers(spark, data_dir), "domain")
+    return ops.multiselect_counts(volunteers(spark, data_dir, "domain"), "domain")
 
 
 def explode_multiselect(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed skill area per volunteer, with its position."""
-    return ops.explode_multiselect(volunteers(spark, data_dir), "domain")
+    return ops.explode_multiselect(volunteers(spark, data_dir, "domain"), "domain")
 
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common employers, placeholders grouped as Unknown."""
-    return ops.single_value_counts(volunteers(spark, data_dir), "employer", ops.TOP_EMPLOYERS)
+    return ops.single_value_counts(volunteers(spark, data_dir, "employer"), "employer", ops.TOP_EMPLOYERS)
 
 
 def industry_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volunteers per industry (the employer answer when no industry question exists)."""
-    return ops.single_value_counts(volunteers(spark, data_dir), "industry")
+    return ops.single_value_counts(volunteers(spark, data_dir, "industry"), "industry")
 
 
 def single_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volunteers per raw job-title answer, placeholders grouped as Unknown."""
-    return ops.single_value_counts(volunteers(spark, data_dir), "current_role")
+    return ops.single_value_counts(volunteers(spark, data_dir, "current_role"), "current_role")
 
 
 def board_interest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volunteers per answer to the associate board question."""
-    return ops.single_value_counts(volunteers(spark, data_dir), "associate_board_interest")
+    return ops.single_value_counts(volunteers(spark, data_dir, "associate_board_interest"), "associate_board_interest")
 
 
 def experience_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volunteers per experience band in band order, off-list answers last."""
-    return ops.experience_distribution(volunteers(spark, data_dir))
+    return ops.experience_distribution(volunteers(spark, data_dir, "years_experience"))
 
 
 def role_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volunteers per (standardised role, experience band) pair."""
-    v = volunteers(spark, data_dir)
+    v = volunteers(spark, data_dir, "current_role", "years_experience")
     classified = ops.classified_volunteers(v, role_rules(spark, data_dir))
     return ops.role_by_experience(classified)
 
 
 def background_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five composition views as one long ranked table."""
-    return ops.background_views(volunteers(spark, data_dir), role_rules(spark, data_dir))
+    return ops.background_views(volunteers(spark, data_dir, *VOLUNTEER_COLUMNS), role_rules(spark, data_dir))
 
 
 def data_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row missing-value fractions for roles, employers and buyer emails."""
-    return ops.data_quality_metrics(volunteers(spark, data_dir), events(spark, data_dir))
+    return ops.data_quality_metrics(volunteers(spark, data_dir, "current_role", "employer"), events(spark, data_dir))
 
 
 _NORM = f"""regexp_replace(regexp_replace(lower(current_role), '[^a-z0-9/&+\\-]+', ' ', 'g'),
