@@ -40,6 +40,8 @@ ROUNDS = 3
 #: Documents compared with one centre by one task.
 STAR = 4096
 
+#: Bits of the maps that are sent to all tasks, of which there are several.
+SMALL_MAP = 1 << 24
 #: Bytes of a shingle's hash that are compared. Two sets of 1,000 mistake a shingle once in a million pairs.
 KEPT_BYTES = 5
 
@@ -100,17 +102,17 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
     counted = written(_count(docs))
     rows = counted.where("n is not null")
-    common = membership(counted.where("times is not null").groupBy("node").agg(F.sum("times").alias("times")).where(f"times >= {COMMON}").select("node"))
+    common = membership(counted.where("times is not null").groupBy("node").agg(F.sum("times").alias("times")).where(f"times >= {COMMON}").select("node"), SMALL_MAP)
     firsts = rows.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "row"))["row"].alias("row"))
     context = docs.sparkSession.sparkContext
-    chosen = context.broadcast(membership(firsts.select("row")))
+    chosen = context.broadcast(membership(firsts.select("row"), SMALL_MAP))
 
     # Shingles that at least two sets have in their prefixes.
     lists = _prefixes(docs, percent, chosen, context.broadcast(common))
     least, most = (f("node").over(Window.partitionBy("shingle")) for f in (F.min, F.max))
     shared = written(lists.withColumn("least", least).withColumn("most", most).where("least <> most").select("shingle", "node", "n"))
     nodes = settle(shared.select("node").distinct())
-    sets = written(_sets(docs, chosen, context.broadcast(membership(nodes))))
+    sets = written(_sets(docs, chosen, context.broadcast(membership(nodes, SMALL_MAP))))
 
     # Every set against a hub: one whose shingles many others have, as the origin of many copies does.
     near = found = None
@@ -225,7 +227,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`pairs` (node, centre) with their distance, and whether they link. Pairs that can't be close enough for either are left at distance 1."""
     pairs = settle(pairs)
     parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
-    used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()))
+    used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct(), SMALL_MAP))
     sets = sets.where(F.pandas_udf(lambda nodes: pd.Series(is_member(used.value, nodes.to_numpy().view(np.uint64))), "boolean")("node"))
     centres = (parts.join(sets, parts["centre"] == sets["node"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select("centre", "part", F.lit(None).cast("long").alias("node"), "shingles"))

@@ -34,27 +34,27 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Bits of a membership map: 16 MB, whatever it is made from.
+#: Bits of a membership map, if not told otherwise: 16 MB, whatever it is made from.
 MAP_BITS = 1 << 27
 #: Bits of one row of Spark's bitmap aggregate.
 _ROW_BITS = 1 << 15
 
 
-def membership(values: DataFrame) -> np.ndarray:
-    """A bit map of the only column (long) of `values`, to test others with `is_member`.
+def membership(values: DataFrame, size: int = MAP_BITS) -> np.ndarray:
+    """A map of `size` bits (a power of 2) of the only column (long) of `values`, to test others with `is_member`.
 
     Its size is fixed. Members always pass the test; others may, the more the
     fuller the map is. So it serves where a stray pass costs work, not results.
     """
-    bit = F.pmod(values.columns[0], F.lit(MAP_BITS)) + 1  # Spark counts bits from 1
+    bit = F.pmod(values.columns[0], F.lit(size)) + 1  # Spark counts bits from 1
     rows = (values.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit"))).collect())
-    out = np.zeros((MAP_BITS // _ROW_BITS, _ROW_BITS // 8), np.uint8)
+    out = np.zeros((size // _ROW_BITS, _ROW_BITS // 8), np.uint8)
     for bucket, bits in rows:
         out[bucket - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
 def is_member(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = values & np.uint64(MAP_BITS - 1)
+    at = values & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
