@@ -29,6 +29,9 @@ from turnout.llm.words import hash_spans, hash_windows, mix, slices, text_bytes,
 #: Rounds of pairing, and the words that may be named otherwise at each end of a passage then.
 ROUNDS, EDGE = 2, 3
 
+#: Windows that a task holds before it settles what they share.
+HELD = 1 << 21
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a null doc_id, which comes after all others.
 LAST_ID = (1 << 63) - 1
@@ -94,6 +97,26 @@ def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
             .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("anchor"))
 
 
+def _settled(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Windows in the order of words: those of a smaller id here too as `sure` rows, neighbours in one, and the others one by one."""
+    order = np.lexsort((ids, hashes))
+    ranked, owners = hashes[order], ids[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])
+    later = np.zeros(len(ids), bool)
+    later[order] = owners > owners[np.flatnonzero(new)][np.cumsum(new) - 1]
+    del order, ranked, owners, new
+    sure, others = np.flatnonzero(later), np.flatnonzero(~later)
+    before = sure[:-1]
+    heads = np.flatnonzero(np.append(True, (at[sure[1:]] != at[before] + 1) | (ids[sure[1:]] != ids[before]) | (keys[sure[1:]] != keys[before]))) if len(sure) else sure
+    rows = np.concatenate([sure[heads], others])
+    n = np.concatenate([np.diff(np.append(heads, len(sure))), np.ones(len(others), int)])
+    spread = mix(at[sure[heads]].astype(np.uint64) + ids[sure[heads]].view(np.uint64) * _ODD)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([spread, hashes[others]]).view(np.int64)), pa.array(np.arange(len(rows)) < len(heads)),
+         pa.array(ids[rows]), pa.array(keys[rows]), pa.array(at[rows]), pa.array(n.astype(np.int32))],
+        ["window", "sure", "id", "key", "at", "n"])
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """id, key, at, n: windows that start at words at .. at + n - 1 and also in a document of a smaller id.
 
@@ -103,28 +126,21 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(membership(_shared_anchors(docs, window)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
-            for lo, hi in slices(batch.column("text"), 1 << 24):
+            for lo, hi in slices(batch.column("text")):
                 words, length, text, first = _text_words(batch.column("text")[lo:hi])
                 starts, found = anchors(words, length, text, window)
                 starts = starts[is_member(shared.value, found)]
-                if not len(starts):
-                    continue
-                own, hashes = ids[lo:hi][text[starts]], hash_windows(words, window)[starts]
-                order = np.lexsort((own, hashes))
-                starts, own, hashes = starts[order], own[order], hashes[order]
-                new = np.append(True, hashes[1:] != hashes[:-1])
-                later = own > own[np.flatnonzero(new)][np.cumsum(new) - 1]
-                sure = np.sort(starts[later])  # in order of words, so that neighbours make one row
-                heads = np.flatnonzero(np.append(True, (np.diff(sure) > 1) | (text[sure[1:]] != text[sure[:-1]]))) if len(sure) else np.zeros(0, int)
-                at = np.concatenate([sure[heads], starts[~later]])
-                n = np.concatenate([np.diff(np.append(heads, len(sure))), np.ones((~later).sum(), int)])
-                hashes = np.concatenate([mix(sure[heads].astype(np.uint64) + ids[lo:hi][text[sure[heads]]].view(np.uint64) * _ODD), hashes[~later]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.arange(len(at)) < len(heads)), pa.array(ids[lo:hi][text[at]]), pa.array(keys[lo:hi][text[at]]),
-                     pa.array((at - first[text[at]]).astype(np.int32)), pa.array(n.astype(np.int32))],
-                    ["window", "sure", "id", "key", "at", "n"])
+                of = text[starts]
+                held.append((hash_windows(words, window)[starts], ids[lo:hi][of], keys[lo:hi][of], (starts - first[of]).astype(np.int32)))
+                n += len(starts)
+                if n >= HELD:
+                    yield _settled(*map(np.concatenate, zip(*held)))
+                    held, n = [], 0
+        if n:
+            yield _settled(*map(np.concatenate, zip(*held)))
 
     rows = docs.select("id", "key", "text").mapInArrow(find, "window long, sure boolean, id long, key int, at int, n int")
     least = F.min("id").over(Window.partitionBy("window", "sure"))
