@@ -20,8 +20,8 @@ def files(draw):
     return width, rows, terminator
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(files(), min_size=40, max_size=40))
+@settings(max_examples=20, deadline=None)
+@given(st.lists(files(), max_size=20))
 def test_written_cells_read_back(spark, batch):
     bodies, want = [], []
     for file_id, (width, rows, terminator) in enumerate(batch):

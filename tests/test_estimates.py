@@ -13,7 +13,7 @@ from turnout.plans import canonical
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, spark, data_root):
     d = os.path.join(data_root, request.param)
-    return canonical.volunteers(spark, d).cache(), canonical.events(spark, d).cache()
+    return canonical.volunteers(spark, d, "employer").cache(), canonical.events(spark, d).cache()
 
 
 def test_distinct_estimates_within_three_percent(tables):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from fixtures import FIXTURE_AS_OF, orders_frame, signups_frame
 
-from turnout.functions.profile import RoleRule
+from turnout.functions.profile import load_role_rules
 from turnout.operators import audience, events, overview, prepare, profile, trends
 
 
@@ -16,46 +16,6 @@ def ve(spark):
     return v, e
 
 
-# The default role rules, one (order, label, token, is_pattern) row each.
-ROLE_RULES = [
-    (1, "Student", "student", False), (1, "Student", "phd", False), (1, "Student", "graduate", False),
-    (1, "Student", "undergrad", False), (1, "Student", "candidate", False),
-    (2, "Founder", "founder", False), (2, "Founder", "founding", False), (2, "Founder", "entrepreneur", False),
-    (3, "Data Engineer", "data engineer", False),
-    (4, "Data Science", "data scientist", False), (4, "Data Science", "data science", False),
-    (4, "Data Science", "statistician", False), (4, "Data Science", "data strategy", False),
-    (5, "Analyst", "analyst", False), (5, "Analyst", "analytics", False),
-    (6, "Data Science", "data", False),
-    (7, "Machine Learning", "machine learning engineer", False), (7, "Machine Learning", "ml engineer", False),
-    (7, "Machine Learning", "machine learning scientist", False), (7, "Machine Learning", "ml scientist", False),
-    (7, "Machine Learning", "ai engineer", False), (7, "Machine Learning", "ai scientist", False),
-    (7, "Machine Learning", "applied scientist", False), (7, "Machine Learning", "mlops", False),
-    (7, "Machine Learning", "ai solutions engineer", False), (7, "Machine Learning", r"\bai\b", True),
-    (8, "Software", "swe", False), (8, "Software", "developer", False), (8, "Software", "web dev", False),
-    (8, "Software", "full stack", False), (8, "Software", "frontend", False), (8, "Software", "backend", False),
-    (8, "Software", "software", False), (8, "Software", r"\bit\b", True),
-    (9, "Early Career / Job Seeking", "recent grad", False),
-    (9, "Early Career / Job Seeking", "recent college grad", False),
-    (9, "Early Career / Job Seeking", "unemployed", False), (9, "Early Career / Job Seeking", "job seeking", False),
-    (9, "Early Career / Job Seeking", "fellow", False), (9, "Early Career / Job Seeking", "trainee", False),
-    (10, "Product", "product manager", False), (10, "Product", "product owner", False),
-    (10, "Product", "pm ", False), (10, "Product", " product ", False),
-    (11, "Research", "research", False), (11, "Research", "scientist", False),
-    (12, "Design", "design", False), (12, "Design", "ux", False), (12, "Design", "ui", False),
-    (13, "Education", "lecturer", False), (13, "Education", "professor", False),
-    (13, "Education", "teacher", False), (13, "Education", "instructor", False),
-    (14, "Consultant", "consultant", False),
-    (15, "Leadership / Management", "director", False), (15, "Leadership / Management", "manager", False),
-    (15, "Leadership / Management", "lead", False), (15, "Leadership / Management", "head", False),
-    (15, "Leadership / Management", "chief", False), (15, "Leadership / Management", "vp", False),
-    (15, "Leadership / Management", "president", False),
-    (16, "Operations / Administration", "assistant", False),
-    (16, "Operations / Administration", "operations", False), (16, "Operations / Administration", "admin", False),
-    (17, "Engineering (Other)", "engineer", False),
-]
-RULES = [RoleRule(*r) for r in ROLE_RULES]
-
-
 def test_volunteers_keep_earliest_submission(ve):
     v, _ = ve
     rows = {r.volunteer_email: r.row_id for r in v.collect()}
@@ -118,7 +78,7 @@ def test_monthly_series(ve):
     assert trends.registered_base_snapshot(g).collect()[0].delta_text == "+66.7% MoM"
 
 
-def test_quality_and_composition(ve):
+def test_quality_and_composition(ve, spark, data_root):
     v, e = ve
     q = profile.data_quality_metrics(v, e).collect()[0]
     assert (q[0], q[1], q[2]) == pytest.approx((1 / 6, 2 / 6, 1 / 11))
@@ -130,7 +90,7 @@ def test_quality_and_composition(ve):
     assert causes == [("Education", 3), ("Environment", 2), ("Government", 1), ("Unknown", 1)]
     emp = [(r.category, r["count"]) for r in profile.single_value_counts(v, "employer", 10).collect()]
     assert emp == [("Acme", 2), ("Unknown", 2), ("Globex", 1), ("acme", 1)]
-    roles = profile.classify_role(v, RULES)
+    roles = profile.classify_role(v, load_role_rules(spark.read.parquet(f"{data_root}/sf0.001/role_rules.parquet")))
     counts = sorted((r.role_category, r["count"]) for r in roles.groupBy("role_category").count().collect())
     assert counts == [("Data Science", 1), ("Design", 1), ("Founder", 1), ("Other", 1),
                       ("Software", 1), ("Unknown", 1)]
@@ -164,13 +124,22 @@ def test_executive_report_text(ve):
     kpis = overview.overview_kpis(v, e, audience.cutoff_timestamp(FIXTURE_AS_OF))
     snap = trends.registered_base_snapshot(trends.monthly_registration_trends(v))
     rows = {(r.section, r.label): (r.value, r.delta) for r in report.executive_report(kpis, snap, 365).collect()}
-    assert rows[("kpi", "Registered Volunteers")] == ("6", "+66.7% MoM")
-    assert rows[("kpi", "Active Volunteers (365D)")] == ("2", "Activation Rate 33.3%")
-    assert rows[("kpi", "Dollar Impact (Est.)")][0] == "$4,320"
-    assert rows[("kpi", "Avg. Hackathon Hours per Event")][0] == "54"
-    assert rows[("kpi", "Top 2 Event Share of Registrations")][0] == "66.7%"
-    assert rows[("insight", "activation")][0] == (
-        "Activation: 33.3% of registered volunteers are active in the trailing 365 days (2 of 6).")
-    assert rows[("insight", "participation_mix")][0] == (
-        "Participation mix: Meetups contributed 40.0% of registrations and hackathons 60.0% of registrations.")
-    assert len(rows) == 17
+    assert rows[("kpi", "People signed up")] == ("6", "+66.7% MoM")
+    assert rows[("kpi", "Seen in 365 days")] == ("2", "33.3% of sign-ups")
+    assert rows[("kpi", "Value of hours given")][0] == "$4,320"
+    assert rows[("kpi", "Hours per hackathon")][0] == "54"
+    assert rows[("kpi", "Tickets for the two largest events")][1] == "66.7% of dated tickets"
+    assert rows[("insight", "active")][0] == (
+        "2 of 6 (33.3%) people on the sign-up list ordered a ticket for an event in the last 365 days.")
+    assert rows[("insight", "formats")][0] == "Out of all tickets, 60.0% were for hackathons and 40.0% for meetups."
+    assert len(rows) == 15
+
+
+def test_tickets_split_by_status(spark):
+    # Made-up order lines: statuses in any case, padded, missing and unlisted, one repeated line and a summary line. A quantity that is no number is one ticket.
+    lines = [("1", "Meet", "2", "Attending"), ("1", "Meet", "2", "Attending"), ("2", "Meet", "3", " checked IN "), ("3", "Meet", "1", None),
+             ("4", "Meet", "4", "Waitlisted"), ("5", "Hack", "5", "Refunded"), ("6", "Hack", "abc", "Transferred"), ("Totals", "Hack", "17", None)]
+    orders = spark.createDataFrame([(i, e, "2025-03-01", "a@x.org", q, s) for i, e, q, s in lines],
+                                   "order_id string, event_name string, event_start string, buyer_email string, ticket_quantity string, attendee_status string")
+    mix = events.ticket_status_mix(prepare.prepare_events(orders, "attendee_status")).drop("event_key").collect()
+    assert sorted(map(tuple, mix)) == [(6, 0, 0, 0, 5, 1, 0), (12, 4, 3, 0, 0, 0, 5)]

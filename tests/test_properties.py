@@ -15,7 +15,7 @@ from turnout.plans.profile import role_rules
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, spark, data_root):
     d = os.path.join(data_root, request.param)
-    return d, canonical.volunteers(spark, d).cache(), canonical.events(spark, d).cache()
+    return d, canonical.prepare_volunteers(spark, d).cache(), canonical.events(spark, d).cache()
 
 
 def test_funnel_laws(tables):

@@ -28,7 +28,7 @@ def test_dashboard_refresh_writes_every_table(spark, data_root):
     written = spark.read.parquet(manifest["overview_kpis"][0])
     direct = events.overview_kpis(spark, d)
     assert normalized(written.select(*direct.columns).collect()) == normalized(direct.collect())
-    assert manifest["executive_report"][1] == 17
+    assert manifest["executive_report"][1] == 15
 
 
 def test_sources_missing_required_columns_are_reported(spark):
@@ -91,8 +91,8 @@ def date_texts(draw):
     return pad + text + pad
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(date_texts(), min_size=300, max_size=300))
+@settings(max_examples=20, deadline=None)
+@given(st.lists(date_texts(), max_size=60))
 def test_date_parsing_matches_python_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_mixed_datetime(F.col("t"))).collect()]

@@ -15,9 +15,6 @@ EXPERIENCE_BANDS = ("0-1 year", "2-5 years", "5-8 years", "8+ years", UNKNOWN)
 
 OTHER_ROLE = "Other"
 
-# A rules table larger than this is not a rules table; refuse to inline it.
-MAX_ROLE_RULES = 10_000
-
 
 def multiselect_tokens(c: Column) -> Column:
     """Split a comma list into stripped tokens; empty and `nan` tokens become `Unknown`.
@@ -51,15 +48,8 @@ class RoleRule:
 
 
 def load_role_rules(rules: DataFrame) -> list[RoleRule]:
-    """Fetch the (small, fixed) rules table to the driver, refusing an unbounded one."""
-    rows = (
-        rules.select("rule_order", "label", "token", "is_pattern")
-        .dropDuplicates()
-        .limit(MAX_ROLE_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_ROLE_RULES:
-        raise ValueError(f"role rules table has more than {MAX_ROLE_RULES} rows")
+    """The rules, which people write by hand, as part of the query that applies them."""
+    rows = rules.select("rule_order", "label", "token", "is_pattern").distinct().collect()
     return sorted(
         (RoleRule(int(r.rule_order), r.label, r.token, bool(r.is_pattern)) for r in rows),
         key=lambda r: (r.rule_order, r.token),

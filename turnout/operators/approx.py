@@ -15,17 +15,14 @@ from pyspark.sql import functions as F
 from turnout.functions.text import canonical_category
 
 # Relative standard deviation of the HLL++ estimates. At 0.005 the register
-# array is 64 KiB and the 3% error budget is six standard deviations.
-GLOBAL_RSD = 0.005
-# Per-group estimates keep one register array per group; 0.01 (16 KiB) keeps
-# the 3% budget at three standard deviations.
-GROUP_RSD = 0.01
+# array of each group is 64 KiB and the 3% error budget is six standard deviations.
+RSD = 0.005
 # Rank accuracy of percentile_approx: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_unique_attendees(events: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:
+def approx_unique_attendees(events: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct non-null buyer emails."""
     return events.agg(
         F.approx_count_distinct("participant_email", rsd).cast("double").alias(
@@ -35,7 +32,7 @@ def approx_unique_attendees(events: DataFrame, rsd: float = GLOBAL_RSD) -> DataF
 
 
 def approx_total_unique_emails(
-    volunteers: DataFrame, events: DataFrame, rsd: float = GLOBAL_RSD
+    volunteers: DataFrame, events: DataFrame, rsd: float = RSD
 ) -> DataFrame:
     """Estimated distinct emails over volunteers and buyers together."""
     emails = volunteers.select(F.col("volunteer_email").alias("email")).unionByName(
@@ -46,7 +43,7 @@ def approx_total_unique_emails(
     )
 
 
-def approx_monthly_unique_attendees(events: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
+def approx_monthly_unique_attendees(events: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct buyers per event month."""
     return (
         events.where(F.col("event_month").isNotNull() & F.col("participant_email").isNotNull())

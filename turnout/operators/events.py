@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.orders import HACKATHON, MEETUP
+from turnout.functions.text import strip
 from turnout.operators.frames import count_if, ratio, side_by_side, sum_long
 
 # Impact assumptions: each hackathon participant gives this many hours,
@@ -19,6 +20,12 @@ from turnout.operators.frames import count_if, ratio, side_by_side, sum_long
 HOURS_PER_PARTICIPANT = 9
 HOURLY_RATE = 40
 
+# Attendee statuses as exported, in lower case, and the column that each is counted in.
+STATUS_COLUMNS = {
+    "attending": "attending", "checked in": "checked_in", "not attending": "not_attending",
+    "refunded": "refunded", "transferred": "transferred",
+}
+
 EVENT_GROUP = ("event_key", "event_name", "event_date", "event_type")
 
 
@@ -198,3 +205,21 @@ def event_audience_mix(volunteers: DataFrame, events: DataFrame) -> DataFrame:
             "registered_attendees"
         ),
     )
+
+
+def ticket_status_mix(events: DataFrame) -> DataFrame:
+    """Tickets per event key, split by attendee status: who only signed up, and who came.
+
+    `events` also carries the raw attendee_status. Missing and unlisted
+    statuses count as other_status.
+    """
+    status = F.lower(strip(F.coalesce(F.col("attendee_status"), F.lit(""))))
+
+    def tickets(condition: Column) -> Column:
+        return sum_long(F.when(condition, F.col("participant_count")).otherwise(0))
+
+    return events.groupBy("event_key").agg(
+        sum_long(F.col("participant_count")).alias("tickets"),
+        *[tickets(status == text).alias(name) for text, name in STATUS_COLUMNS.items()],
+        tickets(~status.isin(*STATUS_COLUMNS)).alias("other_status"),
+    )

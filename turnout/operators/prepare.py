@@ -158,11 +158,12 @@ def event_columns(
     ]
 
 
-def prepare_events(ticket_orders: DataFrame) -> DataFrame:
+def prepare_events(ticket_orders: DataFrame, *raw: str) -> DataFrame:
     """Canonical orders: one row per kept order line; summary (TOTALS) lines dropped.
 
     Repeated, undated and email-less lines are all kept; each metric decides
-    which of them it counts. attendee_email is deliberately ignored.
+    which of them it counts. attendee_email is deliberately ignored. Columns
+    named in `raw` are carried as they are.
     """
     order_id = null_reader_tokens(F.col("order_id"))
     kept = ticket_orders.where(~is_totals_line(order_id))
@@ -175,6 +176,7 @@ def prepare_events(ticket_orders: DataFrame) -> DataFrame:
             null_reader_tokens(F.col("buyer_email")),
             F.col("ticket_quantity"),
         ),
+        *raw,
     )
 
 

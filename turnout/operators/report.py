@@ -60,40 +60,33 @@ def executive_report(kpis: DataFrame, snapshot: DataFrame, active_days: int) ->
     def insight(label: str, text: Column) -> Column:
         return F.struct(F.lit("insight").alias("section"), F.lit(label).alias("label"), text.alias("value"), null.alias("delta"))
 
-    activation = F.concat(
-        F.lit("Activation: "), format_percent(k("activation_rate")),
-        F.lit(f" of registered volunteers are active in the trailing {active_days} days ("),
-        format_int(k("active_volunteers")), F.lit(" of "), format_int(k("total_registered_volunteers")), F.lit(")."),
-    )
-    repeat = F.concat(
-        F.lit("Repeat participation (retention proxy): "), format_percent(k("repeat_attendee_rate")),
-        F.lit(" of unique attendees returned for 2+ events ("),
-        format_int(k("repeat_attendees")), F.lit(" of "), format_int(k("unique_event_attendees")), F.lit(")."),
-    )
-    mix = F.concat(
-        F.lit("Participation mix: Meetups contributed "), format_percent(k("meetup_share")),
-        F.lit(" of registrations and hackathons "), format_percent(k("hackathon_share")),
-        F.lit(" of registrations."),
-    )
+    def share(part: str, whole: str, fraction: str) -> list[Column]:
+        return [format_int(k(part)), F.lit(" of "), format_int(k(whole)), F.lit(" ("), format_percent(k(fraction)), F.lit(")")]
+
+    active = F.concat(*share("active_volunteers", "total_registered_volunteers", "activation_rate"),
+                      F.lit(f" people on the sign-up list ordered a ticket for an event in the last {active_days} days."))
+    returning = F.concat(*share("repeat_attendees", "unique_event_attendees", "repeat_attendee_rate"),
+                         F.lit(" ticket buyers came back for another event."))
+    formats = F.concat(F.lit("Out of all tickets, "), format_percent(k("hackathon_share")), F.lit(" were for hackathons and "),
+                       format_percent(k("meetup_share")), F.lit(" for meetups."))
     items = F.array(
-        insight("activation", activation),
-        insight("repeat_participation", repeat),
-        insight("participation_mix", mix),
-        card("Registered Volunteers", format_int(k("total_registered_volunteers")), k("delta_text")),
-        card(f"Active Volunteers ({active_days}D)", format_int(k("active_volunteers")),
-             F.concat(F.lit("Activation Rate "), format_percent(k("activation_rate")))),
-        card("Total Unique Emails", format_int(k("total_unique_emails"))),
-        card("Event Registrations", format_int(k("total_event_registrations"))),
-        card("Unique Attendees", format_int(k("unique_event_attendees"))),
-        card("Repeat Participation", format_percent(k("repeat_attendee_rate"))),
-        card("Total Events", format_int(k("total_events"))),
-        card("Hackathons", format_int(k("total_hackathons"))),
-        card("Dollar Impact (Est.)", format_currency(k("dollar_impact"))),
-        card("Top 2 Event Share of Registrations", format_percent(k("top_2_concentration_pct"))),
-        card("Registrations from Top 2 Events", format_int(k("top_2_registrations"))),
-        card("Total Hackathon Hours", format_int(k("hackathon_hours"))),
-        card("Estimated Dollar Impact", format_currency(k("dollar_impact"))),
-        card("Avg. Hackathon Hours per Event", format_int(k("avg_hours_per_hackathon"))),
+        insight("active", active),
+        insight("returning", returning),
+        insight("formats", formats),
+        card("People signed up", format_int(k("total_registered_volunteers")), k("delta_text")),
+        card(f"Seen in {active_days} days", format_int(k("active_volunteers")),
+             F.concat(format_percent(k("activation_rate")), F.lit(" of sign-ups"))),
+        card("People reached", format_int(k("total_unique_emails"))),
+        card("Tickets", format_int(k("total_event_registrations"))),
+        card("Ticket buyers", format_int(k("unique_event_attendees"))),
+        card("Buyers who returned", format_percent(k("repeat_attendee_rate"))),
+        card("Events held", format_int(k("total_events"))),
+        card("Hackathons held", format_int(k("total_hackathons"))),
+        card("Tickets for the two largest events", format_int(k("top_2_registrations")),
+             F.concat(format_percent(k("top_2_concentration_pct")), F.lit(" of dated tickets"))),
+        card("Hours given at hackathons", format_int(k("hackathon_hours"))),
+        card("Hours per hackathon", format_int(k("avg_hours_per_hackathon"))),
+        card("Value of hours given", format_currency(k("dollar_impact"))),
     )
     return row.select(F.inline(items))
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.operators import events as ops
 from turnout.operators.audience import ACTIVE_DAYS, cutoff_timestamp
 from turnout.operators.overview import overview_kpis as overview_record
+from turnout.operators.prepare import prepare_events
 from turnout.plans import sqltext
 from turnout.plans.audience import SNAPSHOT_AS_OF
 from turnout.plans.canonical import events, volunteers
+from turnout.sources.tables import read_ticket_orders
 
 
 def event_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def event_audience_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.event_audience_mix(volunteers(spark, data_dir), events(spark, data_dir))
 
 
+def ticket_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per event by attendee status, to tell sign-ups from turnout."""
+    return ops.ticket_status_mix(prepare_events(read_ticket_orders(spark, data_dir), "attendee_status"))
+
+
 def overview_kpis(
     spark: SparkSession, data_dir: str, as_of: str | None = SNAPSHOT_AS_OF,
     active_days: int = ACTIVE_DAYS,

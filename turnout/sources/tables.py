@@ -34,34 +34,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# A narrow, near-unique column per raw export, used to spread its rows.
+# Narrow columns per raw export that together tell most rows apart, used to spread them.
+# A bulk load may stamp all its order lines alike, so the load time isn't enough.
 SPREAD_KEYS = {
-    SIGNUPS: "row_id",
-    TICKET_ORDERS: "loaded_at",
-    SHEET_GRIDS: "grid_id",
-    CSV_EXPORTS: "file_id",
+    SIGNUPS: ("row_id",),
+    TICKET_ORDERS: ("order_id", "loaded_at"),
+    SHEET_GRIDS: ("grid_id",),
+    CSV_EXPORTS: ("file_id",),
 }
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-distribute a table that reads as fewer partitions than the cluster has cores.
 
     Cleaning raw exports is CPU-bound string work. A large export arrives as
     many files and splits and needs nothing; a table stored as a handful of
     row groups would otherwise be cleaned by a handful of tasks. Hashing on
-    one narrow, near-unique column spreads rows evenly without the sort a
+    narrow, near-unique columns spreads rows evenly without the sort a
     round-robin exchange does for deterministic retries, and filters on
     other columns are still pushed into the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores, *keys)
     return df
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw export, spread over the cluster's cores when it arrives in few splits."""
-    return spread(read_table(spark, data_dir, name), SPREAD_KEYS[name])
+    return spread(read_table(spark, data_dir, name), *SPREAD_KEYS[name])
 
 
 def read_signups(spark: SparkSession, data_dir: str) -> DataFrame:

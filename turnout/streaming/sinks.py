@@ -12,7 +12,6 @@ attempt leaves only Spark's hidden temporary folder, which readers skip.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -29,22 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming state, checkpoints and written tables must live on storage that
     every executor and a restarted driver can reach, so the folder comes from
-    the session. Only a local-mode session without one gets a fresh local
-    folder (as in tests); on a cluster a missing setting is an error.
+    the session. Where it is unset, a folder in the SQL warehouse is used,
+    which a cluster shares as well.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = opt.get() if opt.isDefined() else None
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_CONF} to a shared folder for checkpoints and written tables"
-            )
-        path = tempfile.mkdtemp(prefix="turnout-")
-        spark.sparkContext.setCheckpointDir(path)
-        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = opt.get()
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return path
 
 
