@@ -4,7 +4,9 @@ Two sets as alike as asked for must share one of the first few shingles of each,
 whatever order all shingles are put in. The first order brings candidates
 together: shingles that many documents have come last in it, so the prefixes
 hold rare ones. A candidate pair must then also share a prefix shingle under
-further orders before its sets are intersected.
+further orders before its sets are intersected. Sets are large and most pairs
+are not close, so a small bitmap of each set first tells how far apart two sets
+are at least; only sets that may still link travel to a comparison.
 
 Groups of near copies would make pairs by the square of their size. Hence each
 document is first compared with a few hubs only, documents whose shingles many
@@ -109,20 +111,20 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Shingles that at least two sets have in their prefixes.
     lists = _prefixes(docs, percent, chosen, context.broadcast(common))
-    least, most = (f("node").over(Window.partitionBy("shingle")) for f in (F.min, F.max))
-    shared = written(lists.withColumn("least", least).withColumn("most", most).where("least <> most").select("shingle", "node", "n"))
+    least, most, size = (f("node").over(Window.partitionBy("shingle")) for f in (F.min, F.max, F.count))
+    shared = written(lists.select("*", least.alias("least"), most.alias("most"), size.alias("size")).where("least <> most").drop("least", "most"))
     nodes = settle(shared.select("node").distinct())
     sets = written(_sets(docs, chosen, context.broadcast(membership(nodes, SMALL_MAP))))
 
     # Every set against a hub: one whose shingles many others have, as the origin of many copies does.
     near = found = None
-    size = shared.groupBy("shingle").agg(F.count("*").alias("size"))
-    hubs = settle(shared.join(size, "shingle").groupBy("node").agg(F.sum("size").alias("weight")))
+    weights = settle(shared.groupBy("node").agg(F.sum("size").alias("weight")))
     for turn in range(ROUNDS):
         chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0  # other hubs in each round
-        hub = F.max(F.struct(chance if turn else F.lit(True), "weight", "node", "root", "n")).over(Window.partitionBy("shingle"))
-        pairs = (_open_lists(shared, found).join(hubs, "node").withColumn("hub", hub)
-                 .where(f"hub.root <> root and 100 * hub.n >= {percent} * n and 100 * n >= {percent} * hub.n")
+        lists = _rooted(shared.join(weights, "node"), found)
+        hubs = (lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(chance if turn else F.lit(True), "weight", "node", "root", "n")).alias("hub"))
+                .where("low <> high").select("shingle", "hub"))
+        pairs = (lists.join(hubs, "shingle").where(f"hub.root <> root and 100 * hub.n >= {percent} * n and 100 * n >= {percent} * hub.n")
                  .groupBy("node").agg(F.max(F.struct("hub.weight", "hub.node"))["node"].alias("centre")))
         linked = _compare(pairs, sets, percent).where("linked")
         near = settle(linked if near is None else near.unionByName(linked))
@@ -131,7 +133,9 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Each set's centre is one that it links with, or itself; then centres of different components are compared.
     centre = near.groupBy("node").agg(F.max(F.struct("centre", "apart")).alias("to")).select("node", "to.centre", "to.apart")
     placed = settle(nodes.join(centre, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart")))
-    open_ = written(_open_lists(shared, found).join(placed, "node"))
+    lists = _rooted(shared.join(placed, "node"), found)
+    apart = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    open_ = written(lists.join(apart, "shingle").drop("size"))
     reach = placed.groupBy("centre").agg(F.max("apart").alias("reach"))
     ends = open_.groupBy("shingle", "centre", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least")
@@ -154,11 +158,11 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "own", "doc_id").alias("component_id"), "text_key"))
 
 
-def _open_lists(shared: DataFrame, found: DataFrame | None) -> DataFrame:
-    """shingle, node, n, root of the shingles that sets of different components share."""
-    rooted = shared.withColumn("root", F.col("node")) if found is None else shared.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    return rooted.join(apart, "shingle").select("shingle", "node", "n", "root")
+def _rooted(lists: DataFrame, found: DataFrame | None) -> DataFrame:
+    """`lists` with the root of each node's component, so far as links are found."""
+    if found is None:
+        return lists.withColumn("root", F.col("node"))
+    return lists.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _both(table: DataFrame, key: str) -> DataFrame:
@@ -205,16 +209,43 @@ def _prefixes(docs: DataFrame, percent: int, chosen: Broadcast, common: Broadcas
 
 
 def _sets(docs: DataFrame, chosen: Broadcast, nodes: Broadcast) -> DataFrame:
-    """node, shingles: the different sets that may have links, as the upper bytes of sorted hashes."""
+    """node, n, bits, shingles: the different sets that may have links, as bitmaps and as the upper bytes of sorted hashes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _slices(batches):
             rows = np.flatnonzero(is_member(chosen.value, sets.row) & is_member(nodes.value, sets.node) & (sets.n > 0))
             ends = np.searchsorted(sets.text, rows, "right")
             packed = sets.shingles.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES:]
             raw = [packed[end - sets.n[row]:end].tobytes() for row, end in zip(rows, ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(sets.node[rows].view(np.int64)), pa.array(raw, pa.binary())], ["node", "shingles"])
+            bits = [_parities(sets.shingles[end - sets.n[row]:end]) for row, end in zip(rows, ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(sets.node[rows].view(np.int64)), pa.array(sets.n[rows].astype(np.int64)), pa.array(bits, pa.binary()), pa.array(raw, pa.binary())], ["node", "n", "bits", "shingles"])
 
-    return docs.mapInArrow(find, "node long, shingles binary")
+    return docs.mapInArrow(find, "node long, n long, bits binary, shingles binary")
+
+
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bitmap of about one bit for each shingle; a bit tells whether an odd number of them fall on it."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(size - 1)).view(np.int64), minlength=size) & 1).tobytes()
+
+
+def _least_difference(one: bytes, two: bytes) -> int:
+    """The least number of shingles that only one of two sets has: each changes one bit."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(two, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
+def _rate(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`pairs` with their least distance by bitmaps, and whether they may link."""
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("total").to_numpy()
+            least = np.array([_least_difference(a, b) for a, b in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist())], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("centre"), pa.array(2 * least / (total + least)), pa.array(100 * (total - least) >= percent * (total + least))], ["node", "centre", "apart", "near"])
+
+    one, two = sets.select("node", F.col("n").alias("n_one"), F.col("bits").alias("one")), sets.select(F.col("node").alias("centre"), F.col("n").alias("n_two"), F.col("bits").alias("two"))
+    return (pairs.join(one, "node").join(two, "centre").select("node", "centre", (F.col("n_one") + F.col("n_two")).alias("total"), "one", "two")
+            .mapInArrow(rate, "node long, centre long, apart double, near boolean"))
 
 
 def _prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -224,11 +255,12 @@ def _prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`pairs` (node, centre) with their distance, and whether they link. Pairs that can't be close enough for either are left at distance 1."""
-    pairs = settle(pairs)
+    """`pairs` (node, centre) with their distance, and whether they link. Pairs that are surely too far apart have their least distance."""
+    rated = settle(_rate(pairs, sets, percent))
+    pairs = rated.where("near").select("node", "centre")
     parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
     used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct(), SMALL_MAP))
-    sets = sets.where(F.pandas_udf(lambda nodes: pd.Series(is_member(used.value, nodes.to_numpy().view(np.uint64))), "boolean")("node"))
+    sets = sets.select("node", "shingles").where(F.pandas_udf(lambda nodes: pd.Series(is_member(used.value, nodes.to_numpy().view(np.uint64))), "boolean")("node"))
     centres = (parts.join(sets, parts["centre"] == sets["node"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select("centre", "part", F.lit(None).cast("long").alias("node"), "shingles"))
     others = (pairs.join(parts, "centre").join(sets, "node")
@@ -252,7 +284,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))], ["node", "centre", "apart", "linked"])
 
     return (centres.unionByName(others).repartition("centre", "part").sortWithinPartitions("centre", "part", F.asc_nulls_first("node"))
-            .mapInArrow(compare, "node long, centre long, apart double, linked boolean"))
+            .mapInArrow(compare, "node long, centre long, apart double, linked boolean")
+            .unionByName(rated.where("not near").select("node", "centre", "apart", F.lit(False).alias("linked"))))
 
 
 def _shared(one: np.ndarray, two: np.ndarray) -> int:
