@@ -4,7 +4,10 @@ Two sets as alike as asked for must share one of the first few shingles of each,
 whatever order all shingles are put in. The first order brings candidates
 together: shingles that many documents have come last in it, so the prefixes
 hold rare ones. A candidate pair must then also share a prefix shingle under
-further orders before its sets are intersected. Sets are large and most pairs
+further orders before its sets are intersected. The first shingle that two sets
+share also bounds what they can share in all: no more than either has from that
+place on. Copies with many changes begin with shingles of their own, so they
+don't meet each other. Sets are large and most pairs
 are not close, so a small bitmap of each set first tells how far apart two sets
 are at least; only sets that may still link travel to a comparison.
 
@@ -40,13 +43,16 @@ COMMON = 16
 #: Rounds in which each document is compared with one hub.
 ROUNDS = 3
 #: Documents compared with one centre by one task.
-STAR = 4096
+STAR = 128
 
 #: Bits of the maps that are sent to all tasks, of which there are several.
 SMALL_MAP = 1 << 24
 #: Bytes of a shingle's hash that are compared. Two sets of 1,000 mistake a shingle once in a million pairs.
 KEPT_BYTES = 5
 
+#: Whether sets a and b may link if the shingle at hand is the first that both have; `rest` counts from it on.
+_MAY_LINK = "100 * {a}.n >= {percent} * {b}.n and 100 * {b}.n >= {percent} * {a}.n and (100 + {percent}) * least({a}.rest, {b}.rest) >= {percent} * ({a}.n + {b}.n)"
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,9 +128,9 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     for turn in range(ROUNDS):
         chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0  # other hubs in each round
         lists = _rooted(shared.join(weights, "node"), found)
-        hubs = (lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(chance if turn else F.lit(True), "weight", "node", "root", "n")).alias("hub"))
+        hubs = (lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(chance if turn else F.lit(True), "weight", "node", "root", "n", "rest")).alias("hub"))
                 .where("low <> high").select("shingle", "hub"))
-        pairs = (lists.join(hubs, "shingle").where(f"hub.root <> root and 100 * hub.n >= {percent} * n and 100 * n >= {percent} * hub.n")
+        pairs = (lists.alias("a").join(hubs, "shingle").where("hub.root <> root and " + _MAY_LINK.format(a="hub", b="a", percent=percent))
                  .groupBy("node").agg(F.max(F.struct("hub.weight", "hub.node"))["node"].alias("centre")))
         linked = _compare(pairs, sets, percent).where("linked")
         near = settle(linked if near is None else near.unionByName(linked))
@@ -137,14 +143,15 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
     open_ = written(lists.join(apart, "shingle").drop("size"))
     reach = placed.groupBy("centre").agg(F.max("apart").alias("reach"))
-    ends = open_.groupBy("shingle", "centre", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least")
+    ends = open_.groupBy("shingle", "centre", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
+    pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least"
+                                           f" and (100 + {percent}) * least(a.rest, b.rest) >= {percent} * (a.least + b.least)")
              .select(F.col("a.centre").alias("node"), F.col("b.centre").alias("centre")).distinct())
     centres = settle(_compare(pairs, sets, percent))
     limit = 1 - percent / 100
     loose = (centres.where("not linked").join(reach.toDF("node", "reach_a"), "node").join(reach.toDF("centre", "reach_b"), "centre")
              .where(f"reach_a + reach_b > 0 and apart <= reach_a + reach_b + {limit} + 1e-9").select(F.col("node").alias("one"), F.col("centre").alias("two"), F.col("apart").alias("between")))
-    members = (_both(open_, "shingle").where(f"a.root <> b.root and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n")
+    members = (_both(open_, "shingle").where("a.root <> b.root and " + _MAY_LINK.format(a="a", b="b", percent=percent))
                .join(loose, (F.col("a.centre") == F.col("one")) & (F.col("b.centre") == F.col("two")))
                .where(f"between <= a.apart + b.apart + {limit} + 1e-9")
                .select(F.col("a.node").alias("node"), F.col("b.node").alias("centre")).distinct())
@@ -194,7 +201,7 @@ def _count(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, percent: int, chosen: Broadcast, common: Broadcast) -> DataFrame:
-    """shingle, node, n: the prefix of each different set, rare shingles first."""
+    """shingle, node, n, rest: the prefix of each different set, rare shingles first, and how many are left from each on."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _slices(batches):
             own = is_member(chosen.value, sets.row)[sets.text]
@@ -203,9 +210,9 @@ def _prefixes(docs: DataFrame, percent: int, chosen: Broadcast, common: Broadcas
             text, shingles = text[order], shingles[order]
             place = np.arange(len(text)) - np.searchsorted(text, text)
             head = place < prefix_sizes(sets.n, percent)[text]
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[head].view(np.int64)), pa.array(sets.node[text[head]].view(np.int64)), pa.array(sets.n[text[head]].astype(np.int32))], ["shingle", "node", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[head].view(np.int64)), pa.array(sets.node[text[head]].view(np.int64)), pa.array(sets.n[text[head]]), pa.array((sets.n[text] - place)[head])], ["shingle", "node", "n", "rest"])
 
-    return docs.mapInArrow(find, "shingle long, node long, n int")
+    return docs.mapInArrow(find, "shingle long, node long, n long, rest long")
 
 
 def _sets(docs: DataFrame, chosen: Broadcast, nodes: Broadcast) -> DataFrame:
