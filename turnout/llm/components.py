@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.storage import settle
+from turnout.llm.storage import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,19 +15,19 @@ def components(links: DataFrame) -> DataFrame:
     that one, so a star goes in one round and the number of nodes at least
     halves. Only the number of links left comes to the driver.
     """
-    links = settle(_plain(links.toDF("a", "b")))
+    links = written(_plain(links.toDF("a", "b")))
     labels = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        parents = settle(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+        parents = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
                          .select("node", F.least("node", "least").alias("parent")))
         if labels is None:
             labels = parents.withColumnRenamed("parent", "root")
         else:
             up = parents.withColumnRenamed("node", "root")
-            labels = settle(labels.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root")))
+            labels = written(labels.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root")))
         a, b = parents.toDF("a", "to_a"), parents.toDF("b", "to_b")
-        links = settle(_plain(links.join(a, "a").join(b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))))
+        links = written(_plain(links.join(a, "a").join(b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))))
     return labels if labels is not None else links.toDF("node", "root")
 
 

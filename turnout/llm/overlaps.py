@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.components import components
-from turnout.llm.storage import is_member, membership, settle, written
+from turnout.llm.storage import is_member, membership, written
 from turnout.llm.words import hash_spans, hash_windows, lower, mix, slices, text_bytes, word_spans
 
 #: Words in a shingle.
@@ -119,12 +119,12 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists = _prefixes(docs, percent, chosen, context.broadcast(common))
     least, most, size = (f("node").over(Window.partitionBy("shingle")) for f in (F.min, F.max, F.count))
     shared = written(lists.select("*", least.alias("least"), most.alias("most"), size.alias("size")).where("least <> most").drop("least", "most"))
-    nodes = settle(shared.select("node").distinct())
+    nodes = written(shared.select("node").distinct())
     sets = written(_sets(docs, chosen, context.broadcast(membership(nodes, SMALL_MAP))))
 
     # Every set against a hub: one whose shingles many others have, as the origin of many copies does.
     near = found = None
-    weights = settle(shared.groupBy("node").agg(F.sum("size").alias("weight")))
+    weights = written(shared.groupBy("node").agg(F.sum("size").alias("weight")))
     for turn in range(ROUNDS):
         chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) == 0  # other hubs in each round
         lists = _rooted(shared.join(weights, "node"), found)
@@ -133,12 +133,12 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = (lists.alias("a").join(hubs, "shingle").where("hub.root <> root and " + _MAY_LINK.format(a="hub", b="a", percent=percent))
                  .groupBy("node").agg(F.max(F.struct("hub.weight", "hub.node"))["node"].alias("centre")))
         linked = _compare(pairs, sets, percent).where("linked")
-        near = settle(linked if near is None else near.unionByName(linked))
+        near = written(linked if near is None else near.unionByName(linked))
         found = components(near.select("node", "centre"))
 
     # Each set's centre is one that it links with, or itself; then centres of different components are compared.
     centre = near.groupBy("node").agg(F.max(F.struct("centre", "apart")).alias("to")).select("node", "to.centre", "to.apart")
-    placed = settle(nodes.join(centre, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart")))
+    placed = written(nodes.join(centre, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart")))
     lists = _rooted(shared.join(placed, "node"), found)
     apart = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
     open_ = written(lists.join(apart, "shingle").drop("size"))
@@ -147,7 +147,7 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least"
                                            f" and (100 + {percent}) * least(a.rest, b.rest) >= {percent} * (a.least + b.least)")
              .select(F.col("a.centre").alias("node"), F.col("b.centre").alias("centre")).distinct())
-    centres = settle(_compare(pairs, sets, percent))
+    centres = written(_compare(pairs, sets, percent))
     limit = 1 - percent / 100
     loose = (centres.where("not linked").join(reach.toDF("node", "reach_a"), "node").join(reach.toDF("centre", "reach_b"), "centre")
              .where(f"reach_a + reach_b > 0 and apart <= reach_a + reach_b + {limit} + 1e-9").select(F.col("node").alias("one"), F.col("centre").alias("two"), F.col("apart").alias("between")))
@@ -263,7 +263,7 @@ def _prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`pairs` (node, centre) with their distance, and whether they link. Pairs that are surely too far apart have their least distance."""
-    rated = settle(_rate(pairs, sets, percent))
+    rated = written(_rate(pairs, sets, percent))
     pairs = rated.where("near").select("node", "centre")
     parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
     used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct(), SMALL_MAP))

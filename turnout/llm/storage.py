@@ -5,31 +5,37 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """`df` written to the session's checkpoint folder and read from there.
+def _folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    The folder is the one in `spark.checkpoint.dir`. Where that is unset, a
-    folder in the SQL warehouse is used, which a cluster shares as well.
+    It is the one in `spark.checkpoint.dir`. Where that is unset, a folder in
+    the SQL warehouse is used, which a cluster shares as well.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(shared or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+    return context.getCheckpointDir()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """`df` written to the session's checkpoint folder and read from there."""
+    _folder(df.sparkSession)
     return df.checkpoint()
 
 
 def written(df: DataFrame) -> DataFrame:
-    """`df` as a Parquet table in the session's checkpoint folder, for what is too large for `settle`.
+    """`df` as a Parquet table in the session's checkpoint folder.
 
-    The table stays until the folder is cleared, since later plans may read it.
+    Unlike `settle` it computes `df` once, and Spark knows the table's size when
+    it plans a join. The table stays until the folder is cleared, since later
+    plans may read it.
     """
-    settle(df.sparkSession.range(0))  # makes sure that the folder is set
-    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4()}"
+    path = f"{_folder(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
