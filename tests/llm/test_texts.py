@@ -166,3 +166,17 @@ def test_lines_of_one_template_go_and_copies_stay(spark):
     assert all(got[30 + k].n_dropped == 0 and got[30 + k].text == copies[0] for k in range(40))
     assert got[70].text is None and got[71].text == ""
     assert templates.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def invented_line(*name):
+    """Twelve made-up words without digits, the same for the same name."""
+    return " ".join("".join(chr(97 + b % 26) for b in hashlib.sha256(repr((*name, n)).encode()).digest()[:6]) for n in range(12))
+
+
+def test_shared_lines_go_however_often_documents_are_copied(spark):
+    # Invented lines: a notice in unlike documents, each copied three times, and one document copied often.
+    notice = "All that is written here may be read by anybody at no cost at all"
+    texts = [f"{invented_line(k)}\n{notice}" for k in range(12)] * 3 + [f"Only this\n{notice}"] * 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = templates.drop_recurring_lines(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(k, text.split("\n")[0]) for k, text in enumerate(texts)]

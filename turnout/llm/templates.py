@@ -83,8 +83,7 @@ def recurring_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """template: those found in at least `min_docs` documents that are otherwise different.
 
     Copies of one document count once: they share the signature of their line
-    beginnings. A template whose documents are mostly copies of each other
-    tells of copied documents, not of boilerplate, and doesn't recur.
+    beginnings.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +96,8 @@ def recurring_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].copy().view(np.int64)), pa.array(signature.view(np.int64))], ["template", "signature"])
 
     return (docs.select("text").mapInArrow(find, "template long, signature long")
-            .groupBy("template", "signature").agg(F.count("*").alias("n"))
-            .groupBy("template").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
-            .where((F.col("kinds") >= min_docs) & (2 * F.col("kinds") >= F.col("n"))).select("template"))
+            .distinct().groupBy("template").agg(F.count("*").alias("kinds"))
+            .where(F.col("kinds") >= min_docs).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
