@@ -180,3 +180,16 @@ def test_shared_lines_go_however_often_documents_are_copied(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = templates.drop_recurring_lines(docs).collect()
     assert sorted((r.doc_id, r.text) for r in got) == [(k, text.split("\n")[0]) for k, text in enumerate(texts)]
+
+
+def test_pages_that_share_most_lines_are_no_copies(spark):
+    # Invented lines: pages of one site with ten shared lines and three of their own, and near copies of one long document.
+    for site in range(2):
+        shared = [invented_line(site, k) for k in range(10)]
+        pages = ["\n".join([*shared[:5], *(invented_line(site, k, page) for k in range(3)), *shared[5:]]) for page in range(20)]
+        story = [word for k in range(20) for word in [*invented_line("story", site, k).split(" "), "\n"]][:-1]
+        copies = [" ".join([*story[:7 * k + 1], "changed", *story[7 * k + 2:]]) for k in range(30)]
+        docs = spark.createDataFrame(list(enumerate(pages + copies)), "doc_id long, text string")
+        got = {r.doc_id: r for r in templates.drop_recurring_lines(docs).collect()}
+        assert all(got[k].text == "\n".join(page.split("\n")[5:8]) for k, page in enumerate(pages))
+        assert all(got[20 + k].text == text for k, text in enumerate(copies))

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.storage import settle
+from turnout.llm.components import components
+from turnout.llm.storage import settle, written
 from turnout.llm.words import hash_spans, mix, slices, text_bytes, word_spans
 
 #: Levels of leading tokens in the tree.
@@ -27,8 +28,13 @@ DEPTH = 3
 STRETCHES = 3
 #: Fewer tokens than this after the leading ones must all agree.
 LEAST_REST = 6
+#: Ranges of hashes in the sketch of a text, and how many of them make a band.
+BINS, BAND = 128, 8
+#: Share of word pairs that copies have in common at least.
+ALIKE = 0.875
 
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
+_LAST = np.uint64(2**64 - 1)
 
 
 def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,45 +65,70 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return text[heads], line[heads], out
 
 
-def _signatures(texts: pa.Array) -> np.ndarray:
-    """A hash of each text that its copies share, also if they differ in a few words: of two of its line beginnings, as one may be boilerplate."""
+def text_sketches(texts: pa.Array) -> np.ndarray:
+    """The least hash of each text's word pairs in each of `BINS` ranges of hashes (0: none): equal ones tell the share of pairs that two texts have in common."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
-    out = np.zeros(len(texts), np.uint64)
+    out = np.full(len(texts) * BINS, _LAST)
     if len(starts):
-        breaks = np.concatenate([[0], np.cumsum(data == 10)])
+        pairs = hash_spans(data, starts, ends)
         text = np.repeat(np.arange(len(texts)), np.diff(first))
-        new = np.ones(len(starts), bool)
-        new[1:] = (text[1:] != text[:-1]) | (breaks[starts[1:]] != breaks[starts[:-1]])
-        heads = np.flatnonzero(new)
-        hashes = hash_spans(data, starts, ends)
-        lead = sum(np.where(heads + k < np.append(heads[1:], len(starts)), hashes[np.minimum(heads + k, len(starts) - 1)], 0) * np.uint64(2 * k + 1) for k in range(DEPTH))
-        order = np.lexsort((mix(lead), text[heads]))
-        owner, lead = text[heads][order], mix(lead)[order]
-        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        np.add.at(out, owner[place < 2], lead[place < 2])
-    return out
+        pairs[:-1] += np.where(text[1:] == text[:-1], pairs[1:], np.uint64(0)) * _ORDER
+        pairs = mix(pairs)
+        np.minimum.at(out, text * BINS + (pairs % np.uint64(BINS)).astype(int), pairs // np.uint64(BINS) + np.uint64(1))
+    return np.where(out == _LAST, np.uint64(0), out).reshape(-1, BINS)
+
+
+def copy_groups(sketched: DataFrame) -> DataFrame:
+    """node, root: the texts (`key`) that are copies of others, and one text for each group of copies.
+
+    Copies have at least `ALIKE` of their word pairs in common, by their
+    sketches. Texts that agree in a whole band of the sketch meet there, and each
+    is compared with one of them only, so large groups stay cheap.
+    """
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, BINS) for name in ("sketch", "other"))
+            close = ((a == b) & (a > 0)).sum(1) >= ALIKE * ((a > 0) | (b > 0)).sum(1)
+            yield batch.select(["key", "centre"]).filter(pa.array(close))
+
+    banded = sketched.select("key", F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.min("key").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = banded.join(centres, "band").where("key <> centre").select("key", "centre").distinct()
+    each = sketched.select("key", "sketch")
+    return components(met.join(each, "key").join(each.toDF("centre", "other"), "centre")
+                      .select("key", "centre", "sketch", "other").mapInArrow(alike, "key long, centre long"))
 
 
 def recurring_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """template: those found in at least `min_docs` documents that are otherwise different.
 
-    Copies of one document count once: they share the signature of their line
-    beginnings.
+    Copies of one document count once, also if they differ in a few words.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column(0)):
-                texts = batch.column(0)[lo:hi]
+            for lo, hi in slices(batch.column("text")):
+                texts = batch.column("text")[lo:hi]
                 text, _, templates = line_templates(texts)
                 pairs = np.stack([np.repeat(text, templates.shape[1]).astype(np.uint64), templates.ravel()], 1)
-                pairs = np.unique(pairs[pairs[:, 1] > 0], axis=0) if len(pairs) else pairs
-                signature = _signatures(texts)[pairs[:, 0].astype(int)]
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].copy().view(np.int64)), pa.array(signature.view(np.int64))], ["template", "signature"])
-
-    return (docs.select("text").mapInArrow(find, "template long, signature long")
-            .distinct().groupBy("template").agg(F.count("*").alias("kinds"))
-            .where(F.col("kinds") >= min_docs).select("template"))
+                pairs = np.unique(pairs[pairs[:, 1] > 0], axis=0)
+                sketches = text_sketches(texts)
+                bands = sketches.reshape(len(texts), -1, BAND)
+                filled = bands.any(2)
+                bands = mix((bands * _ORDER ** np.arange(1, BAND + 1, dtype=np.uint64)).sum(2, dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64))
+                short = np.where(sketches > 0, sketches % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key")[lo:hi],
+                     pa.ListArray.from_arrays(np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1, dtype=np.uint64)).astype(np.int32), pa.array(pairs[:, 1].copy().view(np.int64))),
+                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(filled.sum(1))]).astype(np.int32), pa.array(bands[filled].view(np.int64))),
+                     pa.array([row.tobytes() for row in short], pa.binary())],
+                    ["key", "templates", "bands", "sketch"])
+
+    sketched = written(docs.select(F.xxhash64("text").alias("key"), "text")
+                       .mapInArrow(find, "key long, templates array<long>, bands array<long>, sketch binary").dropDuplicates(["key"]))
+    return (sketched.select("key", "templates").join(copy_groups(sketched), F.col("key") == F.col("node"), "left")
+            .select(F.explode("templates").alias("template"), F.coalesce("root", "key").alias("root")).distinct()
+            .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
