@@ -31,3 +31,12 @@ def test_pages_read_as_shown(spark):
     rows = [(1, page), (2, None), (3, ""), (4, "plain < text"), (5, "<div>" * 20_000 + "deep"), (6, "</p></td><li>x")]
     got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert got == {1: text, 2: None, 3: "", 4: "plain < text", 5: "deep", 6: "- x"}
+
+
+def test_heads_end_where_their_content_does():
+    # Made-up pages that leave out tags of the head.
+    assert pages.render_page("<html><head><title>t</title><body><p>Hello") == "Hello"
+    assert pages.render_page("<head>\n<meta charset=utf-8><title>t</title>\n<p>Hello") == "Hello"
+    assert pages.render_page("<head><style>p{}</style><!-- c -->\nHello <b>you</b>") == "Hello you"
+    assert pages.render_page("<title>t</title><p>Hello") == "Hello"
+    assert pages.render_page("<head><noscript><p>no</noscript><template><p>no</template></head>Hello") == "Hello"

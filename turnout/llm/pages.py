@@ -23,7 +23,9 @@ _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head script style template noscript iframe noembed noframes datalist object video audio canvas svg math".split())
+HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object video audio canvas svg math".split())
+#: Elements that a head can hold: all others end it.
+HEAD = set("head title base link meta script style template noscript noframes".split())
 #: Blocks with an empty line before and after, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset hr".split())
 LINED = set("address article aside body caption center dd details dialog dir div dt figcaption footer form header hgroup html legend li main menu nav optgroup option search section summary tbody td tfoot th thead tr".split())
@@ -89,7 +91,14 @@ class _Page:
         self.open, self.count, self.unseen = [], Counter(), set()
         self.flows, self.tables, self.lists, self.hidden = [_Flow()], [], [], 0
 
+    def end_head(self) -> None:
+        """Close a head whose end tag was left out, as content that can't be in it begins."""
+        while self.open and self.open[-1][0] == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in HEAD:
+            self.end_head()
         for closes, bars in _ENDS.get(tag, ()):
             if any(self.count[c] for c in closes):
                 for at in range(len(self.open) - 1, -1, -1):
@@ -185,7 +194,12 @@ def render_page(source: str) -> str:
                     page.unseen |= {s.strip() for names, rule in _RULE.findall(raw) if _UNSEEN.search(rule) for s in names.split(",")}
                 elif not page.hidden:
                     page.flows[-1].text(html.unescape(raw), page.indent())
-        elif not page.hidden and not token[0].startswith(("<!", "<?")):
+            continue
+        if token[0].startswith(("<!", "<?")):
+            continue
+        if token[0].strip(" \t\n\r\f"):
+            page.end_head()
+        if not page.hidden:
             text = html.unescape(token[0])
             exact = page.count["pre"] > 0
             if not exact or text.strip("\n"):
