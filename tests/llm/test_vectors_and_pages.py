@@ -40,3 +40,20 @@ def test_heads_end_where_their_content_does():
     assert pages.render_page("<head><style>p{}</style><!-- c -->\nHello <b>you</b>") == "Hello you"
     assert pages.render_page("<title>t</title><p>Hello") == "Hello"
     assert pages.render_page("<head><noscript><p>no</noscript><template><p>no</template></head>Hello") == "Hello"
+
+
+def test_only_what_a_screen_hides_is_left_out():
+    # Made-up style rules and pages.
+    def shown(sheet, tag="<style>"):
+        return pages.render_page(f"{tag}{sheet}</style><p class=nav>Menu</p>") == "Menu"
+
+    hide = ".nav{display:none}"
+    assert not shown(hide) and not shown(f"/* {{ */ p{{color:red}} {hide}") and not shown(f"@media print{{p{{margin:0}}}}{hide}")
+    for media in ("print", "print, speech", "not screen", "(max-width: 600px)", "screen and (max-width:40em)", "(400px <= width < 700px)", "only print and (color)", "(orientation: portrait)", "not (hover)"):
+        assert shown(f"@media {media}{{p{{margin:0}} {hide}}}"), media
+        assert shown(hide, f'<style media="{media}">'), media
+    for media in ("screen", "all", "print, screen", "not print", "(min-width: 600px)", "only screen and (min-width:40em)", "(width >= 700px)", "((hover) or (width < 9px)) and (not (width < 9px))"):
+        assert not shown(f"@media {media}{{p{{margin:0}} {hide}}}"), media
+        assert not shown(hide, f'<style media="{media}">'), media
+    assert pages.render_page("<div>A <svg/>B <svg width='1' />C <svg><path/><text>no</text></svg>D</div>") == "A B C D"
+    assert pages.render_page("<p>So <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds") == "So x=2 holds"

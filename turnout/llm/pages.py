@@ -17,13 +17,22 @@ from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<?[^<]+|<", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_UNQUOTED_END = re.compile(r"=\s*[^\s\"']*\Z")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_BRACE = re.compile(r"([^{}]*)([{}]|\Z)")
+_INNERMOST = re.compile(r"\(([^()]*)\)")
+_LENGTH = re.compile(r"(\d*\.?\d+)\s*(px|r?em|)")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object video audio canvas svg math".split())
+HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object video audio canvas svg annotation annotation-xml mphantom".split())
+#: Elements in which a slash at the end of a tag closes it.
+FOREIGN = {"svg", "math"}
+#: The screen that pages are shown on: its size in pixels, and what else style sheets ask for.
+SCREEN = {"width": 1280, "height": 720}
+SCREEN_TRAITS = set("screen all only true color hover any-hover scripting hover:hover any-hover:hover pointer:fine any-pointer:fine orientation:landscape scripting:enabled update:fast display-mode:browser prefers-color-scheme:light prefers-reduced-motion:no-preference prefers-contrast:no-preference".split())
 #: Elements that a head can hold: all others end it.
 HEAD = set("head title base link meta script style template noscript noframes".split())
 #: Blocks with an empty line before and after, and blocks that only start a new line.
@@ -42,6 +51,61 @@ IMPLIED_ENDS = [
 _ENDS = {tag: [(closes, bars) for opens, closes, bars in IMPLIED_ENDS if tag in opens] for tag in SPACED | LINED}
 
 
+def _feature(text: str) -> bool:
+    """Whether the screen has a feature such as `min-width: 40em`, `400px <= width` or `hover`."""
+    text = text.strip()
+    for side, size in SCREEN.items():
+        if side in text:
+            text = re.sub(rf"(min|max)-(?:device-)?{side}\s*:", lambda m: f"{side} {'>=' if m[1] == 'min' else '<='}", text)
+            text = re.sub(rf"(?:device-)?{side}\s*:", f"{side} =", text).replace(f"device-{side}", side)
+            parts = [x.strip() for x in re.split(r"([<>]=?|=)", text)]
+            lengths = [_LENGTH.fullmatch(x) for x in parts[::2]]
+            if any(x != side and not m for x, m in zip(parts[::2], lengths)):
+                return False
+            values = [size if m is None else float(m[1]) * (16 if "em" in m[2] else 1) for m in lengths]
+            return all(a < b and "<" in sign or a > b and ">" in sign or a == b and "=" in sign for a, sign, b in zip(values, parts[1::2], values[1:]))
+    return re.sub(r"\s*:\s*", ":", text) in SCREEN_TRAITS
+
+
+def _holds(condition: str) -> bool:
+    """Whether words joined by and, or and not hold for the screen."""
+    words = condition.split()
+    if words[:1] == ["not"]:
+        return not _holds(" ".join(words[1:]))
+    return any(all(_holds(w) if w.startswith("not ") else w in SCREEN_TRAITS for w in re.split(r"\s+and\s+", part)) for part in re.split(r"\s+or\s+", " ".join(words).removeprefix("only ")))
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds for the screen; an empty one does."""
+    def shown(query: str) -> bool:
+        while inner := _INNERMOST.search(query):
+            text = inner[1].strip()
+            held = _holds(text) if re.search(r"\b(?:true|false)\b", text) else _feature(text)
+            query = f"{query[:inner.start()]} {str(held).lower()} {query[inner.end():]}"
+        return _holds(query)
+
+    return not media.strip() or any(shown(query) for query in media.lower().split(","))
+
+
+def hiding_selectors(sheet: str) -> set[str]:
+    """The selectors of a style sheet's rules that hide elements on the screen."""
+    found, blocks = set(), []
+    for text, brace in _BRACE.findall(_COMMENT.sub(" ", sheet)):
+        if brace == "{":
+            head = text.rsplit(";", 1)[-1].strip()
+            media = re.match(r"@media\b(.*)", head, re.I | re.S)
+            blocks.append((head, (not blocks or blocks[-1][1]) and (not media or on_screen(media[1]))))
+        elif blocks:
+            head, applies = blocks.pop()
+            if applies and not head.startswith("@") and _UNSEEN.search(text):
+                found |= {s.strip() for s in head.split(",")}
+    return found
+
+
+def attributes_of(text: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
+
+
 class _Flow:
     """Text of one block context: collapses blanks and keeps the wider of two margins."""
 
@@ -113,6 +177,8 @@ class _Page:
                 flow = self.flows[-1]
                 flow.margin, flow.blank = (flow.margin + 1 if tag == "br" else 2) if flow.parts else 0, False
             return
+        if attributes.endswith("/") and (tag in FOREIGN or any(self.count[f] for f in FOREIGN)) and not _UNQUOTED_END.search(attributes):
+            return
         self.open.append((tag, hides))
         self.count[tag] += 1
         self.hidden += hides
@@ -139,7 +205,7 @@ class _Page:
             self.flows.append(_Flow())
 
     def unseen_by(self, tag: str, attributes: str) -> bool:
-        found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        found = attributes_of(attributes)
         names = {f".{c}" for c in found.get("class", "").split()} | {"#" + found.get("id", "")}
         return "hidden" in found or bool(_UNSEEN.search(found.get("style", ""))) or bool(self.unseen & (names | {tag + n for n in names}))
 
@@ -191,7 +257,8 @@ def render_page(source: str) -> str:
                 stop = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(source, at)
                 raw, at = source[at:stop.start() if stop else len(source)], stop.start() if stop else len(source)
                 if tag == "style":
-                    page.unseen |= {s.strip() for names, rule in _RULE.findall(raw) if _UNSEEN.search(rule) for s in names.split(",")}
+                    if on_screen(attributes_of(token[3]).get("media", "")):
+                        page.unseen |= hiding_selectors(raw)
                 elif not page.hidden:
                     page.flows[-1].text(html.unescape(raw), page.indent())
             continue
