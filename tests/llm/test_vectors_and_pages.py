@@ -57,3 +57,10 @@ def test_only_what_a_screen_hides_is_left_out():
         assert not shown(hide, f'<style media="{media}">'), media
     assert pages.render_page("<div>A <svg/>B <svg width='1' />C <svg><path/><text>no</text></svg>D</div>") == "A B C D"
     assert pages.render_page("<p>So <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds") == "So x=2 holds"
+
+
+def test_few_different_vectors_link_with_their_copies(spark):
+    for different in (1, 3):
+        table = [(k, [float(c == k % different) for c in range(64)]) for k in range(30)]
+        got = vectors.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>")).collect()
+        assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(k, 30 // different - 1, k % different) for k in range(30)}

@@ -29,7 +29,7 @@ def learn_rotations(sample: np.ndarray, n: int, rounds: int = 30) -> tuple[np.nd
     """The mean, and n rotations side by side whose signs are close to the turned vectors."""
     mean = sample.mean(0)
     data, random = sample - mean, np.random.default_rng(0)
-    spread = np.linalg.svd(data, full_matrices=False)[2].T if len(data) else np.eye(sample.shape[1])
+    spread = np.linalg.eigh(data.T @ data)[1][:, ::-1]  # as many directions as components, however few vectors
     data, out = data @ spread, []
     for _ in range(n):
         turn = np.linalg.qr(random.normal(size=(data.shape[1],) * 2))[0]
