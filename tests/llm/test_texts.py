@@ -114,6 +114,14 @@ def test_languages_are_found_in_held_out_texts(documents, empty):
     assert {r.lang_pred for r in languages.identify_languages(documents, None).collect()} == {"und"}
 
 
+def test_texts_in_a_language_left_out_of_training_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    models = languages.train_letter_models(docs.where("lang <> 'es'"))
+    got = languages.identify_languages(docs.where("lang in ('es', 'de') and length(text) >= 200"), models).groupBy("lang").agg(F.avg(F.col("rejected").cast("int"))).collect()
+    rejected = dict(map(tuple, got))
+    assert rejected["es"] > 0.95 and rejected["de"] < 0.01
+
+
 def test_segmentations_are_the_best_of_all(documents, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = segmentation.encode_n_best(documents, model)

@@ -137,9 +137,10 @@ def train_letter_models(labelled: DataFrame, docs_per_language: int = 2000, slac
     """Models of every language in `labelled` (doc_id, text, lang), None if it has no usable row.
 
     Learns from about `docs_per_language` documents of each language, chosen by
-    a hash of doc_id; this bounds the model. A tenth of them are held back: the
-    most bits a letter that one of these needs under its own model, times
-    `slack`, is the limit above which a text of that language is rejected.
+    a hash of doc_id; this bounds the model. A tenth of them are held back: what
+    19 in 20 of these need a letter at most under their own model, times `slack`,
+    is the limit above which a text of that language is rejected. So a few odd
+    or mislabelled documents don't raise it.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
@@ -171,7 +172,7 @@ def train_letter_models(labelled: DataFrame, docs_per_language: int = 2000, slac
     np.add.at(counts, (at, column), counted["n"].to_numpy())
     models = kneser_ney(languages, codes, counts)
     held = identify_languages(sample.where("chance >= 0.9"), models)
-    for r in held.where("n_letters >= 20 and lang_pred = lang").groupBy("lang").agg(F.max("nats").alias("most")).collect():
+    for r in held.where("n_letters >= 20 and lang_pred = lang").groupBy("lang").agg(F.percentile("nats", F.lit(0.95)).alias("most")).collect():
         models.limits[languages.index(r["lang"])] = slack * r["most"]
     return models
 
