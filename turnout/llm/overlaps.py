@@ -3,8 +3,9 @@
 Two sets as alike as asked for must share one of the first few shingles of each,
 whatever order all shingles are put in. The first order brings candidates
 together: shingles that many documents have come last in it, so the prefixes
-hold rare ones. A candidate pair must then also share a prefix shingle under
-further orders before its sets are intersected. The first shingle that two sets
+hold rare ones. The sets of a candidate pair are intersected for their exact
+distance; that they share a prefix shingle under further orders as well is
+looked at afterwards, and holds for every pair that is close. The first shingle that two sets
 share also bounds what they can share in all: no more than either has from that
 place on. Copies with many changes begin with shingles of their own, so they
 don't meet each other. Sets are large and most pairs
