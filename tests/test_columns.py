@@ -2,14 +2,11 @@
 
 import datetime as dt
 
-import pytest
-from test_golden import RULES
-
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import parse_mixed_datetime
 from turnout.functions.orders import coerce_quantity, event_key, is_totals_line
-from turnout.functions.profile import multiselect_tokens, normalized_title, role_category
+from turnout.functions.profile import load_role_rules, multiselect_tokens, normalized_title, role_category
 from turnout.functions.text import canonical_category, normalize_email, strip
 
 DATES = [
@@ -91,8 +88,8 @@ ROLES = [
 ]
 
 
-@pytest.mark.parametrize("rules", [RULES])
-def test_role_rules(spark, rules):
+def test_role_rules(spark, data_root):
+    rules = load_role_rules(spark.read.parquet(f"{data_root}/sf0.001/role_rules.parquet"))
     df = spark.createDataFrame([(t,) for t, _ in ROLES], "t string")
     staged = df.withColumn("n", normalized_title(F.col("t")))
     got = [r[0] for r in staged.select(role_category(F.col("t"), F.col("n"), rules)).collect()]
