@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import contexts, languages, mixing, overlaps, pages, repeats, segmentation, sketches, templates, vectors
+from turnout.llm import (
+    chats,
+    contexts,
+    languages,
+    mixing,
+    overlaps,
+    pages,
+    phrases,
+    ranking,
+    repeats,
+    segmentation,
+    sketches,
+    templates,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +90,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the passages that an earlier one has."""
     return repeats.drop_repeats(_table(spark, data_dir, "documents")).drop("text")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and digests of every conversation as it is read back from its formatted text."""
+    return chats.read_conversations(chats.format_conversations(_table(spark, data_dir, "conversations")))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
