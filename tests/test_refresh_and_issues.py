@@ -32,16 +32,18 @@ def test_dashboard_refresh_writes_every_table(spark, data_root):
 
 
 def test_sources_missing_required_columns_are_reported(spark):
-    # Made-up exports: one volunteer grid without an email column, one empty grid,
-    # and one order file without a quantity column.
+    # Made-up exports: one volunteer grid without an email column, one without any row, one with an
+    # empty header row, one order file without a quantity column and one without text.
     g = spark.createDataFrame(
         [(1, "Volunteer Form", dt.datetime(2025, 1, 1), [["Timestamp", "Name"], ["45689", "A"]]),
          (2, "Volunteer Form (2)", dt.datetime(2025, 1, 1), []),
-         (3, "Volunteer Form", dt.datetime(2025, 1, 1), [["Timestamp", "Email"], ["45689", "a@x.org"]])],
+         (3, "Volunteer Form", dt.datetime(2025, 1, 1), [["Timestamp", "Email"], ["45689", "a@x.org"]]),
+         (4, "Volunteer Form", dt.datetime(2025, 1, 1), [[], ["45689", "a@x.org"]])],
         "grid_id bigint, tab_name string, fetched_at timestamp_ntz, cell_rows array<array<string>>",
     )
     f = spark.createDataFrame(
-        [(9, "ticket_orders_2025.csv", dt.datetime(2025, 1, 1), "Event name,Event date\nA,2025-01-01\n")],
+        [(9, "ticket_orders_2025.csv", dt.datetime(2025, 1, 1), "Event name,Event date\nA,2025-01-01\n"),
+         (10, "volunteer_form_2025.csv", dt.datetime(2025, 1, 1), "")],
         "file_id bigint, file_name string, exported_at timestamp_ntz, body string",
     )
     a = spark.createDataFrame(
@@ -52,12 +54,13 @@ def test_sources_missing_required_columns_are_reported(spark):
          ("orders", "participant_count", 1, "Ticket quantity", True, None)],
         "target_table string, target_column string, priority int, alias string, required boolean, default_value string",
     )
-    headers = conform.source_headers(g, f)
-    bindings = conform.conform_schema(headers, a)
-    missing = {(r.source, r.source_id, r.target_column) for r in conform.missing_required(headers, bindings, a).collect()}
-    assert missing == {("sheet_grids", 1, "volunteer_email"), ("csv_exports", 9, "participant_count")}
-    usable = {r.source_id for r in conform.usable_sources(bindings, headers, a, "volunteers").collect()}
-    assert usable == {3}
+    bindings = conform.conform_schema(conform.source_headers(g, f), a)
+    listed = conform.source_list(g, f)
+    missing = {(r.source, r.source_id, r.target_column) for r in conform.missing_required(listed, bindings, a).collect()}
+    assert missing == {("sheet_grids", 1, "volunteer_email"), ("csv_exports", 9, "participant_count"),
+                       *((source, n, c) for source, n in (("sheet_grids", 2), ("sheet_grids", 4), ("csv_exports", 10))
+                         for c in ("registration_date", "volunteer_email"))}
+    assert {r.source_id for r in conform.usable_sources(listed, bindings, a, "volunteers").collect()} == {3}
     assert [r.grid_id for r in grids.grid_errors(g).collect()] == [2]
 
 

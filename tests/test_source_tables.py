@@ -45,6 +45,12 @@ def py_date(s):
     return None
 
 
+def py_grid_date(s):
+    """A date cell of a grid, whose numbers may be wrapped."""
+    wrapped = re.fullmatch(r"np\.float64\((.*)\)", (s or "").strip())
+    return py_date(wrapped[1]) if wrapped and NUMBER.fullmatch(wrapped[1]) else py_date(s)
+
+
 def py_email(s):
     if s is None:
         return None
@@ -116,7 +122,7 @@ def py_volunteers(usable, source):
             email = py_email(cell("volunteer_email"))
             if email is None:
                 continue
-            date = py_date(cell("registration_date"))
+            date = (py_grid_date if source == "sheet_grids" else py_date)(cell("registration_date"))
             domain = py_text(cell("domain"))
             rec = (email, date, domain, py_text(cell("nonprofit_interest")), py_text(cell("years_experience")),
                    py_text(cell("current_role")), py_text(cell("associate_board_interest")),

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import time
 
 import pytest
 
@@ -106,6 +107,15 @@ def test_unique_header_cases(spark):
             assert got[i] == python_unique_headers(r)
 
 
+def test_wide_header_rows_are_named_in_good_time(spark):
+    # Made-up headers: 5,000 columns, half of them repeats, and one name that a repeat will want.
+    row = [f"h{k % 2500}" for k in range(4999)] + ["h7_2"]
+    df = spark.createDataFrame([(1, "t", [row])], "grid_id bigint, tab_name string, cell_rows array<array<string>>")
+    began = time.monotonic()
+    got = [r.header for r in grids.unique_headers(df).orderBy("column_no").collect()]
+    assert got == python_unique_headers(row) and time.monotonic() - began < 20
+
+
 def python_bindings(headers, aliases):
     """{(source, id, target): (column_no, header)} by the alias rules."""
     out = {}

@@ -24,7 +24,7 @@ from turnout.functions.orders import (
     is_totals_line,
     month_start,
 )
-from turnout.functions.text import normalize_email, null_reader_tokens, text_or_default
+from turnout.functions.text import normalize_email, null_reader_tokens, strip, text_or_default
 
 VOLUNTEER_PROFILE_COLUMNS = (
     "domain", "nonprofit_interest", "years_experience", "current_role",
@@ -193,37 +193,52 @@ def bound_cell(cells: Column, columns: Column, target: str, pad_blank: bool) ->
     return F.when(pos.isNotNull(), cell)
 
 
+def unwrapped_number(cell: Column) -> Column:
+    """The number N of a cell that reads `np.float64(N)`, as some sheet exports write numbers; other cells as they are."""
+    number = F.regexp_extract(strip(cell), r"^np\.float64\(([+-]?\d+(?:\.\d+)?)\)$", 1)
+    return F.when(number != "", number).otherwise(cell)
+
+
 def volunteers_from_cells(rows: DataFrame, pad_blank: bool, tie_columns: tuple[str, str]) -> DataFrame:
     """Canonical volunteers from bound source rows, one row per email across sources.
 
     `rows` holds `cells` (array of cell text), `columns` (target column to
     1-based position) and the two tie columns identifying the row. An unbound
     optional column gives `Unknown`; an unbound tools column copies domain.
+    Dates of grids (`pad_blank`) may be wrapped numbers.
     """
+    return earliest_per_email(volunteer_rows_from_cells(rows, pad_blank, tie_columns), tie_columns).select(*VOLUNTEER_COLUMNS, *tie_columns)
+
+
+def volunteer_rows_from_cells(rows: DataFrame, pad_blank: bool, tie_columns: tuple[str, str]) -> DataFrame:
+    """Canonical volunteer columns of every bound source row, without deduplication."""
     def cell(target: str) -> Column:
         return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
 
     tools_bound = F.try_element_at(F.col("columns"), F.lit("tools")).isNotNull()
     domain = text_or_default(cell("domain"))
-    rows = with_parsed_dates(rows, {"_registration_date": cell("registration_date")})
+    date = cell("registration_date")
+    rows = with_parsed_dates(rows, {"_registration_date": unwrapped_number(date) if pad_blank else date})
     cols = volunteer_columns(
         cell("volunteer_email"), F.col("_registration_date"), cell("domain"),
         cell("nonprofit_interest"), cell("years_experience"), cell("current_role"),
         cell("associate_board_interest"), cell("employer"), cell("industry"),
         F.when(tools_bound, text_or_default(cell("tools"))).otherwise(domain),
     )
-    built = rows.select(*cols, *tie_columns)
-    v = earliest_per_email(built, tie_columns)
-    return v.select(*VOLUNTEER_COLUMNS, *tie_columns)
+    return rows.select(*cols, *tie_columns)
+
 
+def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, str], unwrap: bool = False) -> DataFrame:
+    """Canonical order rows from bound source rows; the TOTALS rule applies where order_id is bound.
 
-def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, str]) -> DataFrame:
-    """Canonical order rows from bound source rows; the TOTALS rule applies where order_id is bound."""
+    `unwrap` also reads dates that are wrapped numbers.
+    """
     def cell(target: str) -> Column:
         return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
 
     kept = rows.where(~is_totals_line(cell("order_id")))
-    dated = with_parsed_dates(kept, {"_event_date": cell("event_date")})
+    date = cell("event_date")
+    dated = with_parsed_dates(kept, {"_event_date": unwrapped_number(date) if unwrap else date})
     return dated.select(
         *id_columns,
         *event_columns(

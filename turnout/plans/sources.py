@@ -51,11 +51,10 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source that was skipped or could not be read, with the reason."""
-    g = _grids(spark, data_dir)
-    headers = conform.source_headers(g, _files(spark, data_dir))
+    g, f = _grids(spark, data_dir), _files(spark, data_dir)
     aliases = _aliases(spark, data_dir)
-    bindings = conform.conform_schema(headers, aliases)
-    missing = conform.missing_required(headers, bindings, aliases).select(
+    bindings = conform.conform_schema(conform.source_headers(g, f), aliases)
+    missing = conform.missing_required(conform.source_list(g, f), bindings, aliases).select(
         "source", "source_id",
         F.concat(F.lit("missing required column "), F.col("target_column")).alias("issue"),
     )
@@ -66,38 +65,45 @@ def source_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.unionByName(empty)
 
 
-def _usable(headers: DataFrame, aliases: DataFrame, kind: str, id_column: str) -> DataFrame:
-    bindings = conform.conform_schema(headers, aliases)
-    return conform.usable_sources(bindings, headers, aliases, kind).select(
-        F.col("source_id").alias(id_column), "columns"
-    )
+def usable(sheet_grids: DataFrame | None, csv_exports: DataFrame | None, aliases: DataFrame, *kinds: str) -> DataFrame:
+    """source, source_id, kind, taken_at and columns (the binding map) of the sources that can be used."""
+    bindings = conform.conform_schema(conform.source_headers(sheet_grids, csv_exports), aliases)
+    return conform.usable_sources(conform.source_list(sheet_grids, csv_exports), bindings, aliases, *kinds)
+
+
+def grid_data(sheet_grids: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Data rows of the grids in `chosen` (source_id, columns), with their binding map."""
+    own = chosen.select(F.col("source_id").alias("grid_id"), "columns")
+    return grids.grid_rows(sheet_grids.join(own, "grid_id"), extra=("columns",))
+
+
+def csv_data(csv_exports: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Records of the CSV files in `chosen` (source_id, columns), with their binding map."""
+    own = chosen.select(F.col("source_id").alias("file_id"), "columns")
+    return csv_files.file_rows(csv_exports.join(own, "file_id"), extra=("columns",))
 
 
 def grid_volunteers_from(sheet_grids: DataFrame, aliases: DataFrame) -> DataFrame:
     """Canonical volunteers from any frame of grids (the table or `files.sheet_grid_files`)."""
-    usable = _usable(conform.source_headers(sheet_grids, None), aliases, conform.VOLUNTEERS, "grid_id")
-    rows = grids.grid_rows(sheet_grids.join(usable, "grid_id"), extra=("columns",))
+    rows = grid_data(sheet_grids, usable(sheet_grids, None, aliases, conform.VOLUNTEERS))
     return volunteers_from_cells(rows, pad_blank=True, tie_columns=("grid_id", "row_no"))
 
 
 def grid_orders_from(sheet_grids: DataFrame, aliases: DataFrame) -> DataFrame:
     """Canonical order rows from any frame of grids."""
-    usable = _usable(conform.source_headers(sheet_grids, None), aliases, conform.ORDERS, "grid_id")
-    rows = grids.grid_rows(sheet_grids.join(usable, "grid_id"), extra=("columns",))
+    rows = grid_data(sheet_grids, usable(sheet_grids, None, aliases, conform.ORDERS))
     return orders_from_cells(rows, pad_blank=True, id_columns=("grid_id", "row_no"))
 
 
 def csv_volunteers_from(csv_exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Canonical volunteers from any frame of CSV bodies (the table or `files.csv_export_files`)."""
-    usable = _usable(conform.source_headers(None, csv_exports), aliases, conform.VOLUNTEERS, "file_id")
-    rows = csv_files.file_rows(csv_exports.join(usable, "file_id"), extra=("columns",))
+    rows = csv_data(csv_exports, usable(None, csv_exports, aliases, conform.VOLUNTEERS))
     return volunteers_from_cells(rows, pad_blank=False, tie_columns=("file_id", "record_no"))
 
 
 def csv_orders_from(csv_exports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Canonical order rows from any frame of CSV bodies, summary lines dropped."""
-    usable = _usable(conform.source_headers(None, csv_exports), aliases, conform.ORDERS, "file_id")
-    rows = csv_files.file_rows(csv_exports.join(usable, "file_id"), extra=("columns",))
+    rows = csv_data(csv_exports, usable(None, csv_exports, aliases, conform.ORDERS))
     return orders_from_cells(rows, pad_blank=False, id_columns=("file_id", "record_no"))
 
 

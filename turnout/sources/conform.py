@@ -36,35 +36,43 @@ def source_kind(name: Column) -> Column:
     return F.when(F.lower(name).startswith("volunteer"), F.lit(VOLUNTEERS)).otherwise(F.lit(ORDERS))
 
 
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def source_list(sheet_grids: DataFrame | None, csv_exports: DataFrame | None) -> DataFrame:
+    """(source, source_id, kind, taken_at) of every grid and CSV file, with or without headers."""
+    parts = []
+    if sheet_grids is not None:
+        parts.append(sheet_grids.select(
+            F.lit(GRID_SOURCE).alias("source"), F.col("grid_id").alias("source_id"),
+            source_kind(F.col("tab_name")).alias("kind"), F.col("fetched_at").cast("timestamp_ntz").alias("taken_at"),
+        ))
+    if csv_exports is not None:
+        parts.append(csv_exports.select(
+            F.lit(CSV_SOURCE).alias("source"), F.col("file_id").alias("source_id"),
+            source_kind(F.col("file_name")).alias("kind"), F.col("exported_at").cast("timestamp_ntz").alias("taken_at"),
+        ))
+    return _stacked(parts)
+
+
 def source_headers(sheet_grids: DataFrame | None, csv_exports: DataFrame | None) -> DataFrame:
     """(source, source_id, kind, column_no, header) for every grid and CSV header cell."""
     parts = []
     if sheet_grids is not None:
-        h = grids.header_cells(sheet_grids)
-        parts.append(
-            h.select(
-                F.lit(GRID_SOURCE).alias("source"),
-                F.col("grid_id").alias("source_id"),
-                source_kind(F.col("tab_name")).alias("kind"),
-                "column_no",
-                "header",
-            )
-        )
+        parts.append(grids.header_cells(sheet_grids).select(
+            F.lit(GRID_SOURCE).alias("source"), F.col("grid_id").alias("source_id"),
+            source_kind(F.col("tab_name")).alias("kind"), "column_no", "header",
+        ))
     if csv_exports is not None:
-        h = csv_files.file_headers(csv_exports)
-        parts.append(
-            h.select(
-                F.lit(CSV_SOURCE).alias("source"),
-                F.col("file_id").alias("source_id"),
-                source_kind(F.col("file_name")).alias("kind"),
-                "column_no",
-                "header",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(csv_files.file_headers(csv_exports).select(
+            F.lit(CSV_SOURCE).alias("source"), F.col("file_id").alias("source_id"),
+            source_kind(F.col("file_name")).alias("kind"), "column_no", "header",
+        ))
+    return _stacked(parts)
 
 
 def conform_schema(headers: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -96,10 +104,12 @@ def required_columns(aliases: DataFrame) -> DataFrame:
     )
 
 
-def missing_required(headers: DataFrame, bindings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Sources lacking a required column: (source, source_id, kind, target_column)."""
-    sources = headers.select("source", "source_id", "kind").distinct()
-    needed = sources.join(required_columns(aliases), "kind")
+def missing_required(sources: DataFrame, bindings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Sources lacking a required column: (source, source_id, kind, target_column).
+
+    `sources` is a `source_list`, so one without any header is reported too.
+    """
+    needed = sources.select("source", "source_id", "kind").join(required_columns(aliases), "kind")
     return needed.join(
         bindings.select("source", "source_id", "target_column"),
         ["source", "source_id", "target_column"],
@@ -114,9 +124,8 @@ def binding_maps(bindings: DataFrame) -> DataFrame:
     )
 
 
-def usable_sources(bindings: DataFrame, headers: DataFrame, aliases: DataFrame, kind: str) -> DataFrame:
-    """Sources of `kind` binding every required column, with their binding map."""
-    missing = missing_required(headers, bindings, aliases).select("source", "source_id").distinct()
-    kinds = headers.select("source", "source_id", "kind").distinct().where(F.col("kind") == kind)
-    ok = kinds.join(missing, ["source", "source_id"], "left_anti")
-    return ok.join(binding_maps(bindings), ["source", "source_id"])
+def usable_sources(sources: DataFrame, bindings: DataFrame, aliases: DataFrame, *kinds: str) -> DataFrame:
+    """Sources of `kinds` that bind every required column, with their binding map."""
+    own = sources.where(F.col("kind").isin(*kinds))
+    missing = missing_required(own, bindings, aliases).select("source", "source_id").distinct()
+    return own.join(missing, ["source", "source_id"], "left_anti").join(binding_maps(bindings), ["source", "source_id"])

@@ -23,37 +23,54 @@ def base_header_names(raw: Column) -> Column:
     )
 
 
-def unique_header_names(raw: Column) -> Column:
+def _occurrences(names: Column) -> Column:
+    """For each name, how many of the names up to it are equal to it, by one sort of the row."""
+    placed = F.array_sort(F.transform(names, lambda x, i: F.struct(x.alias("name"), i.alias("at"))))
+
+    def step(acc: Column, x: Column) -> Column:
+        n = F.when(acc["name"] == x["name"], acc["n"] + 1).otherwise(F.lit(1))
+        return F.struct(x["name"].alias("name"), n.alias("n"), F.array_append(acc["all"], F.struct(x["at"].alias("at"), n.alias("n"))).alias("all"))
+
+    start = F.struct(F.lit(None).cast("string").alias("name"), F.lit(0).alias("n"), F.array().cast("array<struct<at:int,n:int>>").alias("all"))
+    return F.transform(F.array_sort(F.aggregate(placed, start, step, lambda acc: acc["all"])), lambda x: x["n"])
+
+
+def _label(name: Column, k: Column) -> Column:
+    return F.when(k == 1, name).otherwise(F.concat(name, F.lit("_"), k.cast("string")))
+
+
+def unique_header_names(names: Column, occurrences: Column, labels: Column) -> Column:
     """Make a header row unique, in position order.
 
     The k-th occurrence (k >= 2) of a name becomes `<name>_k`; when that
     still equals an earlier header, k grows until it does not (a first
     occurrence that collides with an earlier generated name is suffixed the
-    same way). This is a left fold over the row, so each header sees the
-    final names of the headers before it.
+    same way). Few rows have such collisions: where the `labels` made from name
+    and occurrence all differ, they are the result, and only other rows are gone
+    through name by name.
     """
-    names = base_header_names(raw)
     n = F.size(names)
 
     def step(acc: Column, i: Column) -> Column:
-        name = F.try_element_at(names, i)
-        seen = F.size(F.filter(F.slice(names, 1, i), lambda x: x == name))
-
-        def label(k: Column) -> Column:
-            return F.when(k == 1, name).otherwise(F.concat(name, F.lit("_"), k.cast("string")))
-
-        free = F.filter(F.sequence(seen, seen + n), lambda k: ~F.array_contains(acc, label(k)))
-        return F.array_append(acc, label(F.try_element_at(free, F.lit(1))))
+        name, seen = F.get(names, i), F.get(occurrences, i)
+        free = F.filter(F.sequence(seen, seen + n), lambda k: ~F.array_contains(acc, _label(name, k)))
+        found = F.when(F.array_contains(acc, F.get(labels, i)), _label(name, F.get(free, F.lit(0)))).otherwise(F.get(labels, i))
+        return F.array_append(acc, found)
 
-    empty = F.array().cast("array<string>")
-    return F.when(n > 0, F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), empty, step)).otherwise(empty)
+    one_by_one = F.aggregate(F.sequence(F.lit(0), F.greatest(n, F.lit(1)) - 1), F.array().cast("array<string>"), step)
+    return F.when(F.size(F.array_distinct(labels)) == n, labels).otherwise(one_by_one)
 
 
 def with_headers(grids: DataFrame) -> DataFrame:
     """Non-empty grids with `raw_headers` (the first row) and unique `headers`."""
     g = grids.where(F.size("cell_rows") > 0)
     raw = F.coalesce(F.try_element_at(F.col("cell_rows"), F.lit(1)), F.array().cast("array<string>"))
-    return g.withColumn("raw_headers", raw).withColumn("headers", unique_header_names(F.col("raw_headers")))
+    named = g.withColumn("raw_headers", raw).withColumn("_names", base_header_names(F.col("raw_headers")))
+    # Each step is a column of its own, so that going through the names doesn't repeat it.
+    counted = named.withColumn("_occurrences", _occurrences(F.col("_names")))
+    labelled = counted.withColumn("_labels", F.zip_with("_names", "_occurrences", _label))
+    unique = unique_header_names(F.col("_names"), F.col("_occurrences"), F.col("_labels"))
+    return labelled.withColumn("headers", unique).drop("_names", "_occurrences", "_labels")
 
 
 def header_cells(grids: DataFrame) -> DataFrame:
