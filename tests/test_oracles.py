@@ -9,9 +9,9 @@ import os
 import pytest
 from compare import assert_same
 
-from turnout.plans import audience, canonical, columns, engagement, events, profile, quality, reports, trends
+from turnout.plans import audience, canonical, columns, engagement, events, history, profile, quality, reports, trends
 
-MODULES = (canonical, columns, audience, events, trends, profile, quality, reports, engagement)
+MODULES = (canonical, columns, audience, events, trends, profile, quality, reports, engagement, history)
 
 PAIRS = [
     (name[: -len("_SQL")].lower(), module)
