@@ -228,10 +228,11 @@ def volunteer_rows_from_cells(rows: DataFrame, pad_blank: bool, tie_columns: tup
     return rows.select(*cols, *tie_columns)
 
 
-def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, str], unwrap: bool = False) -> DataFrame:
+def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, str], unwrap: bool = False, *carried: str) -> DataFrame:
     """Canonical order rows from bound source rows; the TOTALS rule applies where order_id is bound.
 
-    `unwrap` also reads dates that are wrapped numbers.
+    `unwrap` also reads dates that are wrapped numbers. The cells of the target
+    columns named in `carried` are added as they are.
     """
     def cell(target: str) -> Column:
         return bound_cell(F.col("cells"), F.col("columns"), target, pad_blank)
@@ -244,4 +245,5 @@ def orders_from_cells(rows: DataFrame, pad_blank: bool, id_columns: tuple[str, s
         *event_columns(
             cell("event_name"), F.col("_event_date"), cell("participant_email"), cell("participant_count")
         ),
+        *[cell(c).alias(c) for c in carried],
     )

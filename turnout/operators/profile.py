@@ -167,3 +167,23 @@ def data_quality_metrics(volunteers: DataFrame, events: DataFrame) -> DataFrame:
         ).alias("missing_participant_email_pct")
     )
     return side_by_side(v, e)
+
+
+def skill_supply_by_cause(volunteers: DataFrame, active: DataFrame, rules: Sequence[RoleRule]) -> DataFrame:
+    """Volunteers, and active ones, per cause, skill area and role.
+
+    Each person counts once for each pair of a cause and a skill that they list,
+    however often an answer repeats them. `active` has the active volunteers'
+    emails. The pairs are made within a person's own row, and counted before they
+    are shuffled.
+    """
+    answers = classified_volunteers(volunteers, rules).select(
+        "volunteer_email", F.col("role_category").alias("role"),
+        F.array_distinct(multiselect_tokens(F.col("nonprofit_interest"))).alias("causes"),
+        F.array_distinct(multiselect_tokens(F.col("domain"))).alias("skills"),
+    )
+    flagged = answers.join(active.select("volunteer_email", F.lit(1).alias("active")), "volunteer_email", "left")
+    pairs = flagged.select("role", "active", "skills", F.explode("causes").alias("cause")).select(
+        "cause", F.explode("skills").alias("skill"), "role", "active")
+    return pairs.groupBy("cause", "skill", "role").agg(
+        F.count(F.lit(1)).alias("volunteers"), F.count("active").alias("active_volunteers"))

@@ -102,13 +102,13 @@ EXTERNAL_ATTENDEES_SQL = sqltext.with_canonical(
     "FROM P WHERE is_attendee AND NOT is_registered"
 )
 
-ACTIVE_VOLUNTEERS_SQL = sqltext.with_canonical(
-    f"""
+ACTIVE_VOLUNTEERS_QUERY = f"""
 SELECT v.volunteer_email, max(e.event_date) AS latest_event_date
 FROM V v JOIN E e ON e.participant_email = v.volunteer_email
 GROUP BY 1
 HAVING max(e.event_date) >= {_CUTOFF}"""
-)
+
+ACTIVE_VOLUNTEERS_SQL = sqltext.with_canonical(ACTIVE_VOLUNTEERS_QUERY)
 
 DISTINCT_ATTENDANCE_SQL = sqltext.with_canonical(
     """

@@ -8,6 +8,7 @@ from turnout.functions.profile import load_role_rules
 from turnout.operators import profile as ops
 from turnout.operators.prepare import VOLUNTEER_COLUMNS
 from turnout.plans import sqltext
+from turnout.plans.audience import ACTIVE_VOLUNTEERS_QUERY, SNAPSHOT_AS_OF, active_volunteers
 from turnout.plans.canonical import events, volunteers
 from turnout.sources.tables import ROLE_RULES, read_table
 
@@ -22,6 +23,12 @@ def classify_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.classify_role(volunteers(spark, data_dir, "current_role"), role_rules(spark, data_dir))
 
 
+def skill_supply_by_cause(spark: SparkSession, data_dir: str, as_of: str | None = SNAPSHOT_AS_OF) -> DataFrame:
+    """Volunteers and active volunteers per cause, skill area and role, to match supply with need."""
+    v = volunteers(spark, data_dir, "domain", "nonprofit_interest", "current_role")
+    return ops.skill_supply_by_cause(v, active_volunteers(spark, data_dir, as_of), role_rules(spark, data_dir))
+
+
 def top_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common standardised roles."""
     roles = ops.classify_role(volunteers(spark, data_dir, "current_role"), role_rules(spark, data_dir))
@@ -184,3 +191,19 @@ SELECT coalesce((SELECT avg(CASE WHEN {sqltext.placeholder('current_role')} THEN
        coalesce((SELECT avg(CASE WHEN participant_email IS NULL THEN 1.0 ELSE 0.0 END) FROM E), 0.0)::DOUBLE
          AS missing_participant_email_pct"""
 )
+
+
+def _token_list(x: str) -> str:
+    token = sqltext.strip("t")
+    return (f"list_distinct(list_transform(string_split(coalesce({x}, 'Unknown'), ','), "
+            f"lambda t: CASE WHEN {token} IN ('', 'nan') THEN 'Unknown' ELSE {token} END))")
+
+
+SKILL_SUPPLY_BY_CAUSE_SQL = sqltext.with_canonical(_ROLES + f""",
+active AS ({ACTIVE_VOLUNTEERS_QUERY}),
+causes AS (SELECT volunteer_email, unnest({_token_list("nonprofit_interest")}) AS cause FROM V),
+skills AS (SELECT volunteer_email, unnest({_token_list("domain")}) AS skill FROM V)
+SELECT cause, skill, role_category AS role, count(*) AS volunteers, count(active.volunteer_email) AS active_volunteers
+FROM causes JOIN skills USING (volunteer_email) JOIN roles USING (volunteer_email)
+LEFT JOIN active ON active.volunteer_email = causes.volunteer_email
+GROUP BY ALL""")

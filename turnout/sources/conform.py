@@ -129,3 +129,57 @@ def usable_sources(sources: DataFrame, bindings: DataFrame, aliases: DataFrame,
     own = sources.where(F.col("kind").isin(*kinds))
     missing = missing_required(own, bindings, aliases).select("source", "source_id").distinct()
     return own.join(missing, ["source", "source_id"], "left_anti").join(binding_maps(bindings), ["source", "source_id"])
+
+
+def choose_sources(usable: DataFrame, kinds: tuple[str, ...] = (VOLUNTEERS, ORDERS), preferred: tuple[str, ...] = (GRID_SOURCE, CSV_SOURCE)) -> DataFrame:
+    """One source for each of `kinds`, all of the first table in `preferred` that has them all.
+
+    `usable` is the result of `usable_sources`. The newest source of a kind wins,
+    ties going to the greater id. The result has one row for each kind, or none
+    where no table has a usable source of every kind.
+    """
+    newest = usable.groupBy("source", "kind").agg(F.max_by(F.struct("source_id", "columns"), F.struct("taken_at", "source_id")).alias("best"))
+    tables = newest.groupBy("source").agg(F.collect_list(F.struct("kind", "best.source_id", "best.columns")).alias("picks"))
+    order = F.array_position(F.array(*[F.lit(t) for t in preferred]), F.col("source"))
+    first = tables.where(F.size("picks") == len(kinds)).agg(F.min_by(F.struct("source", "picks"), order).alias("chosen"))
+    return first.select("chosen.source", F.explode("chosen.picks").alias("pick")).select("source", "pick.*")
+
+
+def explain_choice(sources: DataFrame, missing: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every source that could have been chosen, and why it was or wasn't.
+
+    kind, source, source_id, taken_at, outcome. Where no choice was possible, the
+    outcome of each begins with `error`, so the rows name all that was tried.
+    """
+    lacks = missing.groupBy("source", "source_id").agg(F.array_join(F.array_sort(F.collect_set("target_column")), ", ").alias("lacks"))
+    picked = chosen.select("source", "source_id", F.lit(True).alias("used"))
+    table = chosen.select(F.col("source").alias("table"), F.explode(F.array(F.lit(GRID_SOURCE), F.lit(CSV_SOURCE))).alias("source")).distinct()
+    known = (sources.join(lacks, ["source", "source_id"], "left").join(picked, ["source", "source_id"], "left")
+             .join(table, "source", "left"))
+    usable = known.where(F.col("lacks").isNull()).groupBy("source").agg(F.collect_set("kind").alias("kinds"))
+    reason = (
+        F.when(F.col("used"), F.lit("used"))
+        .when(F.col("lacks").isNotNull(), F.concat(F.lit("lacks "), F.col("lacks")))
+        .when(F.size("kinds") < 2, F.lit("usable, but its table has no usable source of the other kind"))
+        .when(F.col("source") == F.col("table"), F.lit("usable, but older than the one used"))
+        .otherwise(F.lit("usable, but not needed"))
+    )
+    return known.join(usable, "source", "left").select(
+        "kind", "source", "source_id", "taken_at",
+        F.when(F.col("table").isNull(), F.concat(F.lit("error, nothing to use: "), reason)).otherwise(reason).alias("outcome"),
+    )
+
+
+def profile_column_sources(usable: DataFrame, bindings: DataFrame) -> DataFrame:
+    """For each usable sign-up source, the header behind industry and tools, and where another answer stands in."""
+    def header(target: str) -> Column:
+        return F.max(F.when(F.col("target_column") == target, strip(F.col("header"))))
+
+    found = bindings.groupBy("source", "source_id").agg(header("industry").alias("industry"), header("tools").alias("tools"))
+    return usable.select("source", "source_id").join(found, ["source", "source_id"]).select(
+        "source", "source_id",
+        F.coalesce("industry", F.lit("Unavailable")).alias("industry_source"),
+        F.coalesce(F.col("industry") == "Employer", F.lit(False)).alias("industry_fallback_used"),
+        F.coalesce("tools", F.lit("Domain of Expertise (fallback)")).alias("tools_source"),
+        F.col("tools").isNull().alias("tools_fallback_used"),
+    )
