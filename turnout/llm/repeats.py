@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,14 +160,16 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     gone = written(repeated_windows(keyed, window).groupBy("id", "key").agg(F.collect_set(F.struct("at", "n")).alias("gone")))
     # Texts that lose nothing stay where they are; only the others meet what they lose.
     losing = docs.sparkSession.sparkContext.broadcast(membership(gone.select(F.xxhash64("id", "key").alias("row"))))
-    loses = F.pandas_udf(lambda rows: pd.Series(is_member(losing.value, rows.to_numpy().view(np.uint64))), "boolean")(F.xxhash64("id", "key"))
-    whole = keyed.where(~loses).withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType))
-    cut = keyed.where(loses).join(gone, ["id", "key"], "left")
+
+    def pick(batches: Iterator[pa.RecordBatch], loses: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_member(losing.value, batch.column("row").to_numpy().view(np.uint64)) == loses))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("gone")):
+            lost = batch.column("gone") if "gone" in batch.schema.names else pa.nulls(len(batch))
+            for text, gone in zip(batch.column("text").to_pylist(), lost):
                 words = (text or "").encode().split()
                 n = len(words)
                 if gone.is_valid:
@@ -180,5 +181,8 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out))] if out else [batch.column("doc_id"), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.string(), pa.string()))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
-    return (whole.unionByName(cut).select("doc_id", "text", "gone")
-            .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"))
+    result = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
+    rows = keyed.withColumn("row", F.xxhash64("id", "key"))
+    whole = rows.mapInArrow(lambda batches: keep(pick(batches, False)), result)
+    cut = rows.mapInArrow(lambda batches: pick(batches, True), rows.schema).join(gone, ["id", "key"], "left")
+    return whole.unionByName(cut.select("doc_id", "text", "gone").mapInArrow(keep, result))
