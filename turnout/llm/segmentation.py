@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Words that a worker looks up before it drops those that it hasn't met lately.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 _FIRST_SPACE = re.compile("(?<! ) ")
 
