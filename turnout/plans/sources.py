@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.prepare import orders_from_cells, volunteers_from_cells
-from turnout.sources import conform, csv_files, grids
+from turnout.sources import conform, csv_files, grids, large_csv
 from turnout.sources.tables import CSV_EXPORTS, HEADER_ALIASES, SHEET_GRIDS, read_raw, read_table
 
 
@@ -107,6 +107,27 @@ def csv_orders_from(csv_exports: DataFrame, aliases: DataFrame) -> DataFrame:
     return orders_from_cells(rows, pad_blank=False, id_columns=("file_id", "record_no"))
 
 
+def _large_csv_rows(spark: SparkSession, path: str, aliases: DataFrame, kind: str) -> DataFrame:
+    """Records of the usable CSV files of one kind under `path`, each file read by many tasks."""
+    headers, rows = large_csv.csv_rows(spark, path)
+    named = headers.select(F.lit(conform.CSV_SOURCE).alias("source"), F.col("file_id").alias("source_id"),
+                           conform.source_kind(F.col("file_name")).alias("kind"), F.col("exported_at").alias("taken_at"), "header_cells")
+    cells = named.select("source", "source_id", "kind", F.posexplode("header_cells").alias("_pos", "header")).withColumn(
+        "column_no", (F.col("_pos") + 1).cast("int"))
+    chosen = conform.usable_sources(named.drop("header_cells"), conform.conform_schema(cells, aliases), aliases, kind)
+    return rows.join(chosen.select(F.col("source_id").alias("file_id"), "columns"), "file_id")
+
+
+def large_csv_volunteers(spark: SparkSession, path: str, aliases: DataFrame) -> DataFrame:
+    """Canonical volunteers from the sign-up CSV files under `path`, however large each is."""
+    return volunteers_from_cells(_large_csv_rows(spark, path, aliases, conform.VOLUNTEERS), pad_blank=False, tie_columns=("file_id", "record_no"))
+
+
+def large_csv_orders(spark: SparkSession, path: str, aliases: DataFrame) -> DataFrame:
+    """Canonical order rows from the ticket-order CSV files under `path`, however large each is."""
+    return orders_from_cells(_large_csv_rows(spark, path, aliases, conform.ORDERS), pad_blank=False, id_columns=("file_id", "record_no"))
+
+
 def grid_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical volunteers from every usable sign-up grid, one row per email across grids."""
     return grid_volunteers_from(_grids(spark, data_dir), _aliases(spark, data_dir))

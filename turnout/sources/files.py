@@ -9,8 +9,7 @@
 
 Ids are a 64-bit hash of the file path, so they are stable across runs, and
 the modification time stands in for the export or fetch time. Many files
-read in parallel; one very large file is one task, as with any whole-file
-format.
+read in parallel, each by one task; `large_csv` splits single large CSV files.
 """
 
 from __future__ import annotations
@@ -30,15 +29,19 @@ def _file_name() -> Column:
     return F.url_decode(F.col("_metadata.file_name"))
 
 
-def csv_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV export files under `path` as one row per file with its whole text."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
+def file_columns() -> list[Column]:
+    """file_id, file_name and exported_at of the file that a row was read from."""
+    return [
         _file_id(F.col("_metadata.file_path")).alias("file_id"),
         _file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        F.col("value").alias("body"),
-    )
+    ]
+
+
+def csv_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV export files under `path` as one row per file with its whole text."""
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(*file_columns(), F.col("value").alias("body"))
 
 
 def sheet_grid_files(spark: SparkSession, path: str) -> DataFrame:
