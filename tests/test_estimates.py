@@ -68,3 +68,33 @@ def test_quantiles_within_rank_bound(tables):
         assert ranks, got
         slack = max(1, 0.01 * m)
         assert min(abs(r - frac * m) for r in ranks) <= slack
+
+
+def test_yearly_reach_from_monthly_summaries(tables):
+    v, e = tables
+    months = {}
+    for r in e.where("event_month is not null and participant_email is not null").select("event_month", "participant_email").distinct().collect():
+        months.setdefault(r.event_month.year * 12 + r.event_month.month, set()).add(r.participant_email)
+    known = {r[0] for r in v.select("volunteer_email").collect()}
+
+    def people(first, last):
+        return set().union(*(months.get(m, ()) for m in range(first, last + 1)))
+
+    got = approx.rolling_reach(approx.monthly_reach(v, e)).collect()
+    assert len(got) == len(months)
+    for r in got:
+        month = r.event_month.year * 12 + r.event_month.month
+        now, before = people(month - 11, month), people(month - 23, month - 12)
+        for estimate, exact, base in ((r.audience_est, now, now), (r.previous_audience_est, before, before),
+                                      (r.returning_est, now & before, now | before), (r.registered_est, now & known, now)):
+            assert abs(estimate - len(exact)) <= 0.03 * len(base)
+
+
+def test_sketches_past_their_size_stay_within_three_percent(spark):
+    # Made-up buyers: 200,000 a month, half of them new each month.
+    rows = spark.range(3).selectExpr("explode(sequence(id * 100000, id * 100000 + 199999)) AS n", "id AS m").selectExpr(
+        "add_months(date'2024-12-01', int(m)) AS event_month", "concat('p', n) AS participant_email")
+    known = spark.range(0, 400000, 4).selectExpr("concat('p', id) AS volunteer_email")
+    last = approx.rolling_reach(approx.monthly_reach(known, rows), months=1).orderBy("event_month").collect()[-1]
+    for estimate, exact, base in ((last.audience_est, 2e5, 2e5), (last.returning_est, 1e5, 3e5), (last.registered_est, 5e4, 2e5)):
+        assert abs(estimate - exact) <= 0.03 * base

@@ -9,7 +9,7 @@ fixed by a counter budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.text import canonical_category
@@ -99,3 +99,46 @@ def approx_top_employers(
     summaries = cats.mapInPandas(misra_gries, schema="category string, count_est bigint")
     merged = summaries.groupBy("category").agg(F.sum("count_est").cast("bigint").alias("count_est"))
     return merged.orderBy(F.col("count_est").desc(), F.col("category").asc()).limit(k)
+
+
+# Base-2 logarithm of the entries that a theta sketch keeps. Its standard error is
+# 1 / sqrt(2^15), about 0.6%, and it takes at most 256 KiB.
+THETA_LG_ENTRIES = 15
+
+
+def monthly_reach(volunteers: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per event month with two sketches of its buyers: all (`audience`) and those who are `registered`.
+
+    The sketches of any months combine into one of the whole period, so these
+    rows are all that later estimates need.
+    """
+    seen = events.where(F.col("event_month").isNotNull() & F.col("participant_email").isNotNull()).select(
+        "event_month", F.col("participant_email").alias("email")).distinct()
+    known = volunteers.select(F.col("volunteer_email").alias("email"), F.lit(True).alias("known"))
+    own = F.when(F.col("known"), F.col("email"))
+    return seen.join(known, "email", "left").groupBy("event_month").agg(
+        F.theta_sketch_agg("email", THETA_LG_ENTRIES).alias("audience"),
+        F.theta_sketch_agg(own, THETA_LG_ENTRIES).alias("registered"))
+
+
+def rolling_reach(monthly: DataFrame, months: int = 12) -> DataFrame:
+    """For each month of `monthly_reach`, estimates over the `months` that end with it and those before them.
+
+    audience_est, previous_audience_est, returning_est (buyers in both periods)
+    and registered_est. Months without events are empty. The windows here see one
+    row per month.
+    """
+    number = F.year("event_month") * 12 + F.month("event_month")
+
+    def period(sketch: str, first: int, last: int) -> Column:
+        return F.theta_union_agg(sketch, THETA_LG_ENTRIES).over(Window.orderBy("number").rangeBetween(first, last))
+
+    def size(sketch: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+    periods = monthly.withColumn("number", number).select(
+        "event_month", period("audience", 1 - months, 0).alias("now"), period("audience", 1 - 2 * months, -months).alias("before"),
+        period("registered", 1 - months, 0).alias("registered"))
+    return periods.select(
+        "event_month", size(F.col("now")).alias("audience_est"), size(F.col("before")).alias("previous_audience_est"),
+        size(F.theta_intersection("now", "before")).alias("returning_est"), size(F.col("registered")).alias("registered_est"))
