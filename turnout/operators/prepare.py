@@ -70,8 +70,8 @@ def volunteer_columns(
     ]
 
 
-def volunteer_rows(signups: DataFrame) -> DataFrame:
-    """Clean every sign-up row (no deduplication): canonical columns plus row_id.
+def volunteer_rows(signups: DataFrame, *raw: str) -> DataFrame:
+    """Clean every sign-up row (no deduplication): canonical columns plus row_id and those named in `raw`.
 
     The sign-up export has no industry or tools question: industry copies
     the employer answer and tools the domain answer (recorded as metadata).
@@ -87,12 +87,12 @@ def volunteer_rows(signups: DataFrame) -> DataFrame:
     )
     industry_meta = {"source_column": INDUSTRY_SOURCE, "fallback": True}
     tools_meta = {"source_column": TOOLS_SOURCE, "fallback": True}
-    rows = dated.select(*cols, F.col("row_id").cast("bigint").alias("row_id"))
+    rows = dated.select(*cols, F.col("row_id").cast("bigint").alias("row_id"), *raw)
     return rows.select(
         *[F.col(c) for c in VOLUNTEER_COLUMNS if c not in ("industry", "tools")],
         F.col("industry").alias("industry", metadata=industry_meta),
         F.col("tools").alias("tools", metadata=tools_meta),
-        "row_id",
+        "row_id", *raw,
     )
 
 
