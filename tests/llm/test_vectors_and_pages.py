@@ -1,6 +1,9 @@
 """Vector links against all pairs, and the text of small pages."""
 
+import time
+
 import numpy as np
+import pytest
 
 from turnout.llm import pages, vectors
 
@@ -64,3 +67,21 @@ def test_few_different_vectors_link_with_their_copies(spark):
         table = [(k, [float(c == k % different) for c in range(64)]) for k in range(30)]
         got = vectors.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>")).collect()
         assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(k, 30 // different - 1, k % different) for k in range(30)}
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<p title=don't>one</p><p class='a>b'>two", "one\n\ntwo"),
+    ("<li>item</li><p>after</p>", "- item\n\nafter"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab     c\n1   2  3"),
+    ("<p>kept</p><a href='never closed><p>gone", "kept"),
+    ("a < b and 5 <6 <", "a < b and 5 <6 <"),
+])
+def test_broken_pages_are_read_as_shown(page, text):
+    assert pages.render_page(page) == text
+
+
+def test_unclosed_tags_take_no_long_time():
+    for part in ("<a x='", "<a x=\"y", "<a ", "<div>", "</a x='", "<!--", "<a x='>"):
+        began = time.monotonic()
+        pages.render_page("start" + part * (1_000_000 // len(part)))
+        assert time.monotonic() - began < 10, part

@@ -15,7 +15,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<?[^<]+|<", re.S)
+# Comments, declarations, tags, a tag that never ends, and text. Quotes only count after an equals sign.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|=(?!\s*[\"'])|[^>=]++)*+)>"
+                    r"|(</?[a-zA-Z].*)|<?[^<]+|<", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _UNQUOTED_END = re.compile(r"=\s*[^\s\"']*\Z")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
@@ -107,9 +109,10 @@ def attributes_of(text: str) -> dict[str, str]:
 
 
 class _Flow:
-    """Text of one block context: collapses blanks and keeps the wider of two margins."""
+    """Text of one block context: collapses blanks and keeps the wider of two margins. A cell's may span columns."""
 
-    def __init__(self):
+    def __init__(self, span: int = 1):
+        self.span = span
         self.parts, self.margin, self.blank, self.mark = [], 0, False, ""
 
     def block(self, lines: int) -> None:
@@ -192,7 +195,7 @@ class _Page:
             self.lists.append([tag, 0])
         elif tag == "li":
             if not self.lists:
-                self.lists.append(["ul", 0])
+                self.lists.append(["loose", 0])  # ends with the item
             self.lists[-1][1] += 1
             flow.mark = f"{self.lists[-1][1]}. " if self.lists[-1][0] == "ol" else "- "
         elif tag == "table":
@@ -202,7 +205,8 @@ class _Page:
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.flows.append(_Flow())
+            span = attributes_of(attributes).get("colspan", "")
+            self.flows.append(_Flow(min(int(span), 1000) if re.fullmatch("[1-9][0-9]{0,5}", span) else 1))
 
     def unseen_by(self, tag: str, attributes: str) -> bool:
         found = attributes_of(attributes)
@@ -227,12 +231,13 @@ class _Page:
             if not shown:
                 continue
             if tag in ("td", "th") and self.tables and len(self.flows) > 1:
-                self.tables[-1][-1].append("".join(self.flows.pop().parts))
+                cell = self.flows.pop()
+                self.tables[-1][-1] += ["".join(cell.parts), *[""] * (cell.span - 1)]
             elif tag == "table" and self.tables:
                 rows = _table(self.tables.pop())
                 if rows.strip():
                     self.flows[-1].text(rows, self.indent(), exact=True)
-            if tag in ("ul", "ol", "menu") and self.lists:
+            if self.lists and (tag in ("ul", "ol", "menu") or tag == "li" and self.lists[-1][0] == "loose"):
                 self.lists.pop()
             if tag in SPACED or tag in LINED:
                 self.flows[-1].block(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
@@ -247,6 +252,8 @@ def render_page(source: str) -> str:
     while at < len(source):
         token = _TOKEN.match(source, at)
         at = token.end()
+        if token[4]:
+            break
         if token[2]:
             tag = token[2].lower()
             if token[1]:
@@ -278,8 +285,8 @@ def render_page(source: str) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """`pages` with the visible text of `html` as `text`, in place of any such column.
 
-    A null page has null text. Tags that are cut off or closed in the wrong
-    order never fail; what follows is read as a browser would.
+    A null page has null text. Tags closed in the wrong order never fail; what
+    follows is read as a browser would. A tag that never ends is the end of the page.
     """
     pages = pages.drop("text")
 
