@@ -62,6 +62,10 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         fixed = np.where(stretch == k, np.uint64(0), placed)
         out[:, k] = mix(np.add.reduceat(fixed, heads) + (count * 8 + k).astype(np.uint64) * _ORDER) | np.uint64(1)
     out[count < DEPTH + LEAST_REST, :STRETCHES] = 0
+    # Without a word of its own a line says nothing but its fields, such as a row of numbers.
+    fixed = np.concatenate([[0], np.cumsum(hashes != 1)])
+    ends = np.append(heads, len(starts))[1:]
+    out[fixed[ends] == fixed[heads]] = 0
     return text[heads], line[heads], out
 
 
