@@ -19,6 +19,8 @@ from turnout.llm.storage import written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; others and texts without letters go."""
     models = languages.train_letter_models(docs)
+    if models is None:
+        raise ValueError("no document has a language label, so no language can be told from another")
     return languages.identify_languages(docs, models).where("not rejected").select(*docs.columns)
 
 

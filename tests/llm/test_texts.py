@@ -176,6 +176,19 @@ def test_lines_of_one_template_go_and_copies_stay(spark):
     assert templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_of_numbers_stay_and_repeated_notices_go(spark):
+    # Invented tables: unlike rows of numbers in unlike documents, each with one notice.
+    texts = [f"{invented_line(k)}\n" + "\n".join(" ".join(str(k * 37 + n * m) for m in range(12)) for n in range(3)) + "\nall rights to these 12 figures are free" for k in range(15)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in templates.drop_recurring_lines(docs).collect()) == [(k, t.rsplit("\n", 1)[0]) for k, t in enumerate(texts)]
+
+
+def test_components_may_have_negative_ids(spark):
+    # Invented copies.
+    docs = spark.createDataFrame([(-5, "one two three four five six"), (3, "one two three four five six"), (-1, "other words")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in overlaps.link_overlapping(docs).collect()} == {-5: -5, 3: -5, -1: -1}
+
+
 def invented_line(*name):
     """Twelve made-up words without digits, the same for the same name."""
     return " ".join("".join(chr(97 + b % 26) for b in hashlib.sha256(repr((*name, n)).encode()).digest()[:6]) for n in range(12))

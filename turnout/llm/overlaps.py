@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm.components import components
 from turnout.llm.storage import is_member, membership, written
-from turnout.llm.words import hash_spans, hash_windows, lower, mix, slices, text_bytes, word_spans
+from turnout.llm.words import SLICE_BYTES, hash_spans, hash_windows, lower, mix, slices, text_bytes, word_spans
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -152,14 +152,16 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
     limit = 1 - percent / 100
     loose = (centres.where("not linked").join(reach.toDF("node", "reach_a"), "node").join(reach.toDF("centre", "reach_b"), "centre")
              .where(f"reach_a + reach_b > 0 and apart <= reach_a + reach_b + {limit} + 1e-9").select(F.col("node").alias("one"), F.col("centre").alias("two"), F.col("apart").alias("between")))
-    members = (_both(open_, "shingle").where("a.root <> b.root and " + _MAY_LINK.format(a="a", b="b", percent=percent))
-               .join(loose, (F.col("a.centre") == F.col("one")) & (F.col("b.centre") == F.col("two")))
+    # Centres that are close enough come first, so sets only meet where their centres allow a link.
+    members = (open_.join(loose, F.col("centre") == F.col("one")).alias("a")
+               .join(open_.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.two") == F.col("b.centre")))
+               .where("a.root <> b.root and " + _MAY_LINK.format(a="a", b="b", percent=percent))
                .where(f"between <= a.apart + b.apart + {limit} + 1e-9")
                .select(F.col("a.node").alias("node"), F.col("b.node").alias("centre")).distinct())
     more = _compare(members, sets, percent).unionByName(centres).where("linked").select("node", "centre")
     found = components(near.select("node", "centre").union(more))
 
-    classes = rows.select("id", "node").join(found, "node").groupBy("root").agg(F.min(F.when(F.col("id") >= 0, F.col("id"))).alias("least"))
+    classes = rows.select("doc_id", "node").join(found, "node").groupBy("root").agg(F.min("doc_id").alias("least"))
     sets_found = found.join(classes, "root").select("node", "least")
     own = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("own"))
     return (rows.select("doc_id", "node", "n", "text_key").join(own, "node", "left").join(sets_found, "node", "left")
@@ -179,7 +181,7 @@ def _both(table: DataFrame, key: str) -> DataFrame:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Sets]]:
     for batch in batches:
-        for lo, hi in slices(batch.column("text")):
+        for lo, hi in slices(batch.column("text"), SLICE_BYTES // 2):  # sets take more room than words
             part = batch.slice(lo, hi - lo)
             yield part, _Sets(part.column("id").to_numpy(), part.column("text"))
 
