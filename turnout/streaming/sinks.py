@@ -7,11 +7,17 @@ overwritten; a batch replayed after a failure writes the same rows again
 under a new attempt, and since the current table is the latest version of
 each key by batch id, identical replays change nothing (idempotent). A failed
 attempt leaves only Spark's hidden temporary folder, which readers skip.
+
+`compact` keeps reading fast as batches pile up: it writes the table as it
+stood after some batch as a snapshot below `_snapshots/`, and readers then take
+the newest snapshot and the batches after it. Older files can be archived at
+any time by whoever owns the storage.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+SNAPSHOTS = "_snapshots"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,13 +63,56 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _numbered(spark: SparkSession, pattern: str) -> dict[int, str]:
+    """Paths that match `pattern`, by the batch number in their `batch_id=<n>` or `through=<n>` folder."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+    paths = [status.getPath().toString() for status in found]
+    return {int(re.match(rf".*/(?:{BATCH_COLUMN}|through)=(\d+)", path)[1]): path for path in paths}
+
+
+def _versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Row versions with their batch: the newest finished snapshot, and all batches after it (and `before` another).
+
+    None if the snapshot already has every batch before `before`.
+    """
+    finished = _numbered(spark, f"{path}/{SNAPSHOTS}/through=*/attempt=*/_SUCCESS")
+    through = max(finished, default=-1)
+    later = [p for n, p in _numbered(spark, f"{path}/{BATCH_COLUMN}=*").items() if n > through and (before is None or n < before)]
+    if before is not None and not later:
+        return None
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").option("basePath", path)
+    rows = log.parquet(*later or [path]).drop(ATTEMPT_COLUMN)
+    if through < 0:
+        return rows
+    return rows.unionByName(spark.read.schema(rows.schema).parquet(finished[through].rpartition("/")[0]))
+
+
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest batch that wrote it, and that batch."""
+    values = [F.col(c) for c in versions.columns if c not in keys]
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v")).select(*keys, "_v.*")
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The current keyed table: each key's row from the latest batch that wrote it.
 
     With no keys the table has one row: the latest batch's.
     """
-    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").parquet(path)
-    values = [c for c in log.columns if c not in tuple(keys) + (BATCH_COLUMN, ATTEMPT_COLUMN)]
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_v")
-    best = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
-    return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest(_versions(spark, path, schema), keys).drop(BATCH_COLUMN)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
+    """Write a snapshot of the keyed table, and return the last batch in it (None: nothing new to cover).
+
+    It may run beside the stream. The latest batch is left out, as it may still
+    be written; a batch begins only when all before it are complete. A snapshot
+    counts once Spark has marked it as finished, so a job that stops halfway
+    changes nothing. Only the last snapshot and the batches after it are read.
+    """
+    newest = max(_numbered(spark, f"{path}/{BATCH_COLUMN}=*"), default=0)
+    versions = _versions(spark, path, schema, before=newest)
+    if versions is None:
+        return None
+    _latest(versions, keys).write.parquet(f"{path}/{SNAPSHOTS}/through={newest - 1}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+    return newest - 1
