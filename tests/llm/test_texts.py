@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from turnout.llm import contexts, languages, mixing, overlaps, repeats, segmentation, sketches, templates
 
@@ -130,22 +131,24 @@ def test_segmentations_are_the_best_of_all(documents, empty):
     back = segmentation.decode_ids(got.withColumn("ids", F.col("segmentations")[0]["ids"]), model)
     assert back.where("decoded = coalesce(text, '')").count() == documents.count()
     with open(model, "rb") as file:
-        lattice = segmentation.PieceLattice(file.read(), 3)
+        proto = file.read()
+    lattice, pieces = segmentation.PieceLattice(proto, 3), SentencePieceProcessor(model_proto=proto)
+    scores = {pieces.id_to_piece(i).replace("▁", " "): pieces.get_score(i) for i in range(pieces.vocab_size()) if not pieces.is_byte(i) and not pieces.is_control(i)}
+    raw = min(scores.values()) - 10
 
-    def every(text, node=None):
+    def every(text):
         if not text:
             return [0.0]
-        out, node = [], lattice.trie
-        for k, char in enumerate(text):
-            node = node.get(char)
-            if node is None:
-                break
-            if "" in node:
-                out += [node[""][1] + rest for rest in every(text[k + 1:])]
-        return out
-
-    for text in ("the cat", "in,on it", "ed.  x", " lead", "x "):
-        assert [score for score, _ in lattice.segment(text)] == sorted(every(" " + text), reverse=True)[:3]
+        alone = [] if text[0] in scores else [(raw * len(text[0].encode()), 1)]
+        firsts = alone + [(scores[text[:k]], k) for k in range(1, len(text) + 1) if text[:k] in scores]
+        return [score + rest for score, k in firsts for rest in every(text[k:])]
+
+    # Made-up texts; the last ones have characters that are no pieces.
+    texts = ["the cat", "in,on it", "ed.  x", " lead", "x ", "a\nb", "", "\0", "é▁😀 z"]
+    for text, found in zip(texts, lattice.segment(texts)):
+        want = sorted(every(" " + text), reverse=True)[:3] if text else [0.0]
+        assert len(found) == len(want) and all(math.isclose(score, best, rel_tol=1e-9) for (score, _), best in zip(found, want))
+        assert segmentation._decode(lattice.bytes_of, found[0][1]) == text
 
 
 def test_fingerprints_tell_how_much_two_versions_share(documents, empty):
