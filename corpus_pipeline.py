@@ -40,13 +40,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, to the nearest whole number."""
+    """Documents as often as the mix takes them, to the nearest whole number.
+
+    Each file holds a random share of the documents in the order of the mix, so
+    that the sources stay near their targets throughout.
+    """
     taken = (mixing.taken_words(docs).where("size > 0").groupBy("doc_id", "text_hash")
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__times"))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__times"),
+                  F.min("first_slot").alias("__first"), F.max("last_slot").alias("__last"))
              .where("__times > 0").withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"}))
     return (docs.withColumn("__key", F.xxhash64("text"))
             .join(taken, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__hash")))
-            .withColumn("__turn", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns))
+            .withColumn("__turn", F.explode(F.sequence(F.lit(1), "__times")))
+            .sortWithinPartitions(F.when(F.col("__turn") == 1, F.col("__first")).otherwise(F.col("__last")))
+            .select(*docs.columns))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

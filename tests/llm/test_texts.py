@@ -100,6 +100,22 @@ def test_mix_takes_each_source_to_its_target(documents, empty):
     assert mixing.taken_words(empty).count() == 0
 
 
+def test_every_stretch_of_the_mix_keeps_the_sources_near_their_targets(spark):
+    # Made-up documents of three sources, one of which is small.
+    docs = spark.createDataFrame([(k, "abc"[min(k % 10, 2)], f"w{k} " * (20 + k % 50)) for k in range(600)], "doc_id long, source string, text string")
+    sized, pieces = mixing.mix_sources(docs, block_words=64)
+    rows = pieces.join(sized, "place").select("slot", "target", "n_words", "doc_id").orderBy("slot").collect()
+    targets = {r.target for r in rows}
+    so_far, total = Counter(), 0
+    for r, after in zip(rows, [*rows[1:], None]):
+        so_far[r.target] += r.n_words
+        total += r.n_words
+        if after and after.slot != r.slot:
+            assert all(abs(so_far[t] - total * t / sum(targets)) < 5 * 64 for t in targets)
+    first = {r.doc_id: r.first_slot for r in mixing.taken_words(docs, block_words=64).collect()}
+    assert all(first[doc] == min(r.slot for r in rows if r.doc_id == doc) for doc in {r.doc_id for r in rows})
+
+
 def test_targets_above_the_limit_go_to_the_others():
     assert mixing.target_words([10, 100, 100], [3, 1, 2], 1.5, 2) == [20, 295 / 3, 590 / 3]
 

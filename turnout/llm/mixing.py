@@ -126,8 +126,12 @@ def _schedule(spark, blocks: list[int]) -> DataFrame:
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """doc_id, text_hash, size, source_size, target, taken: a row for each row of `docs`."""
+    """doc_id, text_hash, size, source_size, target, taken, first_slot, last_slot: a row for each row of `docs`.
+
+    The slots say where in the mix the first and the last of its words stand;
+    they are null for documents that it doesn't take.
+    """
     sized, pieces = mix_sources(docs, **options)
-    words = pieces.groupBy("place").agg(F.sum("n_words").alias("taken"))
+    words = pieces.groupBy("place").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     return (sized.join(words, "place", "left")
-            .select("doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot", "last_slot"))
