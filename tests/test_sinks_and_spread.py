@@ -4,6 +4,8 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from turnout.sources.tables import spread
 from turnout.streaming import sinks
 
@@ -71,3 +73,21 @@ def test_spread_only_when_few_splits(spark):
     assert spread(few, "id").rdd.getNumPartitions() == cores
     many = spark.range(0, 1000, numPartitions=cores * 2)
     assert spread(many, "id").rdd.getNumPartitions() == cores * 2
+
+
+def test_totals_grow_by_each_batch_once(spark):
+    path, schema = tempfile.mkdtemp(prefix="turnout-totals-") + "/t", "k string, n bigint, twice bigint"
+    add = sinks.totals_writer(path, ["k"], schema, twice=F.col("n") * 2)
+
+    def batch(number, *rows):
+        add(spark.createDataFrame(rows, "k string, n bigint"), number)
+
+    batch(0, ("a", 1), ("a", 2), ("b", 5))
+    batch(1, ("a", -1))
+    batch(1, ("a", -1))  # the same batch again after a restart
+    assert sinks.compact(spark, path, ["k"], schema) == 0
+    batch(2, ("b", 1), ("c", 4))
+    assert sinks.compact(spark, path, ["k"], schema) == 1
+    batch(3, ("c", 1))
+    got = sorted(tuple(r) for r in sinks.read_latest(spark, path, ["k"], schema).collect())
+    assert got == [("a", 2, 4), ("b", 6, 12), ("c", 5, 10)]

@@ -95,3 +95,14 @@ def test_stream_volunteer_upsert_and_activation(spark, run_dir):
     want = audience.activation_metrics(audience.person_table(v_all, e_all), audience.cutoff_timestamp("2026-02-01"))
     got = sinks.read_latest(spark, at, [], jobs.ACTIVATION_SCHEMA)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_counts_of_people_stay_in_the_jvm(spark, run_dir):
+    """Python called for each person takes far longer than all other steps."""
+    raw = orders_frame(spark, ORDERS)
+    raw.write.parquet(os.path.join(run_dir, "landing"))
+    stream = spark.readStream.schema(raw.schema).parquet(os.path.join(run_dir, "landing"))
+    query = jobs.start_first_vs_repeat(stream, os.path.join(run_dir, "out"), os.path.join(run_dir, "chk"))
+    query.awaitTermination()
+    assert "InPandas" not in query._jsq.explainInternal(True)
+    assert {o["operatorName"] for o in query.lastProgress["stateOperators"]} == {"dedupe", "stateStoreSave"}

@@ -14,18 +14,18 @@ bounded by the number of keys rather than by the number of lines.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnout.functions.text import normalize_email, null_reader_tokens
 from turnout.operators import events as event_ops
 from turnout.operators import trends as trend_ops
 from turnout.operators.audience import ACTIVE_DAYS, cutoff_timestamp
 from turnout.operators.prepare import earliest_per_email, prepare_events, volunteer_rows
-from turnout.streaming.sinks import changelog_writer
+from turnout.streaming.sinks import changelog_writer, totals_writer
 
 EVENT_PARTICIPANTS_SCHEMA = (
     "event_key string, event_name string, event_date timestamp_ntz, event_type string, participants bigint"
@@ -44,15 +44,14 @@ ACTIVATION_SCHEMA = (
 )
 
 
-def _start(stream: DataFrame, mode: str, sink_path: str, checkpoint: str, trigger: dict,
-           name: str | None = None) -> StreamingQuery:
-    w = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(changelog_writer(sink_path))
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
+        .start()
     )
-    return (w.queryName(name) if name else w).start()
 
 
 def start_prepare_events(raw_orders: DataFrame, table_path: str, checkpoint: str,
@@ -82,97 +81,77 @@ def start_volunteer_upsert(raw_signups: DataFrame, table_path: str, checkpoint:
     submission that is earlier replaces the stored row.
     """
     v = earliest_per_email(volunteer_rows(raw_signups), ("row_id",))
-    return _start(v, "update", table_path, checkpoint, trigger or {"availableNow": True})
+    return _start(v, changelog_writer(table_path), checkpoint, trigger or {"availableNow": True})
 
 
 def start_event_participants(raw_orders: DataFrame, table_path: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep ticket totals per dated event current; late lines update past events."""
     agg = event_ops.event_participants(prepare_events(raw_orders))
-    return _start(agg, "update", table_path, checkpoint, trigger or {"availableNow": True})
+    return _start(agg, changelog_writer(table_path), checkpoint, trigger or {"availableNow": True})
 
 
 def start_type_breakdown(raw_orders: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep hackathon versus meetup ticket totals current."""
     agg = event_ops.type_breakdown(prepare_events(raw_orders))
-    return _start(agg, "update", table_path, checkpoint, trigger or {"availableNow": True})
+    return _start(agg, changelog_writer(table_path), checkpoint, trigger or {"availableNow": True})
 
 
 def start_monthly_participant_trends(raw_orders: DataFrame, table_path: str, checkpoint: str,
                                      trigger: dict | None = None) -> StreamingQuery:
     """Keep monthly tickets by type current; a late line may update any month."""
     agg = trend_ops.monthly_participant_trends(prepare_events(raw_orders))
-    return _start(agg, "update", table_path, checkpoint, trigger or {"availableNow": True})
+    return _start(agg, changelog_writer(table_path), checkpoint, trigger or {"availableNow": True})
 
 
-_PAIR_STATE = "dates array<bigint>, keys array<string>, months array<date>"
-_DELTA_SCHEMA = "event_month date, d_first bigint, d_repeat bigint"
+def _batch_time() -> Column:
+    """When the running batch began: the same in all its rows, also if the batch is run again after a stop."""
+    return F.current_timestamp()
 
 
-def first_vs_repeat_stream(orders: DataFrame) -> DataFrame:
-    """Monthly first-time and repeat attendee counts from canonical order rows.
+def first_vs_repeat_changes(orders: DataFrame) -> DataFrame:
+    """Changes to the monthly first-time and repeat attendee counts, from canonical order rows.
 
-    Each person's distinct dated attendances live in keyed state; when a new
-    one arrives the person's first-time month and repeat months are
-    recomputed and only the changes (+1/-1 per month) flow on to a running
-    sum per month. A late line dated before the known first attendance moves
-    the first-time month, which shows up as -1 in the old month and +1 in
-    the new one.
+    Each person's distinct dated attendances live in keyed state, with the time
+    of the batch that brought them. So when new ones arrive, the person's
+    first-time month and repeat months are known with and without them, and
+    the differences flow on (+1/-1 per month). A late line dated before the
+    known first attendance moves the first-time month, which shows up as -1 in
+    the old month and +1 in the new one.
     """
-    def contributions(pairs: dict):
-        """(month of the first attendance, months holding a later attendance).
-
-        Keys are (date, event_key) tuples, so `min` orders by date, then key.
-        """
-        if not pairs:
-            return None, set()
-        first = min(pairs)
-        return pairs[first], {month for pair, month in pairs.items() if pair != first}
-
-    def deltas(key, batches, state: GroupState):
-        """Per person: merge new distinct (date, key) attendances, emit month count changes."""
-        before = dict(zip(zip(*state.get[:2]), state.get[2])) if state.exists else {}
-        pairs = dict(before)
-        for b in batches:
-            for d, k, m in zip(b["date"].tolist(), b["key"].tolist(), b["month"].tolist()):
-                pairs.setdefault((d, k), m)
-        if len(pairs) == len(before):
-            return
-        old_first, old_repeat = contributions(before)
-        new_first, new_repeat = contributions(pairs)
-        rows = []
-        for month in ({old_first, new_first} | old_repeat | new_repeat) - {None}:
-            d_first = int(month == new_first) - int(month == old_first)
-            d_repeat = int(month in new_repeat) - int(month in old_repeat)
-            if d_first or d_repeat:
-                rows.append((month, d_first, d_repeat))
-        ordered = list(pairs)
-        state.update(([d for d, _ in ordered], [k for _, k in ordered], [pairs[p] for p in ordered]))
-        if rows:
-            yield pd.DataFrame(rows, columns=["event_month", "d_first", "d_repeat"])
-
-    dated = orders.where(F.col("participant_email").isNotNull() & F.col("event_date").isNotNull())
-    pairs = dated.select(
-        "participant_email",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_date")).alias("date"),
-        F.col("event_key").alias("key"),
-        F.col("event_month").alias("month"),
-    )
-    deltas = pairs.groupBy("participant_email").applyInPandasWithState(
-        deltas, _DELTA_SCHEMA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("event_month").agg(
-        F.sum("d_first").cast("bigint").alias("first_time_attendees"),
-        F.sum("d_repeat").cast("bigint").alias("repeat_attendees"),
+    def counted(pairs: Column, sign: int) -> Column:
+        """The months that a person's attendances count in: the first one's, and those of all others."""
+        first = F.array_min(pairs)
+        months = F.array_distinct(F.transform(F.filter(pairs, lambda p: p != first), lambda p: p["event_month"]))
+        one, none = F.lit(sign).cast("bigint"), F.lit(0).cast("bigint")
+
+        def change(month: Column, is_first: Column, is_repeat: Column) -> Column:
+            return F.struct(month.alias("event_month"), is_first.alias("first_time_attendees"), is_repeat.alias("repeat_attendees"))
+
+        return F.concat(F.transform(F.filter(F.array(first), lambda p: p.isNotNull()), lambda p: change(p["event_month"], one, none)),
+                        F.transform(months, lambda m: change(m, none, one)))
+
+    attended = ["event_date", "event_key", "event_month"]
+    people = (
+        orders.where(F.col("participant_email").isNotNull() & F.col("event_date").isNotNull())
+        .select("participant_email", *attended)
+        .dropDuplicates(["participant_email", "event_date", "event_key"])
+        .withColumn("arrived", _batch_time())
+        .groupBy("participant_email")
+        .agg(F.collect_list(F.struct(*attended, "arrived")).alias("pairs"))
+        .select("pairs", _batch_time().alias("now"))
     )
+    known = F.filter("pairs", lambda p: p["arrived"] != F.col("now"))
+    return people.select(F.explode(F.concat(counted(F.col("pairs"), 1), counted(known, -1))).alias("change")).select("change.*")
 
 
 def start_first_vs_repeat(raw_orders: DataFrame, table_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep monthly first-time and repeat attendee counts current."""
-    agg = first_vs_repeat_stream(prepare_events(raw_orders))
-    return _start(agg, "update", table_path, checkpoint, trigger or {"availableNow": True})
+    changes = first_vs_repeat_changes(prepare_events(raw_orders))
+    write = totals_writer(table_path, ["event_month"], FIRST_VS_REPEAT_SCHEMA)
+    return _start(changes, write, checkpoint, trigger or {"availableNow": True})
 
 
 # Email sets whose distinct sizes give the activation funnel by inclusion-exclusion.

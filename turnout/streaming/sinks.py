@@ -21,7 +21,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -63,6 +63,27 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def totals_writer(path: str, keys: Sequence[str], schema: str, **derived: Column) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function adding each micro-batch's changes to the totals of the batches before it.
+
+    The batch's columns besides `keys` are summed onto the stored ones; columns
+    in `derived` are computed from the sums. Only keys with changes are written.
+    A batch that is replayed starts from the same totals again.
+    """
+    changelog = changelog_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        values = [c for c in batch.columns if c not in keys]
+        rows = batch.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]).withColumn("_changed", F.lit(True))
+        stored = _versions(batch.sparkSession, path, schema, before=batch_id)
+        if stored is not None:
+            rows = rows.unionByName(_latest(stored, keys).select(*keys, *values, F.lit(False).alias("_changed")))
+        sums = rows.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in values], F.max("_changed").alias("_changed"))
+        changelog(sums.where("_changed").drop("_changed").withColumns(derived), batch_id)
+
+    return write
+
+
 def _numbered(spark: SparkSession, pattern: str) -> dict[int, str]:
     """Paths that match `pattern`, by the batch number in their `batch_id=<n>` or `through=<n>` folder."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -71,21 +92,25 @@ def _numbered(spark: SparkSession, pattern: str) -> dict[int, str]:
     return {int(re.match(rf".*/(?:{BATCH_COLUMN}|through)=(\d+)", path)[1]): path for path in paths}
 
 
-def _versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """Row versions with their batch: the newest finished snapshot, and all batches after it (and `before` another).
-
-    None if the snapshot already has every batch before `before`.
-    """
+def _parts(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, list[str]]:
+    """The newest finished snapshot, and the folders of all batches after it (and `before` another)."""
     finished = _numbered(spark, f"{path}/{SNAPSHOTS}/through=*/attempt=*/_SUCCESS")
     through = max(finished, default=-1)
     later = [p for n, p in _numbered(spark, f"{path}/{BATCH_COLUMN}=*").items() if n > through and (before is None or n < before)]
-    if before is not None and not later:
+    return finished[through].rpartition("/")[0] if finished else None, later
+
+
+def _versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Row versions with their batch, of all batches or those `before` one; None if there are none before it."""
+    snapshot, later = _parts(spark, path, before)
+    if before is not None and snapshot is None and not later:
         return None
     log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").option("basePath", path)
     rows = log.parquet(*later or [path]).drop(ATTEMPT_COLUMN)
-    if through < 0:
+    if snapshot is None:
         return rows
-    return rows.unionByName(spark.read.schema(rows.schema).parquet(finished[through].rpartition("/")[0]))
+    saved = spark.read.schema(rows.schema).parquet(snapshot)
+    return rows.unionByName(saved) if later else saved
 
 
 def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,8 +136,7 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) ->
     changes nothing. Only the last snapshot and the batches after it are read.
     """
     newest = max(_numbered(spark, f"{path}/{BATCH_COLUMN}=*"), default=0)
-    versions = _versions(spark, path, schema, before=newest)
-    if versions is None:
+    if not _parts(spark, path, before=newest)[1]:
         return None
-    _latest(versions, keys).write.parquet(f"{path}/{SNAPSHOTS}/through={newest - 1}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+    _latest(_versions(spark, path, schema, before=newest), keys).write.parquet(f"{path}/{SNAPSHOTS}/through={newest - 1}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
     return newest - 1
