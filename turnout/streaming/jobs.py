@@ -24,6 +24,7 @@ from turnout.functions.text import normalize_email, null_reader_tokens
 from turnout.operators import events as event_ops
 from turnout.operators import trends as trend_ops
 from turnout.operators.audience import ACTIVE_DAYS, cutoff_timestamp
+from turnout.operators.frames import ratio
 from turnout.operators.prepare import earliest_per_email, prepare_events, volunteer_rows
 from turnout.streaming.sinks import changelog_writer, totals_writer
 
@@ -154,61 +155,44 @@ def start_first_vs_repeat(raw_orders: DataFrame, table_path: str, checkpoint: st
     return _start(changes, write, checkpoint, trigger or {"availableNow": True})
 
 
-# Email sets whose distinct sizes give the activation funnel by inclusion-exclusion.
-REGISTERED = "registered"
-ATTENDEES = "attendees"
-RECENT = "recent"
-ALL_PEOPLE = "registered_or_attendee"
-REGISTERED_OR_RECENT = "registered_or_recent"
-
-
-def _tagged(email: Column, *sets: str) -> Column:
-    return F.explode(F.array(*[F.struct(F.lit(s).alias("set"), email.alias("email")) for s in sets]))
+FUNNEL_COUNTS = (
+    "total_registered_volunteers", "unique_event_attendees", "total_unique_emails",
+    "registered_to_attendee_overlap", "active_volunteers",
+)
 
 
-def activation_stream(raw_signups: DataFrame, raw_orders: DataFrame, cutoff: Column) -> DataFrame:
-    """Counts of five email sets over both streams, deduplicated in state.
+def activation_changes(raw_signups: DataFrame, raw_orders: DataFrame, cutoff: Column) -> DataFrame:
+    """Changes to the funnel's counts of people, over both streams.
 
-    overlap = registered + attendees - union and
-    active = registered + recent - |registered or recent|, so each funnel
-    number is a count of distinct emails, kept exactly by streaming
-    deduplication (state per (set, email)).
+    State holds one row per email: for a sign-up, an attendance and a recent
+    attendance, the times of the first and the last batch that brought one. A
+    fact is new if both are the running batch's. So each person counts with and
+    without the batch, and the difference flows on.
     """
     reg_email = normalize_email(null_reader_tokens(F.col("primary_email")))
-    reg = raw_signups.select(_tagged(reg_email, REGISTERED, ALL_PEOPLE, REGISTERED_OR_RECENT).alias("t"))
-    orders = prepare_events(raw_orders).where(F.col("participant_email").isNotNull())
-    recent = F.coalesce(F.col("event_date") >= cutoff, F.lit(False))
-    att = orders.select(
-        F.when(recent, F.array(F.lit(ATTENDEES), F.lit(ALL_PEOPLE), F.lit(RECENT), F.lit(REGISTERED_OR_RECENT)))
-        .otherwise(F.array(F.lit(ATTENDEES), F.lit(ALL_PEOPLE))).alias("_sets"),
-        "participant_email",
-    ).select(
-        F.explode(F.transform("_sets", lambda s: F.struct(s.alias("set"), F.col("participant_email").alias("email")))).alias("t")
+    no, yes = F.lit(False), F.lit(True)
+    signed_up = raw_signups.select(reg_email.alias("email"), yes.alias("registered"), no.alias("attended"), no.alias("recent"))
+    attended = prepare_events(raw_orders).select(
+        F.col("participant_email").alias("email"), no.alias("registered"), yes.alias("attended"),
+        F.coalesce(F.col("event_date") >= cutoff, no).alias("recent"),
+    )
+    facts = ("registered", "attended", "recent")
+    people = (
+        signed_up.unionByName(attended).where(F.col("email").isNotNull())
+        .withColumn("arrived", _batch_time())
+        .groupBy("email")
+        .agg(*[f(F.when(F.col(c), F.col("arrived"))).alias(f"{c}_{name}") for c in facts for name, f in (("from", F.min), ("to", F.max))])
+        .withColumn("now", _batch_time())
     )
-    tagged = reg.unionByName(att).select("t.set", "t.email").where(F.col("email").isNotNull())
-    return tagged.dropDuplicates(["set", "email"]).groupBy("set").count()
-
 
-def funnel_from_set_counts(counts: DataFrame) -> DataFrame:
-    """One activation row from the per-set distinct counts."""
-    def n(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("set") == name, F.col("count"))), F.lit(0)).cast("bigint")
+    def counts(registered: Column, attended: Column, recent: Column) -> list[Column]:
+        """Whether a person counts, for each of FUNNEL_COUNTS."""
+        return [c.cast("bigint") for c in (registered, attended, registered | attended, registered & attended, registered & recent)]
 
-    row = counts.agg(
-        n(REGISTERED).alias("r"), n(ATTENDEES).alias("a"), n(ALL_PEOPLE).alias("u"),
-        n(RECENT).alias("c"), n(REGISTERED_OR_RECENT).alias("rc"),
-    )
-    active = F.col("r") + F.col("c") - F.col("rc")
-    return row.select(
-        F.col("r").alias("total_registered_volunteers"),
-        F.col("a").alias("unique_event_attendees"),
-        F.col("u").alias("total_unique_emails"),
-        (F.col("r") + F.col("a") - F.col("u")).cast("bigint").alias("registered_to_attendee_overlap"),
-        active.cast("bigint").alias("active_volunteers"),
-        F.coalesce(F.try_divide(active.cast("double"), F.col("r").cast("double")), F.lit(0.0)).alias(
-            "activation_rate"
-        ),
-    )
+    after = [F.col(f"{c}_from").isNotNull() for c in facts]
+    new = [F.coalesce((F.col(f"{c}_from") == F.col("now")) & (F.col(f"{c}_to") == F.col("now")), no) for c in facts]
+    before = [a & ~n for a, n in zip(after, new)]
+    return people.select(*[(a - b).alias(name) for name, a, b in zip(FUNNEL_COUNTS, counts(*after), counts(*before))])
 
 
 def start_activation_kpis(raw_signups: DataFrame, raw_orders: DataFrame, table_path: str,
@@ -216,19 +200,9 @@ def start_activation_kpis(raw_signups: DataFrame, raw_orders: DataFrame, table_p
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the activation funnel current over two streams, each at its own pace.
 
-    The per-set counts (at most five rows) are emitted in complete mode and
-    each batch writes the resulting single funnel row.
+    Each batch writes the resulting single funnel row.
     """
-    counts = activation_stream(raw_signups, raw_orders, cutoff_timestamp(as_of, active_days))
-    write = changelog_writer(table_path)
-
-    def write_row(batch: DataFrame, batch_id: int) -> None:
-        write(funnel_from_set_counts(batch), batch_id)
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_row)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    changes = activation_changes(raw_signups, raw_orders, cutoff_timestamp(as_of, active_days))
+    rate = ratio(F.col("active_volunteers"), F.col("total_registered_volunteers"))
+    write = totals_writer(table_path, [], ACTIVATION_SCHEMA, activation_rate=rate)
+    return _start(changes, write, checkpoint, trigger or {"availableNow": True})
