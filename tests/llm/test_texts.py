@@ -68,6 +68,21 @@ def test_overlaps_match_a_comparison_of_all_pairs(documents, empty):
     assert overlaps.link_overlapping(empty).count() == 0
 
 
+def test_sets_that_share_a_shingle_meet_only_where_they_may_link(spark):
+    # Made-up places of two shingles: one that 300 sets have, most of them after many of their own, and one that few have.
+    rows = []
+    for shingle, size in ((1, 300), (2, 9)):
+        for k in range(size):
+            n = 60 + k * 7 % 41
+            rows.append((shingle, 1000 * shingle + k, n, n - k * 5 % (n // 5 + 1), size, k % 50))
+    lists = spark.createDataFrame(rows, "shingle long, node long, n long, rest long, size long, root long")
+    want = {(a[1], b[1]) for a in rows for b in rows
+            if a[0] == b[0] and a[5] != b[5] and (a[2], a[1]) < (b[2], b[1]) and 100 * a[2] >= 80 * b[2] and 180 * min(a[3], b[3]) >= 80 * (a[2] + b[2])}
+    got = [tuple(r) for r in overlaps.candidates(lists, 80).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert {a // 1000 for a, _ in got} == {1, 2} and len(got) < 300 * 299 // 4
+
+
 def test_base_scores_are_exact_and_the_tree_is_a_probability(documents, empty):
     learn = F.col("doc_id") % 10 != 3
     got = {r.doc_id: r for r in contexts.score_texts(documents, learn).collect()}

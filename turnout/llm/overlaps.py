@@ -14,10 +14,9 @@ are at least; only sets that may still link travel to a comparison.
 
 Groups of near copies would make pairs by the square of their size. Hence each
 document is first compared with a few hubs only, documents whose shingles many
-others have. Then only documents of different groups are left to compare. A document that linked with another has that one as its centre.
-Jaccard distance obeys the triangle inequality: two centres that are too far
-apart have no links between their documents. So centres are compared first, and
-documents only where their centres are close enough.
+others have. Then only documents of different groups are left to compare. Where
+many of them share a shingle, they meet by size class: a document looks only at
+the sizes that it can still link with after the shingles it has for itself.
 """
 
 from __future__ import annotations
@@ -45,6 +44,8 @@ COMMON = 16
 ROUNDS = 3
 #: Documents compared with one centre by one task.
 STAR = 128
+#: Sets that share a shingle meet by size class if there are more of them.
+CROWD = 64
 
 #: Bits of the maps that are sent to all tasks, of which there are several.
 SMALL_MAP = 1 << 24
@@ -133,33 +134,13 @@ def link_overlapping(docs: DataFrame, percent: int = 80) -> DataFrame:
                 .where("low <> high").select("shingle", "hub"))
         pairs = (lists.alias("a").join(hubs, "shingle").where("hub.root <> root and " + _MAY_LINK.format(a="hub", b="a", percent=percent))
                  .groupBy("node").agg(F.max(F.struct("hub.weight", "hub.node"))["node"].alias("centre")))
-        linked = _compare(pairs, sets, percent).where("linked")
+        linked = _compare(pairs, sets, percent)
         near = written(linked if near is None else near.unionByName(linked))
-        found = components(near.select("node", "centre"))
+        found = components(near)
 
-    # Each set's centre is one that it links with, or itself; then centres of different components are compared.
-    centre = near.groupBy("node").agg(F.max(F.struct("centre", "apart")).alias("to")).select("node", "to.centre", "to.apart")
-    placed = written(nodes.join(centre, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0.0)).alias("apart")))
-    lists = _rooted(shared.join(placed, "node"), found)
-    apart = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    open_ = written(lists.join(apart, "shingle").drop("size"))
-    reach = placed.groupBy("centre").agg(F.max("apart").alias("reach"))
-    ends = open_.groupBy("shingle", "centre", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
-    pairs = (_both(ends, "shingle").where(f"a.centre < b.centre and a.root <> b.root and 100 * b.most >= {percent} * a.least and 100 * a.most >= {percent} * b.least"
-                                           f" and (100 + {percent}) * least(a.rest, b.rest) >= {percent} * (a.least + b.least)")
-             .select(F.col("a.centre").alias("node"), F.col("b.centre").alias("centre")).distinct())
-    centres = written(_compare(pairs, sets, percent))
-    limit = 1 - percent / 100
-    loose = (centres.where("not linked").join(reach.toDF("node", "reach_a"), "node").join(reach.toDF("centre", "reach_b"), "centre")
-             .where(f"reach_a + reach_b > 0 and apart <= reach_a + reach_b + {limit} + 1e-9").select(F.col("node").alias("one"), F.col("centre").alias("two"), F.col("apart").alias("between")))
-    # Centres that are close enough come first, so sets only meet where their centres allow a link.
-    members = (open_.join(loose, F.col("centre") == F.col("one")).alias("a")
-               .join(open_.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.two") == F.col("b.centre")))
-               .where("a.root <> b.root and " + _MAY_LINK.format(a="a", b="b", percent=percent))
-               .where(f"between <= a.apart + b.apart + {limit} + 1e-9")
-               .select(F.col("a.node").alias("node"), F.col("b.node").alias("centre")).distinct())
-    more = _compare(members, sets, percent).unionByName(centres).where("linked").select("node", "centre")
-    found = components(near.select("node", "centre").union(more))
+    # Then sets of different components.
+    more = _compare(candidates(_rooted(shared, found), percent), sets, percent)
+    found = components(near.unionByName(more))
 
     classes = rows.select("doc_id", "node").join(found, "node").groupBy("root").agg(F.min("doc_id").alias("least"))
     sets_found = found.join(classes, "root").select("node", "least")
@@ -175,8 +156,24 @@ def _rooted(lists: DataFrame, found: DataFrame | None) -> DataFrame:
     return lists.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _both(table: DataFrame, key: str) -> DataFrame:
-    return table.alias("a").join(table.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}"))
+def candidates(lists: DataFrame, percent: int) -> DataFrame:
+    """node, centre: sets of different roots that may link, by `lists` (shingle, node, n, rest, size, root).
+
+    The first of a pair is the smaller one. `size` is the number of sets that
+    have the shingle.
+    """
+    apart = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    lists = lists.join(apart, "shingle")
+
+    def size_class(n: str) -> str:
+        return f"if(size > {CROWD}, cast(floor(8 * log2({n})) as int), 0)"
+
+    small = lists.where(f"(100 + {percent}) * rest >= {percent} * 2 * n").withColumn("class", F.expr(size_class("n")))
+    large = (lists.withColumn("from", F.expr(f"({percent} * n + 99) div 100")).withColumn("to", F.expr(f"least(n, (100 + {percent}) * rest div {percent} - n)"))
+             .where("from <= to").withColumn("class", F.explode(F.expr(f"sequence({size_class('from')}, {size_class('to')})"))))
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.class"))
+    other = F.expr("a.root <> b.root and (a.n < b.n or a.n = b.n and a.node < b.node) and " + _MAY_LINK.format(a="a", b="b", percent=percent))
+    return small.alias("a").join(large.alias("b"), same & other).select(F.col("a.node").alias("node"), F.col("b.node").alias("centre")).distinct()
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Sets]]:
@@ -245,17 +242,16 @@ def _least_difference(one: bytes, two: bytes) -> int:
 
 
 def _rate(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`pairs` with their least distance by bitmaps, and whether they may link."""
+    """The `pairs` that may link by their bitmaps."""
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = batch.column("total").to_numpy()
             least = np.array([_least_difference(a, b) for a, b in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist())], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("centre"), pa.array(2 * least / (total + least)), pa.array(100 * (total - least) >= percent * (total + least))], ["node", "centre", "apart", "near"])
+            yield batch.select(["node", "centre"]).filter(pa.array(100 * (total - least) >= percent * (total + least)))
 
     one, two = sets.select("node", F.col("n").alias("n_one"), F.col("bits").alias("one")), sets.select(F.col("node").alias("centre"), F.col("n").alias("n_two"), F.col("bits").alias("two"))
     return (pairs.join(one, "node").join(two, "centre").select("node", "centre", (F.col("n_one") + F.col("n_two")).alias("total"), "one", "two")
-            .mapInArrow(rate, "node long, centre long, apart double, near boolean"))
+            .mapInArrow(rate, "node long, centre long"))
 
 
 def _prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -265,9 +261,8 @@ def _prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`pairs` (node, centre) with their distance, and whether they link. Pairs that are surely too far apart have their least distance."""
-    rated = written(_rate(pairs, sets, percent))
-    pairs = rated.where("near").select("node", "centre")
+    """The `pairs` (node, centre) that link."""
+    pairs = written(_rate(pairs, sets, percent))
     parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
     used = pairs.sparkSession.sparkContext.broadcast(membership(pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct(), SMALL_MAP))
     sets = sets.select("node", "shingles").where(F.pandas_udf(lambda nodes: pd.Series(is_member(used.value, nodes.to_numpy().view(np.uint64))), "boolean")("node"))
@@ -289,13 +284,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     continue
                 both = _shared(centre, shingles)
                 union = len(centre) + len(shingles) - both
-                linked = (all(_shared(p, _prefix(shingles, k, percent)) for k, p in enumerate(prefixes)) and 100 * both >= percent * union)
-                out.append((node, of, 1 - both / union, linked))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))], ["node", "centre", "apart", "linked"])
+                if 100 * both >= percent * union and all(_shared(p, _prefix(shingles, k, percent)) for k, p in enumerate(prefixes)):
+                    out.append((node, of))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 2)], ["node", "centre"])
 
     return (centres.unionByName(others).repartition("centre", "part").sortWithinPartitions("centre", "part", F.asc_nulls_first("node"))
-            .mapInArrow(compare, "node long, centre long, apart double, linked boolean")
-            .unionByName(rated.where("not near").select("node", "centre", "apart", F.lit(False).alias("linked"))))
+            .mapInArrow(compare, "node long, centre long"))
 
 
 def _shared(one: np.ndarray, two: np.ndarray) -> int:
