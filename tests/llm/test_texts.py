@@ -3,8 +3,12 @@
 import hashlib
 import math
 import os
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -248,3 +252,24 @@ def test_pages_that_share_most_lines_are_no_copies(spark):
         got = {r.doc_id: r for r in templates.drop_recurring_lines(docs).collect()}
         assert all(got[k].text == "\n".join(page.split("\n")[5:8]) for k, page in enumerate(pages))
         assert all(got[20 + k].text == text for k, text in enumerate(copies))
+
+
+@pytest.mark.parametrize("build", [lambda docs: repeats._shared_anchors(docs, 13)])
+def test_a_task_holds_a_small_part_of_its_texts_at_once(spark, monkeypatch, build):
+    docs = spark.createDataFrame([(1, "a few words")], "id long, text string")
+    steps, add = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, step, schema: steps.append(step) or add(self, step, schema))
+    build(docs)
+    draw = random.Random(7)
+    texts = [" ".join(str(draw.randrange(10**6)) + "w" for _ in range(2500)) for _ in range(800)]
+    size = sum(map(len, texts))
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["id", "key", "text"])
+    tracemalloc.start()
+    try:
+        for _ in steps[0](iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 3 * size

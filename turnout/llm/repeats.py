@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.storage import is_member, membership, written
-from turnout.llm.words import hash_spans, hash_windows, mix, slices, text_bytes, word_spans
+from turnout.llm.words import SMALL_SLICE, hash_spans, hash_windows, mix, slices, text_bytes, word_spans
 
 #: Rounds of pairing, and the words that may be named otherwise at each end of a passage then.
 ROUNDS, EDGE = 2, 3
 
 #: Windows that a task holds before it settles what they share.
-HELD = 1 << 21
+HELD = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a null doc_id, which comes after all others.
@@ -78,7 +78,7 @@ def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 words, length, text, _ = _text_words(batch.column("text")[lo:hi])
                 starts, found = anchors(words, length, text, window)
                 new = np.ones(len(found), bool)  # neighbours mostly have the same one
@@ -128,7 +128,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         held, n = [], 0
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 words, length, text, first = _text_words(batch.column("text")[lo:hi])
                 starts, found = anchors(words, length, text, window)
                 starts = starts[is_member(shared.value, found)]
@@ -166,20 +166,20 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             yield batch.filter(pa.array(is_member(losing.value, batch.column("row").to_numpy().view(np.uint64)) == loses))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            lost = batch.column("gone") if "gone" in batch.schema.names else pa.nulls(len(batch))
-            for text, gone in zip(batch.column("text").to_pylist(), lost):
-                words = (text or "").encode().split()
-                n = len(words)
-                if gone.is_valid:
-                    at, more = (gone.values.field(k).to_numpy() for k in (0, 1))
-                    edges = np.bincount(at, minlength=n + 1) - np.bincount(at + more + window - 1, minlength=n + 1)
-                    words = list(compress(words, np.cumsum(edges)[:n] == 0))
-                kept = b" ".join(words)
-                out.append((n, n - len(words), hashlib.sha256(kept).hexdigest(), kept.decode()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out))] if out else [batch.column("doc_id"), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                                             ["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
+        for whole in batches:
+            for lo, hi in slices(whole.column("text"), SMALL_SLICE):
+                batch, out = whole.slice(lo, hi - lo), []
+                lost = batch.column("gone") if "gone" in batch.schema.names else pa.nulls(len(batch))
+                for text, gone in zip(batch.column("text").to_pylist(), lost):
+                    words = (text or "").encode().split()
+                    n = len(words)
+                    if gone.is_valid:
+                        at, more = (gone.values.field(k).to_numpy() for k in (0, 1))
+                        edges = np.bincount(at, minlength=n + 1) - np.bincount(at + more + window - 1, minlength=n + 1)
+                        words = list(compress(words, np.cumsum(edges)[:n] == 0))
+                    kept = b" ".join(words)
+                    out.append((n, n - len(words), hashlib.sha256(kept).hexdigest(), kept.decode()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out))], ["doc_id", "n_words", "n_removed", "kept_sha256", "text"])
 
     result = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
     rows = keyed.withColumn("row", F.xxhash64("id", "key"))

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, to bound memory.
 SLICE_BYTES = 4 << 20
+#: The same where a step holds many values for each word, and gains nothing from seeing more texts at once.
+SMALL_SLICE = 1 << 20
 #: Longer words are hashed one by one.
 LONG_WORD = 1024
 
