@@ -254,7 +254,7 @@ def test_pages_that_share_most_lines_are_no_copies(spark):
         assert all(got[20 + k].text == text for k, text in enumerate(copies))
 
 
-@pytest.mark.parametrize("build", [lambda docs: repeats._shared_anchors(docs, 13)])
+@pytest.mark.parametrize("build", [lambda docs: repeats._shared_anchors(docs, 13), templates.recurring_templates])
 def test_a_task_holds_a_small_part_of_its_texts_at_once(spark, monkeypatch, build):
     docs = spark.createDataFrame([(1, "a few words")], "id long, text string")
     steps, add = [], type(docs).mapInArrow

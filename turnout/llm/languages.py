@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.words import mix, slices
+from turnout.llm.words import SMALL_SLICE, mix, slices
 
 ORDER = 4
 _CHAR = np.uint64(16)
@@ -154,7 +154,7 @@ def train_letter_models(labelled: DataFrame, docs_per_language: int = 2000, slac
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").to_numpy(zero_copy_only=False)
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 grams, begins, _ = letter_grams(batch.column("text")[lo:hi])
                 of = np.repeat(langs[lo:hi], np.diff(begins))
                 for lang in set(langs[lo:hi]):
@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, models: LetterModels | None) -> DataFram
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
         for batch in batches:
-            for lo, hi in slices(batch.column("text"), 1 << 20):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 part = batch.slice(lo, hi - lo)
                 grams, begins, n_letters = letter_grams(part.column("text"))
                 known = (n_letters > 0) & (models is not None)

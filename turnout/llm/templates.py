@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm.components import components
 from turnout.llm.storage import settle, written
-from turnout.llm.words import hash_spans, mix, slices, text_bytes, word_spans
+from turnout.llm.words import SMALL_SLICE, hash_spans, mix, slices, text_bytes, word_spans
 
 #: Levels of leading tokens in the tree.
 DEPTH = 3
@@ -111,7 +111,7 @@ def recurring_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 texts = batch.column("text")[lo:hi]
                 text, _, templates = line_templates(texts)
                 pairs = np.stack([np.repeat(text, templates.shape[1]).astype(np.uint64), templates.ravel()], 1)
@@ -147,7 +147,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SMALL_SLICE):
                 text, line, templates = line_templates(batch.column("text")[lo:hi])
                 row, kind = np.nonzero(templates)
                 yield pa.RecordBatch.from_arrays(
