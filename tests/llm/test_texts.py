@@ -106,6 +106,19 @@ def test_base_scores_are_exact_and_the_tree_is_a_probability(documents, empty):
     assert contexts.score_texts(empty, learn).count() == 0
 
 
+def test_contexts_are_worked_out_in_little_memory():
+    draw = random.Random(7)
+    codes = contexts.byte_codes(pa.array(["".join(draw.choices("abcdefgh ", k=50_000))]))[0]
+    group = pa.table({"key": sorted(set(codes.tolist())), "n": [1] * len(set(codes.tolist()))})
+    tracemalloc.start()
+    try:
+        contexts._top_nodes(group)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 400 * len(group)
+
+
 def test_mix_takes_each_source_to_its_target(documents, empty):
     rows = mixing.taken_words(documents, block_words=64).collect()
     assert len(rows) == documents.count()

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.storage import written
-from turnout.llm.words import hash_spans, lower, slices, text_bytes, word_spans
+from turnout.llm.words import SMALL_SLICE, hash_spans, lower, slices, text_bytes, word_spans
 
 #: Bytes of context. A byte with its context is a number of 8 * (DEPTH + 1) bits, nearest byte first, the byte itself last.
 DEPTH = 5
@@ -101,14 +101,16 @@ class Level:
 
 
 class ContextTree:
-    """The contexts of TOP to DEPTH bytes below one or more contexts of TOP bytes."""
+    """The contexts of TOP to DEPTH bytes below one or more contexts of TOP bytes, for one of a byte's eight choices.
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+    The choices share no estimates, so one is worked out at a time, in an eighth of the memory.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, step: int):
         symbol = codes & 255
-        step = np.arange(8)
-        self.bits = (symbol[:, None] >> (7 - step) & 1).ravel()
-        choice = (1 << step | symbol[:, None] >> (8 - step)).ravel()
-        self.levels = {d: Level((np.repeat(codes >> (8 * (DEPTH + 1 - d)), 8) << 8) | choice, np.repeat(counts, 8), self.bits) for d in range(TOP, DEPTH + 1)}
+        self.bits = symbol >> (7 - step) & 1
+        choice = 1 << step | symbol >> (8 - step)
+        self.levels = {d: Level(codes >> (8 * (DEPTH + 1 - d)) << 8 | choice, counts, self.bits) for d in range(TOP, DEPTH + 1)}
         for d in range(DEPTH - 1, TOP - 1, -1):
             child, parent = self.levels[d + 1], self.levels[d]
             of = np.zeros(len(child.keys), np.int64)
@@ -116,7 +118,7 @@ class ContextTree:
             parent.weigh(np.bincount(of, child.log, len(parent.keys)))
 
     def bit_probabilities(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of each bit of each code, and whether its context of TOP bytes was seen."""
+        """Of the bit of each code, and whether its context of TOP bytes was seen."""
         p = seen = np.zeros(len(self.bits), bool)
         for d in range(DEPTH, TOP - 1, -1):
             p, seen = self.levels[d].blend(self.bits, p, seen), self.levels[d].seen()
@@ -175,9 +177,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     top = docs.sparkSession.sparkContext.broadcast(TreeTop(columns[0] >> 8 << 16 | columns[0] & 255, *columns[1:]))
 
     def probabilities(group: pa.Table) -> pa.Table:
-        tree, codes = ContextTree(group["key"].to_numpy(), group["n"].to_numpy()), group["key"].to_numpy()
-        p = top.value.blend(tree.levels[TOP].keys[tree.levels[TOP].at], tree.bits, *tree.bit_probabilities())
-        return pa.table({"key": codes, "value": np.log10(p).reshape(-1, 8).sum(1), "blocks": group["blocks"]})
+        codes, counts = group["key"].to_numpy(), group["n"].to_numpy()
+        p = np.empty((len(codes), 8))
+        for step in range(8):
+            tree = ContextTree(codes, counts, step)
+            p[:, step] = top.value.blend(tree.levels[TOP].keys[tree.levels[TOP].at], tree.bits, *tree.bit_probabilities())
+        return pa.table({"key": codes, "value": np.log10(p).sum(1), "blocks": group["blocks"]})
 
     values = (groups.applyInArrow(probabilities, "key long, value double, blocks array<int>").withColumn("kind", F.lit(0))
               .unionByName(listed.where("word").select("key", F.col("n").cast("double").alias("value"), "blocks", F.lit(1).alias("kind")))
@@ -201,7 +206,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     continue
                 if tables is None:
                     tables = [tuple(map(np.concatenate, zip(*parts[k]))) if parts[k] else (np.zeros(1, np.int64), np.zeros(1)) for k in (0, 1)]
-                for a, b in slices(part.column("text")):
+                    parts = {0: [], 1: []}
+                for a, b in slices(part.column("text"), SMALL_SLICE):
                     codes, heads, words, first = byte_codes(part.column("text")[a:b])
                     found = tables[0][1][np.searchsorted(tables[0][0], codes)]
                     n = tables[1][1][np.searchsorted(tables[1][0], words)]
@@ -228,7 +234,7 @@ def _list_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in np.unique(block):
             for use in (True, False):
                 texts = batch.column("text").take(pa.array(np.flatnonzero((block == own) & (learned == use))))
-                for lo, hi in slices(texts):
+                for lo, hi in slices(texts, SMALL_SLICE):
                     codes, _, words, _ = byte_codes(texts[lo:hi])
                     for word, found in enumerate((codes, words)):
                         found = np.sort(found)
@@ -250,5 +256,6 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _top_nodes(group: pa.Table) -> pa.Table:
-    level = ContextTree(group["key"].to_numpy(), group["n"].to_numpy()).levels[TOP]
-    return pa.table({"node": level.keys, "zeros": level.zeros, "ones": level.ones, "log": level.log})
+    codes, counts = group["key"].to_numpy(), group["n"].to_numpy()
+    levels = [ContextTree(codes, counts, step).levels[TOP] for step in range(8)]
+    return pa.table({name: np.concatenate([getattr(level, of) for level in levels]) for name, of in (("node", "keys"), ("zeros", "zeros"), ("ones", "ones"), ("log", "log"))})
