@@ -199,6 +199,16 @@ def test_segmentations_are_the_best_of_all(documents, empty):
         assert segmentation._decode(lattice.bytes_of, found[0][1]) == text
 
 
+def test_a_worker_keeps_no_words_after_a_task(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a few words")], "doc_id long, text string")
+    steps, add = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, step, schema: steps.append(step) or add(self, step, schema))
+    segmentation.encode_n_best(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for _ in steps[0](iter(docs.toArrow().to_batches())):
+        assert any(lattice.young for lattice in segmentation._LATTICES.values())
+    assert not any(lattice.young or lattice.old or lattice.tails for lattice in segmentation._LATTICES.values())
+
+
 def test_fingerprints_tell_how_much_two_versions_share(documents, empty):
     rows = sketches.fingerprint_versions(documents).collect()
     texts = sorted(((r.doc_id, r.text or "") for r in documents.collect() if r.doc_id is not None and r.doc_id != 9005), reverse=True)

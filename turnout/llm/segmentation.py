@@ -81,9 +81,10 @@ class PieceLattice:
         self.child = np.array([steps[key] for key in self.steps.tolist()])
         self.words = re.compile(_word_pattern(known))
         self.apart = not any(SPACE in piece.lstrip(SPACE) for piece in known)
-        self.young: dict[str, Word] = {}
-        self.old: dict[str, Word] = {}
-        self.tails: dict[str, Word] = {}  # words without a space before them
+        self.young: dict[str, Word]
+        self.old: dict[str, Word]
+        self.tails: dict[str, Word]  # words without a space before them
+        self.forget()
 
     def _edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, stop, score and piece of each edge of the lattice, by stop and then by start.
@@ -223,6 +224,10 @@ class PieceLattice:
             return _FIRST_SPACE.split(" " + text)[1:]
         return text.split(" ")
 
+    def forget(self) -> None:
+        """Drop all words met so far."""
+        self.young, self.old, self.tails = {}, {}, {}
+
     def segment(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
         """Up to n_best segmentations of each text."""
         if len(self.young) > REMEMBERED:
@@ -304,6 +309,7 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 2) -> DataFram
                 pairs = pa.StructArray.from_arrays([pa.array([x[0] for x in flat], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["score", "ids"])
                 groups = pa.array(np.cumsum([0, *map(len, each)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(groups, pairs), pa.array(same)], [*batch.schema.names, "segmentations", "restored"])
+        lattice.forget()  # workers live on, and other jobs need the memory
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
     return docs.mapInArrow(encode, fields + "segmentations array<struct<score: double, ids: array<int>>>, restored boolean")
@@ -335,7 +341,7 @@ _LATTICES: dict[tuple[int, int], PieceLattice] = {}
 
 
 def _lattice(model: bytes, n_best: int) -> PieceLattice:
-    """One lattice for each model in a worker process, which keeps its words between tasks."""
+    """One lattice for each model in a worker process."""
     key = (hash(model), n_best)
     if key not in _LATTICES:
         _LATTICES.clear()
