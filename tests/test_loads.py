@@ -15,7 +15,10 @@ from turnout.plans import loads as jobs
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def raw(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
-    return tuple(spark.read.parquet(f"{folder}/{name}.parquet").cache() for name in ("signups", "ticket_orders"))
+    tables = tuple(spark.read.parquet(f"{folder}/{name}.parquet").cache() for name in ("signups", "ticket_orders"))
+    yield tables
+    for table in tables:
+        table.unpersist()  # plans of other tests would read the cached rows
 
 
 def rebuilt(raw, month):
